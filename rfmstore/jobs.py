@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rfmstore.operators import aggregates, cleaning, features, reports, retrieval, scoring
 from rfmstore.operators.ranking import ordinal_rank
+from rfmstore.plans import build
+from rfmstore.schemas import CLEAN_LINE_COLUMNS
 from rfmstore.session import cut_lineage, scratch_path
-from rfmstore.sources import store
+from rfmstore.sources import csv_exports, store
 from rfmstore.sources.tables import read_table
+from rfmstore.streaming import export_stream, invoice_streams
 
 # Snapshot used by the "features at a given time" jobs when none is passed.
 DEFAULT_AS_OF = "2024-06-30 00:00:00"
@@ -305,3 +308,116 @@ def latest_features_per_customer(spark: SparkSession, tables_dir: str) -> DataFr
     """Current features per customer, upserted from the snapshot history."""
     current = store.CurrentTable(spark, scratch_path(spark, "current-features"))
     return current.upsert(_history(spark, tables_dir))
+
+
+# --- building and storing snapshots --------------------------------------------------
+
+
+def seeded_store(spark: SparkSession, tables_dir: str, name: str) -> store.FeatureStore:
+    """A fresh store whose customer_features view starts as the stored snapshot table."""
+    feature_store = store.FeatureStore(spark, scratch_path(spark, name))
+    feature_store.write_history("customer_features", _history(spark, tables_dir))
+    return feature_store
+
+
+def snapshot_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store today's feature view under its date; return the whole store afterwards."""
+    feature_store = seeded_store(spark, tables_dir, "snapshot-write")
+    views = features.compute_feature_views(clean_lines(spark, tables_dir))
+    date = views.snapshot_ts.date() if views.snapshot_ts is not None else None
+    feature_store.write("customer_features", views.features, date)
+    return feature_store.history("customer_features")
+
+
+def snapshot_write_undated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store today's feature view as the undated copy; return the whole store afterwards."""
+    feature_store = seeded_store(spark, tables_dir, "snapshot-write-undated")
+    views = features.compute_feature_views(clean_lines(spark, tables_dir))
+    feature_store.write("customer_features", views.features, None)
+    return feature_store.history("customer_features")
+
+
+def build_feature_snapshot(spark: SparkSession, tables_dir: str, snapshot=None) -> DataFrame:
+    """Full build into a fresh store; returns the joined feature view."""
+    feature_store = store.FeatureStore(spark, scratch_path(spark, "feature-store"))
+    return build.build_feature_snapshot(invoice_lines(spark, tables_dir), feature_store, snapshot)
+
+
+def build_snapshot_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One build per row of the build request table, stored under each date."""
+    root = scratch_path(spark, "snapshot-series")
+    runner = build.SeriesRunner(spark, store.FeatureStore(spark, f"{root}/store"), f"{root}/work")
+    requests = read_table(spark, tables_dir, "build_requests")
+    return runner.run(clean_lines(spark, tables_dir), requests)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def _invoice_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoice_streams.invoice_line_stream(spark, tables_dir, "invoice_lines.parquet")
+
+
+def streaming_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream invoice lines into an appended clean-line table; return the table."""
+    root = scratch_path(spark, "stream-clean-lines")
+    query = invoice_streams.start_clean_lines(
+        _invoice_stream(spark, tables_dir), f"{root}/table", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/table").select(*CLEAN_LINE_COLUMNS)
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream invoice lines into daily sales totals; return the totals table."""
+    root = scratch_path(spark, "stream-daily-revenue")
+    sink = invoice_streams.DailyRevenueSink(spark, f"{root}/tables")
+    query = invoice_streams.start_daily_revenue(
+        _invoice_stream(spark, tables_dir), sink, f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return sink.result()
+
+
+def streaming_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream invoice lines into per-customer state; return the RFM view of it."""
+    root = scratch_path(spark, "stream-customer-rfm")
+    sink = invoice_streams.CustomerStateSink(spark, f"{root}/tables", rescore=False)
+    query = invoice_streams.start_customer_state(
+        _invoice_stream(spark, tables_dir), sink, f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return sink.rfm()
+
+
+def streaming_segment_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream invoice lines, rescoring every customer after each batch; return the features."""
+    root = scratch_path(spark, "stream-segments")
+    sink = invoice_streams.CustomerStateSink(spark, f"{root}/tables", rescore=True)
+    query = invoice_streams.start_customer_state(
+        _invoice_stream(spark, tables_dir), sink, f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return sink.features()
+
+
+# --- CSV exports --------------------------------------------------------------------
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed invoice lines parsed from the CSV export lines."""
+    return csv_exports.csv_scan(read_table(spark, tables_dir, "export_files"))
+
+
+def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines set aside as malformed, with the failed check."""
+    return csv_exports.csv_rejects(read_table(spark, tables_dir, "export_files"))
+
+
+def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream CSV export lines into typed lines (and a quarantine); return the typed table."""
+    root = scratch_path(spark, "stream-export-ingest")
+    sink = export_stream.ExportIngestSink(spark, f"{root}/tables")
+    stream = export_stream.export_line_stream(spark, tables_dir, "export_files.parquet")
+    export_stream.start_export_ingest(stream, sink, f"{root}/checkpoint").awaitTermination()
+    return sink.typed()
