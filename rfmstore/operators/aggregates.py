@@ -31,7 +31,7 @@ from rfmstore.functions import (
     round_half_even,
     sample_stddev,
 )
-from rfmstore.operators.cleaning import has_customer
+from rfmstore.operators.cleaning import CLEAN_LINES_SQL, has_customer
 from rfmstore.schemas import RAW_LINE_COLUMNS, RFM_COLUMNS, STATS_COLUMNS, require_columns
 
 BASE_COLUMNS = [
@@ -208,3 +208,104 @@ def customer_return_rate(raw: DataFrame) -> DataFrame:
             F.when(F.col("invoices") > 0, F.col("cancelled_invoices") / F.col("invoices")), 4
         ).alias("return_rate"),
     )
+
+
+# --- reference SQL (DuckDB), over a view named invoice_lines ------------------------
+
+CUSTOMER_BASE_SQL = f"""
+SELECT customer_id,
+       count(*) AS lines,
+       count(DISTINCT invoice) AS invoices,
+       sum(TRY_CAST(revenue AS DECIMAL(38,6))) AS revenue_total,
+       sum(TRY_CAST(revenue * revenue AS DECIMAL(38,6))) AS revenue_sq_total,
+       max(revenue) AS revenue_max,
+       min(invoice_ts) AS first_ts,
+       max(invoice_ts) AS last_ts,
+       CAST(sum(quantity) AS BIGINT) AS total_items,
+       count(DISTINCT stock_code) AS unique_products,
+       sum(TRY_CAST(price AS DECIMAL(38,6))) AS price_total,
+       count(price) AS price_lines,
+       count(DISTINCT country) AS unique_countries,
+       count(*) FILTER (WHERE isodow(invoice_ts) >= 6) AS weekend_lines
+FROM ({CLEAN_LINES_SQL}) clean
+GROUP BY customer_id
+"""
+
+
+def _r(x: str, digits: int = 2) -> str:
+    scale = 10**digits
+    return f"round_even(({x}) * {scale}, 0) / {scale}"
+
+
+def _days(a: str, b: str) -> str:
+    return f"CAST(floor((epoch_us({b}) - epoch_us({a})) / 86400000000.0) AS BIGINT)"
+
+
+def rfm_select_sql(snapshot: str) -> str:
+    """RFM columns from a relation ``base`` (CUSTOMER_BASE_SQL) at a snapshot expression."""
+    total = "CAST(revenue_total AS DOUBLE)"
+    n = "CAST(lines AS DOUBLE)"
+    var = f"(CAST(revenue_sq_total AS DOUBLE) - {total} * {total} / {n}) / ({n} - 1.0)"
+    std = f"CASE WHEN lines > 1 THEN sqrt(greatest({var}, 0.0)) ELSE 0.0 END"
+    return f"""
+SELECT customer_id,
+       CAST(invoices AS BIGINT) AS frequency,
+       {_r(total)} AS monetary,
+       {_r(std)} AS std_order_value,
+       {_r('revenue_max')} AS max_order_value,
+       {_days('last_ts', snapshot)} AS recency_days,
+       CASE WHEN invoices > 0 THEN {_r(total + ' / invoices')} END AS avg_order_value,
+       {_days('first_ts', 'last_ts')} AS purchase_span_days,
+       CAST({snapshot} AS DATE) AS snapshot_date
+FROM base"""
+
+
+def stats_select_sql() -> str:
+    return f"""
+SELECT customer_id,
+       total_items,
+       CAST(unique_products AS BIGINT) AS unique_products,
+       {_r('CAST(price_total AS DOUBLE) / price_lines')} AS avg_unit_price,
+       CAST(unique_countries AS BIGINT) AS unique_countries,
+       CASE WHEN invoices > 0 THEN {_r('total_items / invoices')} END AS avg_basket_size,
+       CASE WHEN invoices > 0 THEN {_r('weekend_lines / invoices', 4)} END AS weekend_purchase_rate
+FROM base"""
+
+
+LATEST_PURCHASE_SQL = "(SELECT max(last_ts) FROM base)"
+
+CUSTOMER_RFM_SQL = f"WITH base AS ({CUSTOMER_BASE_SQL}) {rfm_select_sql(LATEST_PURCHASE_SQL)}"
+
+AS_OF_SQL = "TIMESTAMP '2024-06-30 00:00:00'"
+
+CUSTOMER_RFM_AT_SQL = f"WITH base AS ({CUSTOMER_BASE_SQL}) {rfm_select_sql(AS_OF_SQL)}"
+
+CUSTOMER_STATS_SQL = f"WITH base AS ({CUSTOMER_BASE_SQL}) {stats_select_sql()}"
+
+DEFAULT_SNAPSHOT_SQL = f"""
+SELECT max(invoice_ts) AS snapshot_ts, CAST(max(invoice_ts) AS DATE) AS snapshot_date
+FROM ({CLEAN_LINES_SQL}) clean
+"""
+
+CUSTOMER_PRODUCT_FEATURES_SQL = f"""
+SELECT customer_id, stock_code,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       {_r('CAST(sum(TRY_CAST(revenue AS DECIMAL(38,6))) AS DOUBLE)')} AS revenue,
+       count(DISTINCT invoice) AS invoices,
+       max(invoice_ts) AS last_purchase
+FROM ({CLEAN_LINES_SQL}) clean
+GROUP BY customer_id, stock_code
+"""
+
+CUSTOMER_RETURN_RATE_SQL = f"""
+WITH keyed AS (
+  SELECT CAST(CAST(trunc(customer_id) AS BIGINT) AS VARCHAR) AS customer_id, invoice
+  FROM invoice_lines WHERE customer_id IS NOT NULL AND CAST(customer_id AS VARCHAR) NOT IN ('nan', '-nan')),
+agg AS (
+  SELECT customer_id, count(DISTINCT invoice) AS invoices,
+         count(DISTINCT CASE WHEN starts_with(invoice, 'C') THEN invoice END) AS cancelled_invoices
+  FROM keyed GROUP BY customer_id)
+SELECT customer_id, invoices, cancelled_invoices,
+       CASE WHEN invoices > 0 THEN {_r('cancelled_invoices / invoices', 4)} END AS return_rate
+FROM agg
+"""

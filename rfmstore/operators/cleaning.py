@@ -169,6 +169,8 @@ def log_line_profile(raw_lines: int, clean_lines: int, customers: int, revenue)
     )
 
 
+# DuckDB folds isnan() to false from Parquet statistics, which do not record NaN,
+# so the reference SQL tests NaN through its text form.
 # Reference SQL (DuckDB) for the clean lines, over a view named invoice_lines.
 CLEAN_LINES_SQL = """
 SELECT invoice, stock_code, description, quantity,
@@ -182,9 +184,9 @@ SELECT invoice, stock_code, description, quantity,
        CAST(day(strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS invoice_day
 FROM invoice_lines
 WHERE NOT coalesce(starts_with(invoice, 'C'), false)
-  AND customer_id IS NOT NULL AND NOT isnan(customer_id)
+  AND customer_id IS NOT NULL AND NOT CAST(customer_id AS VARCHAR) IN ('nan', '-nan')
   AND coalesce(quantity > 0, false)
-  AND coalesce(price > 0 AND NOT isnan(price), false)
+  AND coalesce(price > 0 AND NOT CAST(price AS VARCHAR) IN ('nan', '-nan'), false)
 """
 
 # Reference SQL (DuckDB) for the cleaning-reject counts.
@@ -192,12 +194,12 @@ CLEANING_REJECTS_SQL = """
 WITH labelled AS (
   SELECT CASE
            WHEN coalesce(starts_with(invoice, 'C'), false) THEN 'cancelled'
-           WHEN customer_id IS NULL OR isnan(customer_id) THEN 'no_customer'
+           WHEN customer_id IS NULL OR CAST(customer_id AS VARCHAR) IN ('nan', '-nan') THEN 'no_customer'
            WHEN NOT coalesce(quantity > 0, false) THEN 'quantity_not_positive'
-           WHEN NOT coalesce(price > 0 AND NOT isnan(price), false) THEN 'price_not_positive'
+           WHEN NOT coalesce(price > 0 AND NOT CAST(price AS VARCHAR) IN ('nan', '-nan'), false) THEN 'price_not_positive'
            ELSE 'kept' END AS reason,
-         CASE WHEN quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
-              THEN CAST(quantity * price AS DECIMAL(38,6)) END AS money
+         CASE WHEN quantity IS NOT NULL AND price IS NOT NULL AND NOT CAST(price AS VARCHAR) IN ('nan', '-nan')
+              THEN TRY_CAST(quantity * price AS DECIMAL(38,6)) END AS money
   FROM invoice_lines),
 labels(reason) AS (VALUES ('cancelled'), ('no_customer'), ('quantity_not_positive'),
                           ('price_not_positive'), ('kept'))
@@ -206,3 +208,43 @@ SELECT l.reason, CAST(count(x.reason) AS BIGINT) AS lines,
 FROM labels l LEFT JOIN labelled x ON x.reason = l.reason
 GROUP BY l.reason
 """
+
+# Reference SQL (DuckDB) for the single-rule steps, over a view named invoice_lines.
+PARSE_TIMESTAMP_SQL = """
+SELECT *, strptime(invoice_date, '%Y-%m-%d %H:%M:%S') AS invoice_ts FROM invoice_lines
+"""
+
+DROP_CANCELLED_SQL = """
+SELECT * FROM invoice_lines WHERE NOT coalesce(starts_with(invoice, 'C'), false)
+"""
+
+DROP_ANONYMOUS_SQL = """
+SELECT * FROM invoice_lines WHERE customer_id IS NOT NULL AND NOT CAST(customer_id AS VARCHAR) IN ('nan', '-nan')
+"""
+
+NORMALIZE_CUSTOMER_ID_SQL = """
+SELECT * REPLACE (CAST(CAST(trunc(customer_id) AS BIGINT) AS VARCHAR) AS customer_id)
+FROM invoice_lines WHERE customer_id IS NOT NULL AND NOT CAST(customer_id AS VARCHAR) IN ('nan', '-nan')
+"""
+
+POSITIVE_LINES_SQL = """
+SELECT * FROM invoice_lines
+WHERE coalesce(quantity > 0, false) AND coalesce(price > 0 AND NOT CAST(price AS VARCHAR) IN ('nan', '-nan'), false)
+"""
+
+LINE_REVENUE_SQL = """
+SELECT *, quantity * price AS revenue FROM invoice_lines
+"""
+
+CALENDAR_PARTS_SQL = """
+SELECT *,
+       CAST(year(strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS invoice_year,
+       CAST(month(strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS invoice_month,
+       CAST(day(strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS invoice_day
+FROM invoice_lines
+"""
+
+WEEKEND_FLAG_SQL = """
+SELECT *, coalesce(isodow(strptime(invoice_date, '%Y-%m-%d %H:%M:%S')) >= 6, false) AS is_weekend
+FROM invoice_lines
+"""

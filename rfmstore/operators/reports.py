@@ -20,10 +20,13 @@ from rfmstore.functions import (
     round_half_even,
 )
 from rfmstore.operators.cleaning import (
+    CLEAN_LINES_SQL,
     has_customer,
     not_cancelled,
     positive_quantity_and_price,
 )
+from rfmstore.operators.aggregates import CUSTOMER_RFM_SQL
+from rfmstore.operators.features import CUSTOMER_FEATURES_SQL, RFM_SEGMENTS_SQL
 from rfmstore.schemas import RAW_LINE_COLUMNS, require_columns
 
 
@@ -187,3 +190,80 @@ def approx_quantiles(
             F.arrays_zip(ps.alias("p"), F.col("_values").cast("array<double>").alias(value_col))
         )
     ).select(F.col("p").cast("double"), F.col(value_col).cast("double"))
+
+
+# --- reference SQL (DuckDB), over views named after the tables ----------------------
+
+
+def _pct_sql(part: str, whole: str) -> str:
+    return f"round_even(CAST(100.0 AS DOUBLE) * {part} / {whole} * 10, 0) / 10"
+
+
+def _money_sql(col: str = "revenue") -> str:
+    return f"round_even(CAST(sum(TRY_CAST({col} AS DECIMAL(38,6))) AS DOUBLE) * 100, 0) / 100"
+
+
+TRANSACTION_PROFILE_SQL = f"""
+SELECT (SELECT count(*) FROM invoice_lines) AS raw_lines,
+       count(*) AS clean_lines,
+       count(DISTINCT customer_id) AS customers,
+       count(DISTINCT country) AS countries,
+       {_money_sql()} AS total_revenue,
+       min(invoice_ts) AS first_ts,
+       max(invoice_ts) AS last_ts
+FROM ({CLEAN_LINES_SQL}) clean
+"""
+
+REVENUE_BY_MONTH_SQL = f"""
+SELECT invoice_year, invoice_month, count(*) AS lines, count(DISTINCT invoice) AS invoices,
+       count(DISTINCT customer_id) AS customers, {_money_sql()} AS revenue
+FROM ({CLEAN_LINES_SQL}) clean
+GROUP BY invoice_year, invoice_month
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS lines, count(DISTINCT customer_id) AS customers,
+       {_money_sql()} AS revenue
+FROM ({CLEAN_LINES_SQL}) clean
+GROUP BY country
+"""
+
+RECENCY_QUINTILE_EDGES_SQL = f"""
+WITH v AS (
+  SELECT recency_days AS x, row_number() OVER (ORDER BY recency_days) - 1 AS i
+  FROM ({CUSTOMER_RFM_SQL}) WHERE recency_days IS NOT NULL),
+total AS (SELECT count(*) AS n FROM v),
+pos AS (
+  SELECT k, CAST(k * (n - 1) AS DOUBLE) / 5 AS p
+  FROM (SELECT unnest(range(6)) AS k) ks, total WHERE n > 0)
+SELECT CAST(k AS INTEGER) AS k,
+       CASE WHEN p = floor(p) THEN CAST(v0.x AS DOUBLE)
+            ELSE CAST(v0.x AS DOUBLE) + (p - floor(p)) * (CAST(v1.x AS DOUBLE) - CAST(v0.x AS DOUBLE))
+       END AS edge
+FROM pos JOIN v v0 ON v0.i = floor(pos.p) LEFT JOIN v v1 ON v1.i = floor(pos.p) + 1
+"""
+
+RFM_SCORE_DISTRIBUTION_SQL = f"""
+SELECT rfm_score, count(*) AS customers,
+       {_pct_sql('count(*)', f'(SELECT count(*) FROM ({RFM_SEGMENTS_SQL}))')} AS pct
+FROM ({RFM_SEGMENTS_SQL})
+GROUP BY rfm_score
+"""
+
+SEGMENT_PROFILE_SQL = f"""
+SELECT segment, count(*) AS customers,
+       round_even(CAST(sum(TRY_CAST(monetary AS DECIMAL(38,6))) AS DOUBLE) / count(monetary) * 100, 0) / 100 AS mean_monetary,
+       round_even(sum(CAST(frequency AS DOUBLE)) / count(frequency) * 100, 0) / 100 AS mean_frequency,
+       round_even(sum(CAST(recency_days AS DOUBLE)) / count(recency_days) * 100, 0) / 100 AS mean_recency_days,
+       round_even(sum(CAST(total_items AS DOUBLE)) / count(total_items) * 100, 0) / 100 AS mean_total_items
+FROM ({CUSTOMER_FEATURES_SQL})
+GROUP BY segment
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT CAST(invoice_ts AS DATE) AS sale_date, count(*) AS lines,
+       count(DISTINCT invoice) AS invoices, {_money_sql()} AS revenue
+FROM ({CLEAN_LINES_SQL}) clean
+WHERE invoice_ts IS NOT NULL
+GROUP BY CAST(invoice_ts AS DATE)
+"""

@@ -289,3 +289,111 @@ def newest_per_customer(rows: DataFrame) -> DataFrame:
 def latest_features_per_customer(history: DataFrame) -> DataFrame:
     """One current row per customer from the whole snapshot history."""
     return newest_per_customer(history).select(*FEATURE_COLUMNS)
+
+
+# --- reference SQL (DuckDB), over views named after the tables ----------------------
+
+LATEST_SNAPSHOT_SQL = """
+SELECT * FROM feature_snapshots
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM feature_snapshots)
+   OR (snapshot_date IS NULL AND (SELECT max(snapshot_date) FROM feature_snapshots) IS NULL)
+"""
+
+SNAPSHOT_HISTORY_SQL = "SELECT * FROM feature_snapshots"
+
+_UNIQUE_LATEST = f"(SELECT DISTINCT * FROM ({LATEST_SNAPSHOT_SQL}))"
+
+FEATURE_LOOKUP_SQL = f"SELECT * FROM {_UNIQUE_LATEST} WHERE customer_id = '4711'"
+
+_FEATURE_VALUES = ", ".join(f"l.{c}" for c in FEATURE_COLUMNS if c != "customer_id")
+
+FEATURE_LOOKUP_BATCH_SQL = f"""
+SELECT r.request_id, r.position, r.customer_id, l.customer_id IS NOT NULL AS found, {_FEATURE_VALUES}
+FROM lookup_requests r
+LEFT JOIN (SELECT * FROM {_UNIQUE_LATEST} WHERE customer_id <> '') l ON r.customer_id = l.customer_id
+"""
+
+LOOKUP_COVERAGE_SQL = f"""
+SELECT r.request_id, count(*) AS total, count(l.customer_id) AS found,
+       count(*) - count(l.customer_id) AS not_found
+FROM lookup_requests r
+LEFT JOIN (SELECT DISTINCT customer_id FROM ({LATEST_SNAPSHOT_SQL}) WHERE customer_id <> '') l
+  ON r.customer_id = l.customer_id
+GROUP BY r.request_id
+"""
+
+SEGMENT_DISTRIBUTION_SQL = f"""
+WITH latest AS ({LATEST_SNAPSHOT_SQL})
+SELECT segment, count(*) AS customers,
+       round_even(CAST(100.0 AS DOUBLE) * count(*) / (SELECT count(*) FROM latest) * 10, 0) / 10 AS pct,
+       (SELECT count(*) FROM latest) AS total_customers
+FROM latest WHERE segment IS NOT NULL GROUP BY segment
+"""
+
+
+def _top_sql(metric: str, extra: str, n: int = 10) -> str:
+    direction = "ASC NULLS LAST" if metric == "recency_days" else "DESC NULLS LAST"
+    return f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {metric} {direction}, customer_id) AS BIGINT) AS rank,
+         customer_id, {metric}, segment{extra}
+  FROM {_UNIQUE_LATEST}) WHERE rank <= {n}
+"""
+
+
+TOP_BY_MONETARY_SQL = _top_sql("monetary", "")
+TOP_BY_FREQUENCY_SQL = _top_sql("frequency", ", monetary")
+TOP_BY_RECENCY_SQL = _top_sql("recency_days", ", monetary")
+TOP_BY_RFM_SCORE_SQL = _top_sql("rfm_score", ", monetary")
+
+TOP_CUSTOMERS_BY_REQUEST_SQL = f"""
+WITH u AS {_UNIQUE_LATEST},
+reqs AS (SELECT request_id, coalesce(n, 10) AS n, coalesce(metric, 'monetary') AS metric FROM top_requests),
+ranked AS (
+  SELECT 'monetary' AS metric, row_number() OVER (ORDER BY monetary DESC NULLS LAST, customer_id) AS rank,
+         customer_id, CAST(monetary AS DOUBLE) AS metric_value, segment, monetary FROM u
+  UNION ALL
+  SELECT 'frequency', row_number() OVER (ORDER BY frequency DESC NULLS LAST, customer_id),
+         customer_id, CAST(frequency AS DOUBLE), segment, monetary FROM u
+  UNION ALL
+  SELECT 'recency_days', row_number() OVER (ORDER BY recency_days ASC NULLS LAST, customer_id),
+         customer_id, CAST(recency_days AS DOUBLE), segment, monetary FROM u
+  UNION ALL
+  SELECT 'rfm_score', row_number() OVER (ORDER BY rfm_score DESC NULLS LAST, customer_id),
+         customer_id, CAST(rfm_score AS DOUBLE), segment, monetary FROM u)
+SELECT r.request_id, CAST(k.rank AS BIGINT) AS rank, k.customer_id, k.metric_value, k.segment, k.monetary
+FROM reqs r JOIN ranked k ON k.metric = r.metric AND k.rank <= r.n
+"""
+
+STORE_SUMMARY_SQL = f"""
+SELECT count(*) AS customers, CAST(18 AS BIGINT) AS features,
+       coalesce(strftime(max(snapshot_date), '%Y-%m-%d'), 'unknown') AS snapshot_date
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
+SEGMENT_MIGRATION_SQL = """
+WITH d AS (SELECT DISTINCT snapshot_date FROM feature_snapshots WHERE snapshot_date IS NOT NULL
+           ORDER BY snapshot_date DESC LIMIT 2),
+bounds AS (SELECT max(snapshot_date) AS l, min(snapshot_date) AS p, count(*) AS n FROM d),
+per AS (
+  SELECT customer_id,
+         max(CASE WHEN snapshot_date = bounds.p THEN segment END) AS from_segment,
+         max(CASE WHEN snapshot_date = bounds.l THEN segment END) AS to_segment
+  FROM feature_snapshots, bounds
+  WHERE bounds.n = 2 AND snapshot_date IN (bounds.p, bounds.l)
+  GROUP BY customer_id)
+SELECT from_segment, to_segment, count(*) AS customers FROM per GROUP BY from_segment, to_segment
+"""
+
+SEGMENT_TREND_SQL = """
+SELECT snapshot_date, segment, count(*) AS customers,
+       round_even(CAST(100.0 AS DOUBLE) * count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date) * 10, 0) / 10 AS pct
+FROM feature_snapshots WHERE snapshot_date IS NOT NULL
+GROUP BY snapshot_date, segment
+"""
+
+LATEST_FEATURES_PER_CUSTOMER_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC NULLS LAST) AS rn
+  FROM feature_snapshots) WHERE rn = 1
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rfmstore.operators.features import CUSTOMER_FEATURES_SQL
 from rfmstore.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, view_schema
 
 VIEW_COLUMNS = {
@@ -211,3 +212,23 @@ class CurrentTable:
         path = f"{self.root}/version={version}"
         merged.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
+
+
+# --- reference SQL (DuckDB), over views named after the tables ----------------------
+
+# The store after writing today's feature view under its date.
+SNAPSHOT_WRITE_SQL = f"""
+WITH written AS ({CUSTOMER_FEATURES_SQL})
+SELECT * FROM feature_snapshots
+WHERE snapshot_date IS NULL OR snapshot_date <> (SELECT max(snapshot_date) FROM written)
+UNION ALL
+SELECT * FROM written
+"""
+
+# The store after writing today's feature view as the undated copy.
+SNAPSHOT_WRITE_UNDATED_SQL = f"""
+WITH written AS ({CUSTOMER_FEATURES_SQL})
+SELECT * FROM feature_snapshots WHERE snapshot_date IS NOT NULL
+UNION ALL
+SELECT * REPLACE (CAST(NULL AS DATE) AS snapshot_date) FROM written
+"""
