@@ -17,10 +17,15 @@ MICROS_PER_DAY = 86_400_000_000
 # Segment labels by total RFM score (3..15): 12 and above, 9 to 11, 6 to 8, below 6.
 SEGMENT_LABELS = ("Champions", "Loyal", "At Risk", "Lost")
 
-# Money is summed as decimals so that the result does not depend on the order in
-# which partitions are combined.  Six decimal places hold any price given to the
-# penny (or to a hundredth of a penny) exactly.
-MONEY_TYPE = "decimal(38,6)"
+# Money is held as exact integer units of a ten-thousandth of a pound (prices are
+# given to the penny, so every line amount is a whole number of units) and summed
+# as decimals: sums then do not depend on the order in which partitions are
+# combined, cannot overflow, and avoid any per-row text conversion.
+MONEY_SCALE = 10_000.0
+MONEY_TYPE = "decimal(38,0)"
+
+# Invoice time text as exported: 2024-12-09 14:16:00.
+INVOICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _col(c: str | Column) -> Column:
@@ -37,11 +42,13 @@ def parse_invoice_time(text: str | Column) -> Column:
     """Invoice time text -> ``timestamp_ntz``; null stays null, anything else stops the job.
 
     The text is read as wall-clock time, so no session time zone or daylight
-    shift is applied.  A value in another form raises an error naming it, both
-    with and without ANSI mode.
+    shift is applied.  The layout is checked with a regular expression and the
+    value converted by Spark's native cast (much cheaper per row than a
+    pattern-based parser); an impossible date fails the cast.  A value in
+    another form raises an error naming it, with and without ANSI mode.
     """
     text = _col(text)
-    ts = F.to_timestamp_ntz(text, F.lit(INVOICE_TIME_FORMAT))
+    ts = F.when(text.rlike(INVOICE_TIME_PATTERN), text.cast("timestamp_ntz"))
     return F.when(
         text.isNotNull() & ts.isNull(),
         F.raise_error(F.concat(F.lit("invalid invoice time: "), text)),
@@ -83,19 +90,30 @@ def round_half_even(x: str | Column, digits: int) -> Column:
     return F.rint(_col(x).cast("double") * F.lit(scale)) / F.lit(scale)
 
 
+def money_units(amount: str | Column) -> Column:
+    """A money amount in whole units of 1/10000 pound (long)."""
+    return F.rint(_col(amount).cast("double") * F.lit(MONEY_SCALE)).cast("long")
+
+
 def exact_money(amount: str | Column) -> Column:
-    """A double money amount as a decimal, so that sums of it are exact."""
-    return _col(amount).cast(MONEY_TYPE)
+    """A money amount as exact decimal units, ready to be summed."""
+    return money_units(amount).cast(MONEY_TYPE)
 
 
 def exact_money_squared(amount: str | Column) -> Column:
-    """Square of a money amount as a decimal, for exact, mergeable variance sums."""
-    a = _col(amount).cast("double")
-    return (a * a).cast(MONEY_TYPE)
+    """Square of a money amount in exact decimal units, for mergeable variance sums."""
+    units = money_units(amount).cast(MONEY_TYPE)
+    return (units * units).cast(MONEY_TYPE)
 
 
 def money_to_double(total: str | Column) -> Column:
-    return _col(total).cast("double")
+    """Exact money units (a sum of ``exact_money``) back to pounds as a double."""
+    return _col(total).cast("double") / F.lit(MONEY_SCALE)
+
+
+def money_squared_to_double(total: str | Column) -> Column:
+    """Exact squared units (a sum of ``exact_money_squared``) back to pounds squared."""
+    return _col(total).cast("double") / F.lit(MONEY_SCALE * MONEY_SCALE)
 
 
 def sample_stddev(n: str | Column, total: str | Column, total_sq: str | Column) -> Column:
@@ -106,7 +124,7 @@ def sample_stddev(n: str | Column, total: str | Column, total_sq: str | Column)
     """
     n = _col(n).cast("double")
     s1 = money_to_double(total)
-    s2 = money_to_double(total_sq)
+    s2 = money_squared_to_double(total_sq)
     var = (s2 - s1 * s1 / n) / (n - F.lit(1.0))
     return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).when(n == 1, F.lit(0.0))
 

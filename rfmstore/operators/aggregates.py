@@ -31,7 +31,12 @@ from rfmstore.functions import (
     round_half_even,
     sample_stddev,
 )
-from rfmstore.operators.cleaning import CLEAN_LINES_SQL, has_customer
+from rfmstore.operators.cleaning import (
+    CLEAN_LINES_SQL,
+    has_customer,
+    money_total_sql,
+    money_units_sql,
+)
 from rfmstore.schemas import RAW_LINE_COLUMNS, RFM_COLUMNS, STATS_COLUMNS, require_columns
 
 BASE_COLUMNS = [
@@ -216,14 +221,14 @@ CUSTOMER_BASE_SQL = f"""
 SELECT customer_id,
        count(*) AS lines,
        count(DISTINCT invoice) AS invoices,
-       sum(TRY_CAST(revenue AS DECIMAL(38,6))) AS revenue_total,
-       sum(TRY_CAST(revenue * revenue AS DECIMAL(38,6))) AS revenue_sq_total,
+       sum({money_units_sql('revenue')}) AS revenue_total,
+       sum({money_units_sql('revenue')} * {money_units_sql('revenue')}) AS revenue_sq_total,
        max(revenue) AS revenue_max,
        min(invoice_ts) AS first_ts,
        max(invoice_ts) AS last_ts,
        CAST(sum(quantity) AS BIGINT) AS total_items,
        count(DISTINCT stock_code) AS unique_products,
-       sum(TRY_CAST(price AS DECIMAL(38,6))) AS price_total,
+       sum({money_units_sql('price')}) AS price_total,
        count(price) AS price_lines,
        count(DISTINCT country) AS unique_countries,
        count(*) FILTER (WHERE isodow(invoice_ts) >= 6) AS weekend_lines
@@ -243,9 +248,10 @@ def _days(a: str, b: str) -> str:
 
 def rfm_select_sql(snapshot: str) -> str:
     """RFM columns from a relation ``base`` (CUSTOMER_BASE_SQL) at a snapshot expression."""
-    total = "CAST(revenue_total AS DOUBLE)"
+    total = "(CAST(revenue_total AS DOUBLE) / CAST(10000 AS DOUBLE))"
     n = "CAST(lines AS DOUBLE)"
-    var = f"(CAST(revenue_sq_total AS DOUBLE) - {total} * {total} / {n}) / ({n} - 1.0)"
+    total_sq = "(CAST(revenue_sq_total AS DOUBLE) / CAST(100000000 AS DOUBLE))"
+    var = f"({total_sq} - {total} * {total} / {n}) / ({n} - 1.0)"
     std = f"CASE WHEN lines > 1 THEN sqrt(greatest({var}, 0.0)) ELSE 0.0 END"
     return f"""
 SELECT customer_id,
@@ -265,7 +271,7 @@ def stats_select_sql() -> str:
 SELECT customer_id,
        total_items,
        CAST(unique_products AS BIGINT) AS unique_products,
-       {_r('CAST(price_total AS DOUBLE) / price_lines')} AS avg_unit_price,
+       {_r('(CAST(price_total AS DOUBLE) / CAST(10000 AS DOUBLE)) / price_lines')} AS avg_unit_price,
        CAST(unique_countries AS BIGINT) AS unique_countries,
        CASE WHEN invoices > 0 THEN {_r('total_items / invoices')} END AS avg_basket_size,
        CASE WHEN invoices > 0 THEN {_r('weekend_lines / invoices', 4)} END AS weekend_purchase_rate
@@ -290,7 +296,7 @@ FROM ({CLEAN_LINES_SQL}) clean
 CUSTOMER_PRODUCT_FEATURES_SQL = f"""
 SELECT customer_id, stock_code,
        CAST(sum(quantity) AS BIGINT) AS units,
-       {_r('CAST(sum(TRY_CAST(revenue AS DECIMAL(38,6))) AS DOUBLE)')} AS revenue,
+       {_r(money_total_sql('revenue'))} AS revenue,
        count(DISTINCT invoice) AS invoices,
        max(invoice_ts) AS last_purchase
 FROM ({CLEAN_LINES_SQL}) clean

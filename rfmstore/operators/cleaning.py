@@ -98,18 +98,22 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     kept.  A time text in another form stops the job.
     """
     require_columns(raw, RAW_LINE_COLUMNS, "invoice lines")
-    ts = parse_invoice_time("invoice_date")
     kept = raw.where(not_cancelled() & has_customer() & positive_quantity_and_price())
-    return kept.select(
+    typed = kept.select(
         "invoice",
         "stock_code",
         "description",
         "quantity",
-        ts.alias("invoice_ts"),
+        parse_invoice_time("invoice_date").alias("invoice_ts"),
         "price",
         normalized_customer_key("customer_id").alias("customer_id"),
         "country",
         (F.col("quantity") * F.col("price")).alias("revenue"),
+    )
+    # The time is parsed once; the calendar parts read the parsed column.
+    ts = F.col("invoice_ts")
+    return typed.select(
+        "*",
         F.year(ts).alias("invoice_year"),
         F.month(ts).alias("invoice_month"),
         F.dayofmonth(ts).alias("invoice_day"),
@@ -169,6 +173,16 @@ def log_line_profile(raw_lines: int, clean_lines: int, customers: int, revenue)
     )
 
 
+# Money in the reference SQL follows the library: exact integer units of 1/10000
+# pound, summed exactly and turned back into pounds at the end.
+def money_units_sql(amount: str) -> str:
+    return f"TRY_CAST(round(({amount}) * 10000) AS HUGEINT)"
+
+
+def money_total_sql(amount: str) -> str:
+    return f"(CAST(sum({money_units_sql(amount)}) AS DOUBLE) / CAST(10000 AS DOUBLE))"
+
+
 # DuckDB folds isnan() to false from Parquet statistics, which do not record NaN,
 # so the reference SQL tests NaN through its text form.
 # Reference SQL (DuckDB) for the clean lines, over a view named invoice_lines.
@@ -190,7 +204,7 @@ WHERE NOT coalesce(starts_with(invoice, 'C'), false)
 """
 
 # Reference SQL (DuckDB) for the cleaning-reject counts.
-CLEANING_REJECTS_SQL = """
+CLEANING_REJECTS_SQL = f"""
 WITH labelled AS (
   SELECT CASE
            WHEN coalesce(starts_with(invoice, 'C'), false) THEN 'cancelled'
@@ -199,12 +213,12 @@ WITH labelled AS (
            WHEN NOT coalesce(price > 0 AND NOT CAST(price AS VARCHAR) IN ('nan', '-nan'), false) THEN 'price_not_positive'
            ELSE 'kept' END AS reason,
          CASE WHEN quantity IS NOT NULL AND price IS NOT NULL AND NOT CAST(price AS VARCHAR) IN ('nan', '-nan')
-              THEN TRY_CAST(quantity * price AS DECIMAL(38,6)) END AS money
+              THEN quantity * price END AS amount
   FROM invoice_lines),
 labels(reason) AS (VALUES ('cancelled'), ('no_customer'), ('quantity_not_positive'),
                           ('price_not_positive'), ('kept'))
 SELECT l.reason, CAST(count(x.reason) AS BIGINT) AS lines,
-       coalesce(round_even(CAST(sum(x.money) AS DOUBLE) * 100, 0) / 100, 0.0) AS revenue
+       coalesce(round_even({money_total_sql('x.amount')} * 100, 0) / 100, 0.0) AS revenue
 FROM labels l LEFT JOIN labelled x ON x.reason = l.reason
 GROUP BY l.reason
 """

@@ -21,6 +21,7 @@ from rfmstore.functions import (
 )
 from rfmstore.operators.cleaning import (
     CLEAN_LINES_SQL,
+    money_total_sql,
     has_customer,
     not_cancelled,
     positive_quantity_and_price,
@@ -200,7 +201,7 @@ def _pct_sql(part: str, whole: str) -> str:
 
 
 def _money_sql(col: str = "revenue") -> str:
-    return f"round_even(CAST(sum(TRY_CAST({col} AS DECIMAL(38,6))) AS DOUBLE) * 100, 0) / 100"
+    return f"round_even({money_total_sql(col)} * 100, 0) / 100"
 
 
 TRANSACTION_PROFILE_SQL = f"""
@@ -252,7 +253,7 @@ GROUP BY rfm_score
 
 SEGMENT_PROFILE_SQL = f"""
 SELECT segment, count(*) AS customers,
-       round_even(CAST(sum(TRY_CAST(monetary AS DECIMAL(38,6))) AS DOUBLE) / count(monetary) * 100, 0) / 100 AS mean_monetary,
+       round_even({money_total_sql('monetary')} / count(monetary) * 100, 0) / 100 AS mean_monetary,
        round_even(sum(CAST(frequency AS DOUBLE)) / count(frequency) * 100, 0) / 100 AS mean_frequency,
        round_even(sum(CAST(recency_days AS DOUBLE)) / count(recency_days) * 100, 0) / 100 AS mean_recency_days,
        round_even(sum(CAST(total_items AS DOUBLE)) / count(total_items) * 100, 0) / 100 AS mean_total_items

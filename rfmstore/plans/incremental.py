@@ -32,7 +32,7 @@ from rfmstore.sources.batch_tables import (
     write_version,
 )
 
-MONEY = T.DecimalType(38, 6)
+MONEY = T.DecimalType(38, 0)
 
 BASE_SCHEMA = T.StructType(
     [

@@ -76,7 +76,7 @@ DAY_PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("invoice", T.StringType()),
         T.StructField("lines", T.LongType()),
-        T.StructField("money", T.DecimalType(38, 6)),
+        T.StructField("money", T.DecimalType(38, 0)),
         T.StructField("sale_date", T.DateType()),
     ]
 )
