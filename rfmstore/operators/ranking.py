@@ -12,8 +12,9 @@ partition.  Here ranks are computed the way a distributed sort would:
   histogram of a value with a small domain, such as whole days of recency,
   whose size is checked before it is broadcast.
 
-Range bounds are sampled, so the partitioned rows are checkpointed once; the
-counting pass and the numbering pass then read identical partitions.
+Range bounds are sampled, so the numbered rows are checkpointed once to the
+shared checkpoint folder; the counting pass and the rank pass then read
+identical rows.
 """
 
 from __future__ import annotations
@@ -25,11 +26,6 @@ from rfmstore.session import cut_lineage, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
-# Above this many distinct values a histogram is joined back by a shuffle join
-# instead of being broadcast.
-HISTOGRAM_BROADCAST_LIMIT = 1_000_000
-
-
 def ordinal_rank(
     df: DataFrame,
     order: list[Column],
@@ -76,21 +72,16 @@ def value_histogram(df: DataFrame, value_col: str) -> DataFrame:
     )
 
 
-def join_small(big: DataFrame, small: DataFrame, on: str, how: str, limit: int) -> DataFrame:
-    """Join, broadcasting ``small`` only after checking it has at most ``limit`` rows."""
-    if small.count() <= limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def tie_rank(df: DataFrame, value_col: str, rank_col: str, total_col: str) -> DataFrame:
     """Append rank = 1 + number of rows with a smaller value (ties share it) and the total.
 
-    Null values get a null rank and are not counted in the total.
+    Null values get a null rank and are not counted in the total.  The
+    histogram has one row per distinct value; adaptive execution measures it
+    after its aggregation and broadcasts it when it is small (the usual case:
+    whole days of recency), otherwise it falls back to a shuffle join.
     """
     hist = value_histogram(df, value_col).select(
         value_col, F.col("_first_rank").alias(rank_col), F.col("_total").alias(total_col)
     )
-    hist = cut_lineage(hist)
     columns = df.columns + [rank_col, total_col]
-    return join_small(df, hist, value_col, "left", HISTOGRAM_BROADCAST_LIMIT).select(*columns)
+    return df.join(hist, value_col, "left").select(*columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,14 +35,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and return the re-read frame.
+    """Save ``df`` as a reliable checkpoint in the shared checkpoint folder and return it.
 
     Used where a plan reads the same intermediate result twice and both reads
     must see identical rows (for example a range partitioning whose bounds are
     sampled), and where recomputing the upstream line scan would be costly.
+    The frame is persisted first, so the checkpoint writes the rows the first
+    pass computed instead of computing them a second time; the persisted copy
+    is released once the checkpoint holds them.  The checkpoint lives on the
+    shared file system, so losing an executor afterwards loses nothing.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
