@@ -146,7 +146,7 @@ def approx_bin(order_cols: list[str], boundaries: list[tuple], n_col: Column) ->
     return total.cast("long")
 
 
-def approx_rfm_segments(rfm: DataFrame) -> DataFrame:
+def approx_rfm_segments(rfm: DataFrame, sample_size: int = APPROX_SAMPLE_SIZE) -> DataFrame:
     """RFM scores from sampled boundary keys: no global sort, no checkpoint of ranks.
 
     Recency keeps its exact score, from the small histogram of whole days.
@@ -155,8 +155,8 @@ def approx_rfm_segments(rfm: DataFrame) -> DataFrame:
     customers for the default sample size).
     """
     n = rfm.count()
-    f_bounds = sampled_boundaries(rfm, ["frequency", "customer_id"], n)
-    m_bounds = sampled_boundaries(rfm, ["monetary", "customer_id"], n)
+    f_bounds = sampled_boundaries(rfm, ["frequency", "customer_id"], n, sample_size)
+    m_bounds = sampled_boundaries(rfm, ["monetary", "customer_id"], n, sample_size)
     ranked = tie_rank(rfm, "recency_days", "_r_rank", "_r_n")
     n_col = F.lit(n)
     return ranked.select(
