@@ -75,11 +75,28 @@ def elapsed_days(start: str | Column, end: str | Column) -> Column:
     23:00 to 01:00 the next day is 0 days, and one hour backwards is -1.  This
     is neither ``datediff`` (which counts midnights) nor a truncating difference.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    micros = elapsed_micros(start, end)
     floored = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
     return F.call_function("div", floored, F.lit(MICROS_PER_DAY)).cast("long")
 
 
+def elapsed_micros(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` of two zone-less timestamps.
+
+    Subtracting ``timestamp_ntz`` values gives an exact day-time interval with
+    no time zone involved; ``timestamp_diff`` would first convert both values
+    to the session time zone, so a daylight-saving change between them would
+    shift the result by an hour.
+    """
+    delta = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    days = F.extract(F.lit("DAY"), delta).cast("long")
+    hours = F.extract(F.lit("HOUR"), delta).cast("long")
+    minutes = F.extract(F.lit("MINUTE"), delta).cast("long")
+    seconds = F.extract(F.lit("SECOND"), delta)
+    whole_minutes = (days * 24 + hours) * 60 + minutes
+    return whole_minutes * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long")
+
+
 def round_half_even(x: str | Column, digits: int) -> Column:
     """Scale by 10**digits, round half to even in double arithmetic, scale back.
 

@@ -38,6 +38,7 @@ from rfmstore.operators.cleaning import (
     money_units_sql,
 )
 from rfmstore.schemas import RAW_LINE_COLUMNS, RFM_COLUMNS, STATS_COLUMNS, require_columns
+from rfmstore.session import cut_lineage
 
 BASE_COLUMNS = [
     "customer_id",
@@ -109,13 +110,9 @@ def snapshot_column(snapshot: dt.datetime | Column) -> Column:
     return F.lit(snapshot).cast("timestamp_ntz")
 
 
-def latest_purchase(base: DataFrame) -> Column:
-    """The default snapshot as a scalar subquery: the latest purchase time of all customers.
-
-    Planned as a one-row subquery whose exchange Spark reuses with the main plan,
-    so the line table is not scanned a second time.
-    """
-    return base.agg(F.max("last_ts")).scalar()
+def latest_purchase(base: DataFrame) -> dt.datetime | None:
+    """The default snapshot: the latest purchase time of all customers (one scalar)."""
+    return base.agg(F.max("last_ts")).first()[0]
 
 
 def rfm_columns(snapshot: Column) -> list[Column]:
@@ -163,7 +160,17 @@ def customer_rfm(clean: DataFrame, snapshot=None) -> DataFrame:
     """
     base = customer_base(clean)
     ts = to_snapshot_ts(snapshot)
-    snap = latest_purchase(base) if ts is None else snapshot_column(ts)
+    if ts is None:
+        # The snapshot depends on every customer, so the aggregate is saved once
+        # and read twice instead of scanning the lines twice.
+        base = cut_lineage(base)
+        ts = latest_purchase(base)
+    return rfm_view(base, ts)
+
+
+def rfm_view(base: DataFrame, snapshot: dt.datetime | None) -> DataFrame:
+    """The RFM columns of a base aggregate at a snapshot time (None: no snapshot)."""
+    snap = snapshot_column(snapshot) if snapshot is not None else F.lit(None).cast("timestamp_ntz")
     return base.select(*rfm_columns(snap)).select(*RFM_COLUMNS)
 
 

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rfmstore.functions import exact_money, exact_money_squared, is_weekend
-from rfmstore.operators.aggregates import BASE_COLUMNS, latest_purchase, rfm_columns
+from rfmstore.operators.aggregates import BASE_COLUMNS, latest_purchase, rfm_view
 from rfmstore.operators.features import FeatureViews, features_from_base
-from rfmstore.schemas import RFM_COLUMNS
 from rfmstore.sources.batch_tables import (
     read_batches,
     read_version,
@@ -182,4 +181,4 @@ class CustomerState:
         base = self.base()
         if base is None:
             raise FileNotFoundError(f"no customer state under {self.root}")
-        return base.select(*rfm_columns(latest_purchase(base))).select(*RFM_COLUMNS)
+        return rfm_view(base, latest_purchase(base))

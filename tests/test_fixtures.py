@@ -285,3 +285,26 @@ def test_cleaning_rules_on_odd_raw_lines(spark):
     }
     weekend = cleaning.weekend_flag(raw).where(F.col("invoice") == "6").first()["is_weekend"]
     assert weekend is False
+
+
+def test_elapsed_days_ignore_session_time_zone(spark):
+    from rfmstore.functions import elapsed_days
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        rows = [
+            ("2023-03-26 00:30:00", "2023-03-27 00:15:00", 0),  # across the spring clock change
+            ("2023-10-28 23:00:00", "2023-10-29 23:00:00", 1),  # across the autumn clock change
+            ("2021-01-02 23:00:00", "2021-01-03 01:00:00", 0),
+            ("2021-01-02 23:00:00", "2021-01-02 22:00:00", -1),
+        ]
+        df = spark.createDataFrame(rows, "a string, b string, want int").select(
+            F.col("a").cast("timestamp_ntz").alias("a"),
+            F.col("b").cast("timestamp_ntz").alias("b"),
+            "want",
+        )
+        got = df.select(elapsed_days("a", "b").alias("got"), "want").collect()
+        assert all(r["got"] == r["want"] for r in got)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
