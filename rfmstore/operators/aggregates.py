@@ -224,8 +224,11 @@ def customer_return_rate(raw: DataFrame) -> DataFrame:
 
 # --- reference SQL (DuckDB), over a view named invoice_lines ------------------------
 
-CUSTOMER_BASE_SQL = f"""
-SELECT customer_id,
+def customer_base_sql(clean_sql: str = CLEAN_LINES_SQL, keys: tuple[str, ...] = ()) -> str:
+    """Per-customer base aggregate over a clean-line query, optionally per extra keys."""
+    prefix = "".join(f"{k}, " for k in keys)
+    return f"""
+SELECT {prefix}customer_id,
        count(*) AS lines,
        count(DISTINCT invoice) AS invoices,
        sum({money_units_sql('revenue')}) AS revenue_total,
@@ -239,11 +242,14 @@ SELECT customer_id,
        count(price) AS price_lines,
        count(DISTINCT country) AS unique_countries,
        count(*) FILTER (WHERE isodow(invoice_ts) >= 6) AS weekend_lines
-FROM ({CLEAN_LINES_SQL}) clean
-GROUP BY customer_id
+FROM ({clean_sql}) clean
+GROUP BY {prefix}customer_id
 """
 
 
+CUSTOMER_BASE_SQL = customer_base_sql()
+
+
 def _r(x: str, digits: int = 2) -> str:
     scale = 10**digits
     return f"round_even(({x}) * {scale}, 0) / {scale}"
@@ -253,15 +259,16 @@ def _days(a: str, b: str) -> str:
     return f"CAST(floor((epoch_us({b}) - epoch_us({a})) / 86400000000.0) AS BIGINT)"
 
 
-def rfm_select_sql(snapshot: str) -> str:
+def rfm_select_sql(snapshot: str, keys: tuple[str, ...] = ()) -> str:
     """RFM columns from a relation ``base`` (CUSTOMER_BASE_SQL) at a snapshot expression."""
+    prefix = "".join(f"{k}, " for k in keys)
     total = "(CAST(revenue_total AS DOUBLE) / CAST(10000 AS DOUBLE))"
     n = "CAST(lines AS DOUBLE)"
     total_sq = "(CAST(revenue_sq_total AS DOUBLE) / CAST(100000000 AS DOUBLE))"
     var = f"({total_sq} - {total} * {total} / {n}) / ({n} - 1.0)"
     std = f"CASE WHEN lines > 1 THEN sqrt(greatest({var}, 0.0)) ELSE 0.0 END"
     return f"""
-SELECT customer_id,
+SELECT {prefix}customer_id,
        CAST(invoices AS BIGINT) AS frequency,
        {_r(total)} AS monetary,
        {_r(std)} AS std_order_value,
@@ -273,9 +280,10 @@ SELECT customer_id,
 FROM base"""
 
 
-def stats_select_sql() -> str:
+def stats_select_sql(keys: tuple[str, ...] = ()) -> str:
+    prefix = "".join(f"{k}, " for k in keys)
     return f"""
-SELECT customer_id,
+SELECT {prefix}customer_id,
        total_items,
        CAST(unique_products AS BIGINT) AS unique_products,
        {_r('(CAST(price_total AS DOUBLE) / CAST(10000 AS DOUBLE)) / price_lines')} AS avg_unit_price,

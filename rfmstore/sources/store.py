@@ -78,11 +78,14 @@ class FeatureStore:
 
     # -- writing -----------------------------------------------------------------
 
-    def write(self, view: str, df: DataFrame, snapshot_date: dt.date | None) -> str:
+    def write(
+        self, view: str, df: DataFrame, snapshot_date: dt.date | None, checked: bool = False
+    ) -> str:
         """Save ``df`` as the view's snapshot for ``snapshot_date`` (None: the undated copy).
 
         Only that date's earlier rows are replaced.  An empty frame is refused,
-        because an empty dynamic overwrite would silently keep the old rows.
+        because an empty dynamic overwrite would silently keep the old rows;
+        ``checked`` skips that test when the caller has already made it.
         """
         if snapshot_date is not None and not isinstance(snapshot_date, dt.date):
             raise TypeError("snapshot_date must be a date or None")
@@ -92,7 +95,7 @@ class FeatureStore:
         out = df.select(*columns).withColumn(
             "snapshot_date", F.lit(snapshot_date).cast("date")
         )
-        if out.isEmpty():
+        if not checked and out.isEmpty():
             raise ValueError(f"refusing to write an empty {view} snapshot")
         path = self.path(view)
         (
