@@ -14,7 +14,7 @@ from rfmstore.operators import aggregates, cleaning, features, reports, retrieva
 from rfmstore.operators.ranking import ordinal_rank
 from rfmstore.plans import build
 from rfmstore.schemas import CLEAN_LINE_COLUMNS
-from rfmstore.session import cut_lineage, scratch_path
+from rfmstore.session import scratch_path
 from rfmstore.sources import csv_exports, store
 from rfmstore.sources.tables import read_table
 from rfmstore.streaming import export_stream, invoice_streams
@@ -140,10 +140,6 @@ def customer_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.customer_return_rate(invoice_lines(spark, tables_dir))
 
 
-def _checkpointed_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cut_lineage(aggregates.customer_rfm(clean_lines(spark, tables_dir)))
-
-
 def ordinal_rank_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ascending rank of customers by frequency, ties by text key."""
     rfm = aggregates.customer_rfm(clean_lines(spark, tables_dir))
@@ -180,7 +176,8 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored RFM view from sampled rank boundaries."""
-    rfm = _checkpointed_rfm(spark, tables_dir)
+    # customer_rfm saves its aggregate once, so the sampling passes reread it cheaply.
+    rfm = aggregates.customer_rfm(clean_lines(spark, tables_dir))
     return scoring.scored_view(scoring.approx_rfm_segments(rfm))
 
 
