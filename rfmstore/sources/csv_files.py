@@ -36,11 +36,13 @@ def _missing(text: F.Column) -> F.Column:
     return text.isNull() | text.isin(*MISSING_VALUE_TOKENS)
 
 
-def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_export_csv(
+    spark: SparkSession, path: str, multi_line: bool = False, encoding: str = "ISO-8859-1"
+) -> DataFrame:
     """Raw invoice lines from export CSV files under ``path`` (a file, folder or glob).
 
     Header names are matched ignoring case, so a file with a lower-case header
-    reads the same.  Quantities and prices that are not numbers become null
+    reads the same; every file must list the columns in the shop's order.  Quantities and prices that are not numbers become null
     (and are then dropped by cleaning); customer numbers likewise.
     """
     schema = T.StructType([T.StructField(name, T.StringType()) for name, _ in EXPORT_COLUMNS])
@@ -48,7 +50,7 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
-        .option("encoding", "ISO-8859-1")
+        .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "\u0000")
