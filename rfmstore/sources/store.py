@@ -99,7 +99,10 @@ class FeatureStore:
             raise ValueError(f"refusing to write an empty {view} snapshot")
         path = self.path(view)
         (
-            out.write.mode("overwrite")
+            # Files sorted by key keep tight per-row-group key ranges, so a
+            # point lookup skips most row groups of a large snapshot.
+            out.sortWithinPartitions("customer_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
             .parquet(path)
@@ -111,6 +114,7 @@ class FeatureStore:
         columns = [c for c in VIEW_COLUMNS.get(view, history.columns) if c != "snapshot_date"]
         (
             history.select(*columns, "snapshot_date")
+            .sortWithinPartitions("snapshot_date", "customer_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")

@@ -7,8 +7,8 @@ checkpoint location, so a stopped job restarts where it left off:
 * ``start_clean_lines``: appends clean lines to a Parquet table through the
   file sink, which commits each micro-batch exactly once.
 * ``start_daily_revenue``: per micro-batch, appends per (day, invoice) partial
-  totals and rewrites the daily totals of the days the batch touched (dynamic
-  partition overwrite).  Late lines simply update their own day; nothing is
+  totals and writes a new version of the daily totals with the days the batch
+  touched recounted.  Late lines simply update their own day; nothing is
   dropped for lateness, so no watermark bounds the state: it lives in tables,
   not in executor memory.
 * ``start_customer_state``: per micro-batch, merges the lines into the
@@ -74,25 +74,32 @@ def start_clean_lines(
 
 DAY_PARTIAL_SCHEMA = T.StructType(
     [
+        T.StructField("sale_date", T.DateType()),
         T.StructField("invoice", T.StringType()),
         T.StructField("lines", T.LongType()),
         T.StructField("money", T.DecimalType(38, 0)),
-        T.StructField("sale_date", T.DateType()),
+        T.StructField("sale_month", T.StringType()),
     ]
 )
 
 DAILY_SCHEMA = T.StructType(
     [
+        T.StructField("sale_date", T.DateType()),
         T.StructField("lines", T.LongType()),
         T.StructField("invoices", T.LongType()),
         T.StructField("revenue", T.DoubleType()),
-        T.StructField("sale_date", T.DateType()),
     ]
 )
 
 
 class DailyRevenueSink:
-    """Per-batch writer of day partials and the daily totals they change."""
+    """Per-batch writer of (day, invoice) partials and of the daily totals they change.
+
+    Partials are appended per batch and partitioned by month, so recounting the
+    days a batch touched reads only those months.  The daily totals table has
+    one row per calendar day; each batch writes a new version of it with the
+    touched days replaced.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -104,34 +111,38 @@ class DailyRevenueSink:
         partial = timed.groupBy(F.to_date("invoice_ts").alias("sale_date"), "invoice").agg(
             F.count(F.lit(1)).alias("lines"), F.sum(exact_money("revenue")).alias("money")
         )
-        write_batch_partition(
-            partial.select("invoice", "lines", "money", "sale_date"),
-            self.partials,
-            batch_id,
-            ("sale_date",),
-        )
-        # The days one batch touches are few; listing them lets the recount read
-        # only those days' partitions.
-        days = [r[0] for r in partial.select("sale_date").distinct().collect()]
+        partial = partial.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+        write_batch_partition(partial, self.partials, batch_id, ("sale_month",))
+        # The days one batch touches are bounded by the calendar; listing them
+        # lets the recount read only the months they fall in.
+        written = read_batches(self.spark, self.partials, DAY_PARTIAL_SCHEMA)
+        mine = written.where(F.col("batch_id") == F.lit(batch_id))
+        days = [r[0] for r in mine.select("sale_date").distinct().collect()]
+        previous = read_version(self.spark, self.daily, DAILY_SCHEMA, before=batch_id)
         if not days:
+            if previous is not None:
+                write_version(previous, self.daily, batch_id)
             return
-        history = read_batches(self.spark, self.partials, DAY_PARTIAL_SCHEMA, upto=batch_id)
-        touched = history.where(F.col("sale_date").isin(days))
-        totals = touched.groupBy("sale_date").agg(
+        months = sorted({d.strftime("%Y-%m") for d in days})
+        history = written.where(
+            (F.col("batch_id") <= F.lit(batch_id))
+            & F.col("sale_month").isin(months)
+            & F.col("sale_date").isin(days)
+        )
+        totals = history.groupBy("sale_date").agg(
             F.sum("lines").alias("lines"),
             F.countDistinct("invoice").alias("invoices"),
             round_half_even(money_to_double(F.sum("money")), 2).alias("revenue"),
         )
-        (
-            totals.select("lines", "invoices", "revenue", "sale_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_date")
-            .parquet(self.daily)
-        )
+        if previous is not None:
+            kept = previous.where(~F.col("sale_date").isin(days))
+            totals = kept.select(*DAILY_SCHEMA.fieldNames()).unionByName(totals)
+        write_version(totals.select(*DAILY_SCHEMA.fieldNames()), self.daily, batch_id)
 
     def result(self) -> DataFrame:
-        df = self.spark.read.schema(DAILY_SCHEMA).parquet(self.daily)
+        df = read_version(self.spark, self.daily, DAILY_SCHEMA)
+        if df is None:
+            return self.spark.createDataFrame([], DAILY_SCHEMA)
         return df.select("sale_date", "lines", "invoices", "revenue")
 
 
