@@ -222,7 +222,7 @@ def customer_return_rate(raw: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB), over a view named invoice_lines ------------------------
+# --- expected-result SQL (DuckDB), over a view named invoice_lines ------------------------
 
 def customer_base_sql(clean_sql: str = CLEAN_LINES_SQL, keys: tuple[str, ...] = ()) -> str:
     """Per-customer base aggregate over a clean-line query, optionally per extra keys."""

@@ -173,7 +173,7 @@ def log_line_profile(raw_lines: int, clean_lines: int, customers: int, revenue)
     )
 
 
-# Money in the reference SQL follows the library: exact integer units of 1/10000
+# Money in the expected-result SQL follows the library: exact integer units of 1/10000
 # pound, summed exactly and turned back into pounds at the end.
 def money_units_sql(amount: str) -> str:
     return f"TRY_CAST(round(({amount}) * 10000) AS HUGEINT)"
@@ -184,8 +184,8 @@ def money_total_sql(amount: str) -> str:
 
 
 # DuckDB folds isnan() to false from Parquet statistics, which do not record NaN,
-# so the reference SQL tests NaN through its text form.
-# Reference SQL (DuckDB) for the clean lines, over a view named invoice_lines.
+# so the expected-result SQL tests NaN through its text form.
+# Expected-result SQL (DuckDB) for the clean lines, over a view named invoice_lines.
 CLEAN_LINES_SQL = """
 SELECT invoice, stock_code, description, quantity,
        strptime(invoice_date, '%Y-%m-%d %H:%M:%S') AS invoice_ts,
@@ -203,7 +203,7 @@ WHERE NOT coalesce(starts_with(invoice, 'C'), false)
   AND coalesce(price > 0 AND NOT CAST(price AS VARCHAR) IN ('nan', '-nan'), false)
 """
 
-# Reference SQL (DuckDB) for the cleaning-reject counts.
+# Expected-result SQL (DuckDB) for the cleaning-reject counts.
 CLEANING_REJECTS_SQL = f"""
 WITH labelled AS (
   SELECT CASE
@@ -223,7 +223,7 @@ FROM labels l LEFT JOIN labelled x ON x.reason = l.reason
 GROUP BY l.reason
 """
 
-# Reference SQL (DuckDB) for the single-rule steps, over a view named invoice_lines.
+# Expected-result SQL (DuckDB) for the single-rule steps, over a view named invoice_lines.
 PARSE_TIMESTAMP_SQL = """
 SELECT *, strptime(invoice_date, '%Y-%m-%d %H:%M:%S') AS invoice_ts FROM invoice_lines
 """

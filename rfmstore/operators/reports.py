@@ -193,7 +193,7 @@ def approx_quantiles(
     ).select(F.col("p").cast("double"), F.col(value_col).cast("double"))
 
 
-# --- reference SQL (DuckDB), over views named after the tables ----------------------
+# --- expected-result SQL (DuckDB), over views named after the tables ----------------------
 
 
 def _pct_sql(part: str, whole: str) -> str:

@@ -291,7 +291,7 @@ def latest_features_per_customer(history: DataFrame) -> DataFrame:
     return newest_per_customer(history).select(*FEATURE_COLUMNS)
 
 
-# --- reference SQL (DuckDB), over views named after the tables ----------------------
+# --- expected-result SQL (DuckDB), over views named after the tables ----------------------
 
 LATEST_SNAPSHOT_SQL = """
 SELECT * FROM feature_snapshots

@@ -221,7 +221,7 @@ class CurrentTable:
         return self.spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
 
 
-# --- reference SQL (DuckDB), over views named after the tables ----------------------
+# --- expected-result SQL (DuckDB), over views named after the tables ----------------------
 
 # The store after writing today's feature view under its date.
 SNAPSHOT_WRITE_SQL = f"""

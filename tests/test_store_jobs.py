@@ -38,7 +38,7 @@ def test_snapshot_series_equals_independent_builds(spark, small_tables):
     got = jobs.build_snapshot_series(spark, small_tables)
     columns, rows = series_rows_by_brute_force(small_tables)
     assert_same_rows(got, columns, rows)
-    # The single-statement reference SQL agrees with the request-by-request builds.
+    # The single-statement expected-result SQL agrees with the request-by-request builds.
     sql_columns, sql_rows = duckdb_rows(small_tables, features.SNAPSHOT_SERIES_SQL)
     assert sql_columns == columns
     assert normalized(sql_rows) == normalized(rows)
