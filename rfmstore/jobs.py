@@ -35,8 +35,8 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean sale lines, one per surviving raw line."""
-    return clean_lines(spark, tables_dir)
+    """Clean sale lines, one per surviving raw line; logs the line profile when run."""
+    return cleaning.clean_transactions(invoice_lines(spark, tables_dir), log_profile=True)
 
 
 def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

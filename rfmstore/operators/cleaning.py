@@ -8,10 +8,12 @@ shuffle): Catalyst merges the filters and pushes the column reads into the scan.
 from __future__ import annotations
 
 import logging
+import threading
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rfmstore.functions.expressions import MONEY_SCALE
 from rfmstore.functions import (
     exact_money,
     is_weekend,
@@ -89,15 +91,23 @@ def weekend_flag(lines: DataFrame, ts_col: str = "invoice_ts") -> DataFrame:
     return lines.withColumn("is_weekend", is_weekend(ts))
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, log_profile: bool = False) -> DataFrame:
     """Raw invoice lines -> clean sale lines (12 columns).
 
     Keeps lines that are not cancelled, have a customer, and have positive
     quantity and price; the customer number becomes a text key, the time a
     ``timestamp_ntz``; revenue and calendar parts are added.  Repeated lines are
     kept.  A time text in another form stops the job.
+
+    With ``log_profile`` the raw and clean line counts, customers (estimated)
+    and revenue are collected as metrics of the job that consumes the result
+    and logged when it finishes: no extra pass over the lines.
     """
     require_columns(raw, RAW_LINE_COLUMNS, "invoice lines")
+    raw_metrics = clean_metrics = None
+    if log_profile:
+        raw_metrics, clean_metrics = Observation("raw_lines"), Observation("clean_lines")
+        raw = raw.observe(raw_metrics, F.count(F.lit(1)).alias("raw_lines"))
     kept = raw.where(not_cancelled() & has_customer() & positive_quantity_and_price())
     typed = kept.select(
         "invoice",
@@ -112,12 +122,37 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     )
     # The time is parsed once; the calendar parts read the parsed column.
     ts = F.col("invoice_ts")
-    return typed.select(
+    clean = typed.select(
         "*",
         F.year(ts).alias("invoice_year"),
         F.month(ts).alias("invoice_month"),
         F.dayofmonth(ts).alias("invoice_day"),
     ).select(*CLEAN_LINE_COLUMNS)
+    if clean_metrics is not None:
+        clean = clean.observe(
+            clean_metrics,
+            F.count(F.lit(1)).alias("clean_lines"),
+            F.approx_count_distinct("customer_id").alias("customers"),
+            F.sum(exact_money("revenue")).alias("revenue_units"),
+        )
+        _log_when_observed(raw_metrics, clean_metrics)
+    return clean
+
+
+def _log_when_observed(raw_metrics: Observation, clean_metrics: Observation) -> None:
+    """Log the line profile once the consuming job has reported its metrics."""
+
+    def wait_and_log() -> None:
+        raw_values, clean_values = raw_metrics.get, clean_metrics.get
+        units = clean_values.get("revenue_units")
+        log_line_profile(
+            raw_values.get("raw_lines"),
+            clean_values.get("clean_lines"),
+            clean_values.get("customers"),
+            None if units is None else round(float(units) / MONEY_SCALE, 2),
+        )
+
+    threading.Thread(target=wait_and_log, name="line-profile", daemon=True).start()
 
 
 REJECT_REASONS = (
@@ -165,7 +200,7 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
 
 def log_line_profile(raw_lines: int, clean_lines: int, customers: int, revenue) -> None:
     log.info(
-        "invoice lines: raw %s, clean %s, customers %s, revenue %s",
+        "invoice lines: raw %s, clean %s, customers about %s, revenue %s",
         raw_lines,
         clean_lines,
         customers,
