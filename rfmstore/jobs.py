@@ -402,13 +402,17 @@ def streaming_segment_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed invoice lines parsed from the CSV export lines."""
-    return csv_exports.csv_scan(read_table(spark, tables_dir, "export_files"))
+    """Typed invoice lines parsed from the CSV export lines, stored as a table."""
+    lines = read_table(spark, tables_dir, "export_files")
+    typed, _ = csv_exports.ingest_exports(lines, scratch_path(spark, "export-ingest"))
+    return typed
 
 
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines set aside as malformed, with the failed check."""
-    return csv_exports.csv_rejects(read_table(spark, tables_dir, "export_files"))
+    """Export lines set aside as malformed, with the failed check (the quarantine table)."""
+    lines = read_table(spark, tables_dir, "export_files")
+    _, quarantine = csv_exports.ingest_exports(lines, scratch_path(spark, "export-ingest"))
+    return quarantine
 
 
 def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -181,3 +181,12 @@ def test_customer_state_stream_equals_full_build(spark, tmp_path, small_tables):
     assert_same_rows(sink.features(), want_features.columns, [tuple(r) for r in want_features.collect()])
     want_rfm = aggregates.customer_rfm(clean)
     assert_same_rows(sink.rfm(), want_rfm.columns, [tuple(r) for r in want_rfm.collect()])
+
+
+def test_ingest_writes_typed_and_quarantined_lines(spark, tmp_path):
+    lines = export_lines(spark)
+    typed, quarantine = csv_exports.ingest_exports(lines, str(tmp_path / "ingest"))
+    want_typed = csv_exports.csv_scan(lines)
+    want_rejects = csv_exports.csv_rejects(lines)
+    assert_same_rows(typed, want_typed.columns, [tuple(r) for r in want_typed.collect()])
+    assert_same_rows(quarantine, want_rejects.columns, [tuple(r) for r in want_rejects.collect()])
