@@ -9,8 +9,9 @@ partition.  Here ranks are computed the way a distributed sort would:
   earlier partitions.  The per-partition counts form a table with one row per
   partition, a size fixed by the partition count, which is broadcast.
 * ``tie_rank`` ("1 + number of smaller values", ties share a rank) works on the
-  histogram of a value with a small domain, such as whole days of recency,
-  whose size is checked before it is broadcast.
+  histogram of a value with a small domain, such as whole days of recency;
+  adaptive execution measures the histogram after its aggregation and
+  broadcasts it only when it is small, otherwise it joins by shuffle.
 
 Range bounds are sampled, so the numbered rows are checkpointed once to the
 shared checkpoint folder; the counting pass and the rank pass then read
@@ -26,6 +27,7 @@ from rfmstore.session import cut_lineage, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
+
 def ordinal_rank(
     df: DataFrame,
     order: list[Column],
