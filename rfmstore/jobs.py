@@ -422,3 +422,16 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = export_stream.export_line_stream(spark, tables_dir, "export_files.parquet")
     export_stream.start_export_ingest(stream, sink, f"{root}/checkpoint").awaitTermination()
     return sink.typed()
+
+
+# --- history and cohort reports ----------------------------------------------------
+
+
+def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment moves between every pair of consecutive dated snapshots."""
+    return retrieval.segment_transitions(_history(spark, tables_dir))
+
+
+def customer_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last purchase month and active months per customer."""
+    return aggregates.customer_lifecycle(clean_lines(spark, tables_dir))

@@ -330,3 +330,27 @@ SELECT customer_id, invoices, cancelled_invoices,
        CASE WHEN invoices > 0 THEN {_r('cancelled_invoices / invoices', 4)} END AS return_rate
 FROM agg
 """
+
+
+def customer_lifecycle(clean: DataFrame) -> DataFrame:
+    """First and last purchase month and number of months with a purchase, per customer.
+
+    Months are calendar months of the invoice time (``yyyy-MM``); lines without
+    a time are ignored, and a customer with no timed line gets nulls and 0.
+    """
+    month = F.date_format("invoice_ts", "yyyy-MM")
+    return clean.groupBy("customer_id").agg(
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
+        F.countDistinct(month).alias("active_months"),
+    )
+
+
+CUSTOMER_LIFECYCLE_SQL = f"""
+SELECT customer_id,
+       min(strftime(invoice_ts, '%Y-%m')) AS first_month,
+       max(strftime(invoice_ts, '%Y-%m')) AS last_month,
+       count(DISTINCT strftime(invoice_ts, '%Y-%m')) AS active_months
+FROM ({CLEAN_LINES_SQL}) clean
+GROUP BY customer_id
+"""

@@ -397,3 +397,76 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC NULLS LAST) AS rn
   FROM feature_snapshots) WHERE rn = 1
 """
+
+
+TRANSITION_SCHEMA = T.StructType(
+    [
+        T.StructField("from_date", T.DateType()),
+        T.StructField("to_date", T.DateType()),
+        T.StructField("from_segment", T.StringType()),
+        T.StructField("to_segment", T.StringType()),
+        T.StructField("customers", T.LongType()),
+    ]
+)
+
+
+def segment_transitions(history: DataFrame) -> DataFrame:
+    """Customers per segment move between every pair of consecutive dated snapshots.
+
+    Like ``segment_migration`` but over the whole history: each stored row is
+    counted as the "to" side of the pair ending at its date and the "from"
+    side of the pair starting there, so every row is read once and emitted at
+    most twice.  The table of consecutive dates has one row per snapshot date
+    and is broadcast.
+    """
+    dated = history.where(F.col("snapshot_date").isNotNull())
+    dates = dated.select("snapshot_date").distinct()
+    pairs = dates.select(
+        F.col("snapshot_date").alias("_date"),
+        F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("_previous"),
+        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("_next"),
+    )
+    rows = dated.select("customer_id", "snapshot_date", "segment").join(
+        F.broadcast(pairs), F.col("snapshot_date") == F.col("_date")
+    )
+    sides = rows.select(
+        "customer_id",
+        "segment",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_previous").alias("from_date"),
+                    F.col("_date").alias("to_date"),
+                    F.lit("to").alias("side"),
+                ),
+                F.struct(
+                    F.col("_date").alias("from_date"),
+                    F.col("_next").alias("to_date"),
+                    F.lit("from").alias("side"),
+                ),
+            )
+        ),
+    ).where(F.col("from_date").isNotNull() & F.col("to_date").isNotNull())
+    per_customer = sides.groupBy("from_date", "to_date", "customer_id").agg(
+        F.max(F.when(F.col("side") == "from", F.col("segment"))).alias("from_segment"),
+        F.max(F.when(F.col("side") == "to", F.col("segment"))).alias("to_segment"),
+    )
+    return per_customer.groupBy("from_date", "to_date", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+
+
+SEGMENT_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT snapshot_date FROM feature_snapshots WHERE snapshot_date IS NOT NULL),
+pairs AS (
+  SELECT lag(snapshot_date) OVER (ORDER BY snapshot_date) AS from_date, snapshot_date AS to_date FROM d),
+per AS (
+  SELECT p.from_date, p.to_date, f.customer_id,
+         max(CASE WHEN f.snapshot_date = p.from_date THEN f.segment END) AS from_segment,
+         max(CASE WHEN f.snapshot_date = p.to_date THEN f.segment END) AS to_segment
+  FROM pairs p JOIN feature_snapshots f ON f.snapshot_date IN (p.from_date, p.to_date)
+  WHERE p.from_date IS NOT NULL
+  GROUP BY p.from_date, p.to_date, f.customer_id)
+SELECT from_date, to_date, from_segment, to_segment, count(*) AS customers
+FROM per GROUP BY from_date, to_date, from_segment, to_segment
+"""
