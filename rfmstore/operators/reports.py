@@ -43,8 +43,7 @@ def transaction_profile(raw: DataFrame) -> DataFrame:
     ``clean_transactions``.
     """
     require_columns(raw, RAW_LINE_COLUMNS, "invoice lines")
-    is_clean = not_cancelled() & F.col("customer_id").isNotNull() & positive_quantity_and_price()
-    is_clean = is_clean & has_customer()
+    is_clean = not_cancelled() & has_customer() & positive_quantity_and_price()
     ts = F.when(is_clean, parse_invoice_time("invoice_date"))
     return raw.agg(
         F.count(F.lit(1)).alias("raw_lines"),
