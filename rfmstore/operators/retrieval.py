@@ -42,7 +42,8 @@ def feature_lookup(latest: DataFrame, key: str) -> DataFrame:
 
 
 def feature_lookup_batch(requests: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each request row, in order, with ``found`` and the customer's features or nulls."""
+    """Each request row, in request and position order, with ``found`` and the
+    customer's features or nulls."""
     hits = unique_customers(latest.where(F.col("customer_id") != F.lit(""))).withColumn(
         "_hit", F.lit(True)
     )
@@ -54,7 +55,7 @@ def feature_lookup_batch(requests: DataFrame, latest: DataFrame) -> DataFrame:
         "customer_id",
         F.coalesce(F.col("_hit"), F.lit(False)).alias("found"),
         *feature_cols,
-    )
+    ).orderBy("request_id", "position")
 
 
 def lookup_coverage(requests: DataFrame, latest: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def top_customers(latest: DataFrame, metric: str, n: int | None = DEFAULT_TOP_N)
     order = metric_order(metric)
     ranked = top_n(unique_customers(latest), order, n)
     extra = [] if metric == "monetary" else ["monetary"]
-    return ranked.select("rank", "customer_id", metric, "segment", *extra)
+    return ranked.select("rank", "customer_id", metric, "segment", *extra).orderBy("rank")
 
 
 def normalized_top_requests(requests: DataFrame) -> DataFrame:
@@ -199,7 +200,7 @@ def top_customers_by_request(requests: DataFrame, latest: DataFrame) -> DataFram
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.orderBy("request_id", "rank")
 
 
 # --- summaries and history ----------------------------------------------------------
