@@ -127,3 +127,15 @@ def test_approximate_distinct_customers_within_five_percent(spark, tables):
     assert set(exact) == set(approx)
     for country, count in exact.items():
         assert abs(approx[country] - count) <= 0.05 * count
+
+
+def test_heavily_tied_values_still_split_across_partitions(spark):
+    # 90% of the customers share one frequency value.
+    rows = [(f"c{i:05d}", 1 if i % 10 else i % 97 + 2) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "customer_id string, frequency bigint")
+    order = [F.col("frequency").asc(), F.col("customer_id").asc()]
+    ranked = ordinal_rank(df, order, "r", partitions=8)
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) == 8
+    assert max(sizes) <= 2 * (20_000 / 8)
+    assert ranked.select(F.min("r"), F.max("r"), F.countDistinct("r")).first() == (1, 20_000, 20_000)
