@@ -54,3 +54,37 @@ def test_snapshot_write_keeps_other_dates(spark, tables):
     assert store_rows.where(
         F.col("snapshot_date").isNull() | (F.col("snapshot_date") != F.lit(date))
     ).count() == kept.count()
+
+
+def test_snapshot_series_resumes_after_a_stop(spark, small_tables, tmp_path, monkeypatch):
+    from rfmstore.operators.cleaning import clean_transactions
+    from rfmstore.plans import build
+    from rfmstore.sources.store import FeatureStore
+    from rfmstore.sources.tables import read_table
+
+    clean = clean_transactions(read_table(spark, small_tables, "invoice_lines"))
+    requests = read_table(spark, small_tables, "build_requests")
+    runner = build.SeriesRunner(spark, FeatureStore(spark, str(tmp_path / "store")), str(tmp_path / "work"))
+
+    real_write = build.write_views
+    calls = {"n": 0}
+
+    def stop_on_fourth(store, views, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 4:
+            raise RuntimeError("stopped")
+        return real_write(store, views, *args, **kwargs)
+
+    monkeypatch.setattr(build, "write_views", stop_on_fourth)
+    try:
+        runner.run(clean, requests)
+    except RuntimeError:
+        pass
+    done_before = runner.finished()
+    assert 0 < len(done_before) < requests.count()
+
+    monkeypatch.setattr(build, "write_views", real_write)
+    resumed = runner.run(clean, requests)
+    assert runner.finished() == {r[0] for r in requests.select("request_id").collect()}
+    columns, rows = series_rows_by_brute_force(small_tables)
+    assert_same_rows(resumed, columns, rows)
