@@ -308,3 +308,20 @@ def test_elapsed_days_ignore_session_time_zone(spark):
         assert all(r["got"] == r["want"] for r in got)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_history_reads_missing_columns_of_older_snapshots_as_null(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path / "store"))
+    full = as_feature_view(
+        scoring.rfm_segments(spark.createDataFrame(SCORING_INPUT, SCORE_SCHEMA))
+    )
+    store.write("customer_features", full, dt.date(2021, 2, 1))
+    # An older snapshot saved before the basket statistics existed.
+    older = full.select("customer_id", "frequency", "monetary", "segment").limit(3)
+    older.write.parquet(f"{store.path('customer_features')}/snapshot_date=2020-01-01")
+    history = store.history()
+    assert history.count() == 10
+    old_rows = history.where(F.col("snapshot_date") == F.lit(dt.date(2020, 1, 1))).collect()
+    assert len(old_rows) == 3
+    assert all(r["total_items"] is None and r["rfm_score"] is None for r in old_rows)
+    assert store.latest().count() == 7
