@@ -88,3 +88,13 @@ def test_snapshot_series_resumes_after_a_stop(spark, small_tables, tmp_path, mon
     assert runner.finished() == {r[0] for r in requests.select("request_id").collect()}
     columns, rows = series_rows_by_brute_force(small_tables)
     assert_same_rows(resumed, columns, rows)
+
+
+def test_newest_transition_equals_segment_migration(spark, tables):
+    transitions = jobs.segment_transitions(spark, tables)
+    newest = transitions.agg(F.max("to_date")).first()[0]
+    last_pair = transitions.where(F.col("to_date") == F.lit(newest)).select(
+        "from_segment", "to_segment", "customers"
+    )
+    migration = jobs.segment_migration(spark, tables)
+    assert_same_rows(last_pair, migration.columns, [tuple(r) for r in migration.collect()])
