@@ -139,3 +139,21 @@ def test_heavily_tied_values_still_split_across_partitions(spark):
     assert len(sizes) == 8
     assert max(sizes) <= 2 * (20_000 / 8)
     assert ranked.select(F.min("r"), F.max("r"), F.countDistinct("r")).first() == (1, 20_000, 20_000)
+
+
+def test_quintile_bin_matches_interpolated_quantile_edges(spark):
+    from rfmstore.functions import quintile_bin
+
+    rng = np.random.default_rng(5)
+    sizes = sorted(set(rng.integers(2, 400, size=60).tolist()) | {2, 3, 4, 5, 6, 7, 11})
+    rows, expected = [], {}
+    for n in sizes:
+        ranks = np.arange(1, n + 1, dtype=float)
+        edges = np.quantile(ranks, [0.2, 0.4, 0.6, 0.8], method="linear")
+        for r in range(1, n + 1):
+            # Right-closed bins; the minimum belongs to the first bin.
+            expected[(n, r)] = int(np.searchsorted(edges, r, side="left")) + 1
+            rows.append((n, r))
+    df = spark.createDataFrame(rows, "n bigint, r bigint")
+    got = {(row["n"], row["r"]): row["b"] for row in df.select("n", "r", quintile_bin("r", "n").alias("b")).collect()}
+    assert got == expected
