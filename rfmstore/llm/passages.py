@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rfmstore.llm.recurring import Block, Fragments, WindowSearch, map_recurring
-from rfmstore.llm.substrings import span_column
+from rfmstore.llm.substrings import kept_before, span_column
 from rfmstore.llm.units import word_units
 
 ANCHOR_WORDS = 6
@@ -86,12 +86,14 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         units = block.units
         texts = []
         for first, stop in zip(units.bounds[:-1].tolist(), units.bounds[1:].tolist()):
-            words = units.text(first, stop - first).split() if stop > first else []
+            words = []
+            if stop > first:
+                words = units.data[units.begins[first] : units.ends[stop - 1]].tobytes().split()
             gone = covered[first:stop]
             if gone.any():
                 words = [word for word, drop in zip(words, gone.tolist()) if not drop]
             texts.append(b" ".join(words))
-        left = np.concatenate([[0], np.cumsum(~covered)])[units.bounds]
+        left = kept_before(covered, units.bounds)
         return pa.table({
             "doc_id": block.doc_ids,
             "n_words": np.diff(units.bounds),

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from rfmstore.llm.units import MULTIPLIERS, Units, gram_codes
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
+BUCKETS_PER_BLOCK = 4
 PIECE = 1 << 16
 LAST_ID = np.iinfo(np.int64).max
 
@@ -180,9 +181,7 @@ class Block:
         first, count, code = (x[self.heads] for x in (self.first, self.count, self.code))
         edges = bucket_edges(code, buckets)
         document = self.document_of(first)
-        extent = count + self.search.length - 1
-        begin = self.units.begins[first] if len(first) else first
-        end = self.units.ends[first + extent - 1] if len(first) else first
+        begin, end = self.units.extent(first, count + self.search.length - 1)
         columns = (code, self.ids[document] if len(first) else first,
                    first - self.units.bounds[document], count, end - begin)
         numbers, payloads = [], []
@@ -209,12 +208,12 @@ class Block:
             document = self.ids[self.document_of(self.first)]
             later = document != document[head]
         mine[later] = np.uint64(0xFFFFFFFFFFFFFFFF)
-        edges = np.zeros(len(self.units.codes) + 1, np.int32)
+        edges = np.zeros(len(self.units.codes) + 1, np.int16)  # at most ``length`` overlap
         for place in range(int(self.count.max(initial=0))):
             hit = (place < self.count) & ((mine >> np.uint64(place)) & np.uint64(1)).astype(bool)
             np.add.at(edges, self.first[hit] + place, 1)
             np.add.at(edges, self.first[hit] + place + self.search.length, -1)
-        return np.cumsum(edges[:-1]) > 0
+        return np.cumsum(edges[:-1], dtype=np.int16) > 0
 
 
 def packed_rows(
@@ -283,7 +282,8 @@ def map_recurring(
     ``docs`` has doc_id and text. Null ids sort after all others, null texts are empty.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = buckets = block_count(docs)
+    blocks = block_count(docs)
+    buckets = blocks * BUCKETS_PER_BLOCK
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
         "doc_id", "text",

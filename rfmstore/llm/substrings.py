@@ -105,6 +105,12 @@ def runs_of(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, stops, per_document
 
 
+def kept_before(covered: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many units are left before each bound."""
+    gone = np.flatnonzero(covered)
+    return bounds - np.searchsorted(gone, bounds)
+
+
 def span_column(mask: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Removed runs of each document as a list of (start, stop), counted from its first unit."""
     starts, stops, per_document = runs_of(mask, bounds)
@@ -130,7 +136,7 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def finish(block: Block, covered: np.ndarray) -> pa.Table:
         bounds, data = block.units.bounds, block.units.data
-        left = np.concatenate([[0], np.cumsum(~covered)])[bounds]
+        left = kept_before(covered, bounds)
         kept = data[~covered].tobytes()
         return pa.table({
             "doc_id": block.doc_ids,

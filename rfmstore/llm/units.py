@@ -13,17 +13,22 @@ MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111
 
 @dataclass
 class Units:
-    """Texts laid end to end: unit codes, where each text's units start, and the bytes behind."""
+    """Texts laid end to end: unit codes, where each text's units start, and the bytes behind.
+
+    ``begins`` and ``ends`` say which bytes a unit covers; None if every byte is a unit.
+    """
 
     codes: np.ndarray
     bounds: np.ndarray
     data: np.ndarray
-    begins: np.ndarray
-    ends: np.ndarray
+    begins: np.ndarray | None = None
+    ends: np.ndarray | None = None
 
-    def text(self, first: int, count: int) -> bytes:
-        """Bytes from unit ``first`` over ``count`` units, separators between words included."""
-        return self.data[self.begins[first] : self.ends[first + count - 1]].tobytes()
+    def extent(self, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the bytes of ``count`` units from ``first`` on begin and end."""
+        if self.begins is None or not len(first):
+            return first, first + count
+        return self.begins[first], self.ends[first + count - 1]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -48,8 +53,7 @@ def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 def byte_units(texts: pa.Array | pa.ChunkedArray) -> Units:
     """Every byte is a unit."""
     data, bounds = text_buffer(texts)
-    places = np.arange(len(data) + 1)
-    return Units(data, bounds, data, places[:-1], places[1:])
+    return Units(data, bounds, data)
 
 
 def word_units(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Units:
