@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,14 +57,24 @@ def byte_units(texts: pa.Array | pa.ChunkedArray) -> Units:
     return Units(data, bounds, data)
 
 
-def word_units(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Units:
-    """Every run of bytes other than ASCII white space is a unit.
+def folded_bytes(drop_punctuation: bool) -> np.ndarray:
+    """A table that lower-cases A-Z and, if asked, makes ASCII punctuation white space."""
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    if drop_punctuation:
+        table[list(string.punctuation.encode())] = 32
+    return table
 
-    ``fold_case`` lower-cases A-Z in the bytes first.
-    """
+
+LOWER_CASE = folded_bytes(drop_punctuation=False)
+PLAIN_WORDS = folded_bytes(drop_punctuation=True)
+
+
+def word_units(texts: pa.Array | pa.ChunkedArray, fold: np.ndarray | None = None) -> Units:
+    """Every run of bytes other than ASCII white space is a unit; ``fold`` maps bytes first."""
     data, bounds = text_buffer(texts)
-    if fold_case:
-        data = data | (((data >= 65) & (data <= 90)).astype(np.uint8) << 5)
+    if fold is not None:
+        data = fold[data]
     space = (data == 32) | ((data >= 9) & (data <= 13))
     inside = ~space
     fresh = inside.copy()
