@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from rfmstore.llm.units import MULTIPLIERS, Units, gram_codes
+from rfmstore.llm.units import MULTIPLIERS, Units, gram_codes, mix
 
 BLOCK_BYTES = 8_000_000
 BUCKETS_PER_BLOCK = 4
@@ -95,7 +95,7 @@ def find_anchors(units: Units, length: int, gram: int) -> tuple[np.ndarray, np.n
         runs = np.flatnonzero(use[turns[:-1]])
         first.append(turns[runs] + start)
         count.append(turns[runs + 1] - turns[runs])
-        code.append(codes[at[turns[runs]].astype(np.int64)])
+        code.append(mix(codes[at[turns[runs]].astype(np.int64)]))  # smallest codes, spread again
     if not first:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(first), np.concatenate(count), np.concatenate(code)
