@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 from rfmstore.llm.units import MULTIPLIERS, Units, gram_codes, mix
 
 BLOCK_BYTES = 8_000_000
+LEAST_BLOCK_BYTES = 1_000_000
 BUCKETS_PER_BLOCK = 4
 PIECE = 1 << 16
 LAST_ID = np.iinfo(np.int64).max
@@ -61,10 +62,10 @@ class WindowSearch:
 
 
 def block_count(docs: DataFrame, text: str = "text") -> int:
-    """Blocks of about BLOCK_BYTES, and no fewer than Spark's shuffle partitions."""
+    """Blocks of at most about BLOCK_BYTES; smaller ones if that keeps more tasks busy."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(least, -(-total // BLOCK_BYTES))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-total // BLOCK_BYTES), min(tasks, total // LEAST_BLOCK_BYTES))
 
 
 def find_anchors(units: Units, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
