@@ -85,12 +85,12 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     A node's first document meets all its members; in small nodes all members meet. In larger
     ones they meet one drawn at random for each node, and branch on by their next shingle.
     """
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    rows = sketches.select("doc_id", "minima", trees.alias("tree"))
+    node = lambda tree, level: F.xxhash64(F.lit(tree), F.slice("minima", tree * LEVELS + 1, level))
+    paths = F.array(*[F.array(*[node(t, n) for n in range(1, LEVELS + 1)]) for t in range(TREES)])
+    rows = sketches.select("doc_id", F.explode(paths).alias("path"))
     pairs = []
-    for level in range(1, LEVELS + 1):
-        path = F.slice("minima", F.col("tree") * LEVELS + 1, level)
-        rows = rows.select("doc_id", "tree", F.xxhash64("tree", path).alias("node"))
+    for level in range(LEVELS):
+        rows = rows.select("doc_id", "path", F.col("path")[level].alias("node"))
         nodes = rows.groupBy("node").agg(
             F.count("*").alias("size"), F.min("doc_id").alias("first"),
             F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("any"))
@@ -103,7 +103,7 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         all_pairs = members.select("members", F.explode("members").alias("a")).select(
             "a", F.explode("members").alias("b"))
         pairs.append(all_pairs.where("a < b"))
-        rows = rows.where(F.col("size") > SMALL_NODE).select("doc_id", "tree").join(sketches, "doc_id")
+        rows = rows.where(F.col("size") > SMALL_NODE)
     return reduce(DataFrame.unionByName, pairs).distinct()
 
 
