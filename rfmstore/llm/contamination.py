@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, by BM25 over an inverted index of the items.
 
-Every passage of every document is a query. An index holds, per word, the largest share of an
-item's own score that the word can add, overall and for each block of items; passages and blocks
-whose bounds stay below the threshold are skipped. Hits are confirmed by the words themselves.
+Every passage of every document is a query. As in block-max WAND, an item's lightest words, which
+cannot lift it over the threshold, have no postings, and blocks of passage words give an upper
+bound of each item's score. Only passages whose bound reaches the threshold are scored in full,
+and hits are confirmed by the words themselves.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from rfmstore.llm.near_duplicates import pieces
 from rfmstore.llm.units import PLAIN_WORDS, gram_codes, word_units
 
 PART_WORDS = 64
-PASSAGE_STEP = PART_WORDS
-PASSAGE_WORDS = 2 * PART_WORDS  # every part of an item lies whole in some passage
-BLOCK_ITEMS = 16
+BLOCK_WORDS = PART_WORDS  # a passage is two blocks, so every part lies whole in some passage
+LIGHT_SHARE = 0.3
 ITEMS_PER_INDEX = 1000
 SHINGLE = 5
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
@@ -50,13 +50,19 @@ def shingles(text: str) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Up to ITEMS_PER_INDEX items: words, bounds by block, and what confirms a hit."""
+    """Up to ITEMS_PER_INDEX items: their words, postings, and what confirms a hit.
+
+    ``parts`` has an item's number, its words' numbers and their shares of its score. The
+    postings of word w are the parts and shares from ``starts[w]`` to ``starts[w + 1]``.
+    """
 
     item_ids: list[int]
-    parts: list[tuple[int, np.ndarray, np.ndarray]]  # item, its words' numbers, and their shares
+    parts: list[tuple[int, np.ndarray, np.ndarray]]
     words: np.ndarray
-    most: np.ndarray
-    by_block: np.ndarray
+    starts: np.ndarray
+    posted: np.ndarray
+    shares: np.ndarray
+    light: np.ndarray
     sides: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
@@ -72,41 +78,58 @@ class ItemIndex:
         words, spread = np.unique(np.concatenate([p[1] for p in parts]), return_counts=True)
         rarity = np.log(1 + (len(parts) - spread + 0.5) / (spread + 0.5))
         mean = np.mean([p[2].sum() for p in parts])
-        most = np.zeros(len(words) + 1, np.float32)  # the last row is for words of no item
-        by_block = np.zeros((len(words) + 1, -(-len(parts) // BLOCK_ITEMS)), np.float32)
-        weighed = []
+        weighed, heavy = [], []
+        light = np.zeros(len(parts))
         for number, (item, codes, times) in enumerate(parts):
             at = np.searchsorted(words, codes)
             weight = rarity[at] * times * (k1 + 1) / (times + k1 * (1 - b + b * times.sum() / mean))
-            share = (weight / weight.sum()).astype(np.float32)
-            most[at] = np.maximum(most[at], share)
-            block = by_block[:, number // BLOCK_ITEMS]
-            block[at] = np.maximum(block[at], share)
+            share = weight / weight.sum()
+            order = np.argsort(share, kind="stable")
+            few = np.cumsum(share[order]) <= LIGHT_SHARE
+            light[number] = share[order[few]].sum()
+            kept = order[~few]
+            heavy.append((at[kept], np.full(len(kept), number), share[kept]))
             weighed.append((item, at, share))
+        word, posted, shares = (np.concatenate(x) for x in zip(*heavy))
+        order = np.argsort(word, kind="stable")
+        starts = np.searchsorted(word[order], np.arange(len(words) + 2))  # the last is for other words
         sides = [tuple(map(shingles, question_and_answer(text))) for _, text in items]
-        return cls([i for i, _ in items], weighed, words, most, by_block, sides)
+        return cls([i for i, _ in items], weighed, words, starts, posted[order], shares[order], light, sides)
+
+    def candidates(self, numbers: np.ndarray, bounds: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, int]]:
+        """(text, first word, last word, part) wherever a part's bound reaches the threshold."""
+        sizes = np.diff(bounds)
+        blocks = -(-sizes // BLOCK_WORDS)
+        first_block = np.concatenate([[0], np.cumsum(blocks)])
+        text_of_block = np.repeat(np.arange(len(sizes)), blocks)
+        count = self.starts[numbers + 1] - self.starts[numbers]
+        hits = np.flatnonzero(count)
+        text = np.searchsorted(bounds, hits, side="right") - 1
+        block = first_block[text] + (hits - bounds[text]) // BLOCK_WORDS
+        count = count[hits]
+        post = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        post += np.repeat(self.starts[numbers[hits]], count)
+        place = np.repeat(block, count) * len(self.parts) + self.posted[post]
+        bound = np.bincount(place, self.shares[post], len(text_of_block) * len(self.parts))
+        bound = bound.reshape(-1, len(self.parts))
+        follows = text_of_block[1:] == text_of_block[:-1]
+        bound[:-1][follows] += bound[1:][follows]
+        for i, part in np.argwhere(bound + self.light >= threshold - 1e-6).tolist():
+            owner = int(text_of_block[i])
+            start = int(bounds[owner] + (i - first_block[owner]) * BLOCK_WORDS)
+            yield owner, start, min(start + 2 * BLOCK_WORDS, int(bounds[owner + 1])), part
 
     def search(self, texts: pa.Array, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question and answer overlap) of every item found in a text."""
         units = word_units(texts, PLAIN_WORDS)
         place = np.minimum(np.searchsorted(self.words, units.codes), len(self.words) - 1)
         numbers = np.where(self.words[place] == units.codes, place, len(self.words))
-        sums = np.concatenate([[0], np.cumsum(self.most[numbers], dtype=np.float64)])
-        sizes = np.diff(units.bounds)
-        passages = np.maximum(1, -(-(sizes - PART_WORDS) // PASSAGE_STEP))
-        text = np.repeat(np.arange(len(sizes)), passages)
-        step = np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages)
-        start = units.bounds[text] + step * PASSAGE_STEP
-        stop = np.minimum(start + PASSAGE_WORDS, units.bounds[text + 1])
         best: dict[tuple[int, int], float] = {}
-        for i in np.flatnonzero(sums[stop] - sums[start] >= threshold).tolist():
-            present = np.unique(numbers[start[i] : stop[i]])
-            for block in np.flatnonzero(self.by_block[present].sum(axis=0) >= threshold).tolist():
-                for item, words, shares in self.parts[block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS]:
-                    score = float(shares[np.isin(words, present, assume_unique=True)].sum())
-                    if score >= threshold:
-                        key = (int(text[i]), item)
-                        best[key] = max(best.get(key, 0.0), score)
+        for text, start, stop, part in self.candidates(numbers, units.bounds, threshold):
+            item, words, shares = self.parts[part]
+            score = float(shares[np.isin(words, numbers[start:stop])].sum())
+            if score >= threshold:
+                best[text, item] = max(best.get((text, item), 0.0), score)
         for (text_number, item), score in sorted(best.items()):
             codes = units.codes[units.bounds[text_number] : units.bounds[text_number + 1]]
             shares = []
