@@ -25,7 +25,7 @@ MONEY_SCALE = 10_000.0
 MONEY_TYPE = "decimal(38,0)"
 
 # Invoice time text as exported: 2024-12-09 14:16:00.
-INVOICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+INVOICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -137,12 +137,17 @@ def sample_stddev(n: str | Column, total: str | Column, total_sq: str | Column)
     """Sample standard deviation from a count, an exact sum and an exact sum of squares.
 
     The sums are exact decimals, so the result does not depend on how lines were
-    partitioned or in which batches they arrived.  One value gives 0.
+    partitioned or in which batches they arrived.  The squared deviations are taken
+    in decimals too, so equal lines give exactly 0 however large they are; only
+    sums beyond 38 digits fall back to doubles.  One value gives 0.
     """
+    total, total_sq = _col(total), _col(total_sq)
+    count = _col(n).cast("decimal(18,0)")
+    exact = F.try_subtract(F.try_multiply(total_sq, count), F.try_multiply(total, total))
     n = _col(n).cast("double")
-    s1 = money_to_double(total)
-    s2 = money_squared_to_double(total_sq)
-    var = (s2 - s1 * s1 / n) / (n - F.lit(1.0))
+    rough = total_sq.cast("double") * n - total.cast("double") * total.cast("double")
+    spread = F.coalesce(exact.cast("double"), rough) / F.lit(MONEY_SCALE * MONEY_SCALE)
+    var = spread / (n * (n - F.lit(1.0)))
     return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).when(n == 1, F.lit(0.0))
 
 

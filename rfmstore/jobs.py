@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rfmstore.operators import aggregates, cleaning, features, reports, retrieval, scoring
 from rfmstore.operators.ranking import ordinal_rank
 from rfmstore.plans import build
-from rfmstore.schemas import CLEAN_LINE_COLUMNS
+from rfmstore.schemas import CLEAN_LINE_COLUMNS, FEATURE_SCHEMA
 from rfmstore.session import scratch_path
 from rfmstore.sources import csv_exports, store
 from rfmstore.sources.tables import read_table
@@ -218,7 +218,8 @@ def approx_monetary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.history_from_table(read_table(spark, tables_dir, "feature_snapshots"))
+    # The declared schema: columns that some stored files lack read as null.
+    return read_table(spark, tables_dir, "feature_snapshots", FEATURE_SCHEMA)
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,7 +353,7 @@ def build_snapshot_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _invoice_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return invoice_streams.invoice_line_stream(spark, tables_dir, "invoice_lines.parquet")
+    return invoice_streams.invoice_line_stream(spark, tables_dir, "invoice_lines.parque[t]")
 
 
 def streaming_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,7 +420,7 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream CSV export lines into typed lines (and a quarantine); return the typed table."""
     root = scratch_path(spark, "stream-export-ingest")
     sink = export_stream.ExportIngestSink(spark, f"{root}/tables")
-    stream = export_stream.export_line_stream(spark, tables_dir, "export_files.parquet")
+    stream = export_stream.export_line_stream(spark, tables_dir, "export_files.parque[t]")
     export_stream.start_export_ingest(stream, sink, f"{root}/checkpoint").awaitTermination()
     return sink.typed()
 

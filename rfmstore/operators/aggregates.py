@@ -107,7 +107,8 @@ def to_snapshot_ts(snapshot) -> dt.datetime | None:
 def snapshot_column(snapshot: dt.datetime | Column) -> Column:
     if isinstance(snapshot, Column):
         return snapshot.cast("timestamp_ntz")
-    return F.lit(snapshot).cast("timestamp_ntz")
+    # From text: a Python datetime would pass through the session's time zone.
+    return F.lit(snapshot.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def latest_purchase(base: DataFrame) -> dt.datetime | None:

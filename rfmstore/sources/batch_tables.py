@@ -5,7 +5,9 @@
   exactly what the first attempt wrote.
 * Versioned tables: each batch writes a complete new ``version=N`` of a small
   state table, computed from the newest version below N; a replay recomputes
-  the same version from the same predecessor.
+  the same version from the same predecessor.  A version counts once its number
+  stands in the table ``<path>-complete``, which is written last, so a version
+  that a crash left half written is never read.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def read_batches(
 
 def versions(spark: SparkSession, path: str) -> list[int]:
     try:
-        listing = spark.read.schema("version long").parquet(path)
+        listing = spark.read.schema("version long").parquet(f"{path}-complete")
     except AnalysisException:
         return []
     return sorted(r[0] for r in listing.select("version").distinct().collect())
@@ -62,3 +64,5 @@ def read_version(
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/version={version}")
+    done = df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version"))
+    done.write.mode("append").parquet(f"{path}-complete")

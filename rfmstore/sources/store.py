@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from rfmstore.operators.features import CUSTOMER_FEATURES_SQL
 from rfmstore.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, view_schema
+from rfmstore.sources.batch_tables import read_version, versions, write_version
 
 VIEW_COLUMNS = {
     "customer_rfm": FEATURE_COLUMNS[:14],
@@ -171,12 +172,6 @@ class FeatureStore:
         return rows[0]["status"] if rows else None
 
 
-def history_from_table(df: DataFrame) -> DataFrame:
-    """A flat feature table with a snapshot_date column, in the store's column order."""
-    columns = [c for c in FEATURE_SCHEMA.fieldNames() if c in df.columns]
-    return df.select(*columns)
-
-
 class CurrentTable:
     """A table holding the newest row per customer, upserted in versions.
 
@@ -190,21 +185,9 @@ class CurrentTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(self.root)
-        except AnalysisException as err:
-            if _is_missing_path(err):
-                return []
-            raise
-        return sorted(r[0] for r in df.select("version").distinct().collect())
-
     def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        path = f"{self.root}/version={versions[-1]}"
-        return self.spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
+        newest = read_version(self.spark, self.root, FEATURE_SCHEMA)
+        return None if newest is None else newest.select(*FEATURE_COLUMNS)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         from rfmstore.operators.retrieval import newest_per_customer
@@ -214,11 +197,8 @@ class CurrentTable:
         if existing is not None:
             merged_input = existing.unionByName(merged_input)
         merged = newest_per_customer(merged_input).select(*FEATURE_COLUMNS)
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 1
-        path = f"{self.root}/version={version}"
-        merged.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
+        write_version(merged, self.root, max(versions(self.spark, self.root), default=0) + 1)
+        return self.current()
 
 
 # --- expected-result SQL (DuckDB), over views named after the tables ----------------------

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
     """One table of ``tables_dir``, stored as ``<name>.parquet``.
 
     Only the columns and rows a plan uses are read: Catalyst pushes projections
     and filters into the Parquet scan.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -51,10 +51,10 @@ LINE_COLUMNS = EXPORT_LINE_SCHEMA.fieldNames()
 def export_line_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(EXPORT_LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 class ExportIngestSink:

@@ -41,11 +41,14 @@ from rfmstore.sources.batch_tables import (
 def invoice_line_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raw invoice lines arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(RAW_LINE_SCHEMA).option("pathGlobFilter", pattern)
+    """Raw invoice lines arriving as Parquet files, or folders of them, in ``folder``.
+
+    ``pattern`` is a glob: ``lines.parque[t]`` reads one table, be it a file or a folder.
+    """
+    reader = spark.readStream.schema(RAW_LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:

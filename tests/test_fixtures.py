@@ -51,12 +51,12 @@ def clean_rows(spark, rows):
 
 # Two customers, six lines, already clean.
 SIX_LINES = [
-    ("INV001", "A001", 10, "2021-01-01 00:00:00", 2.5, "C001", "UK"),
-    ("INV001", "A002", 5, "2021-01-01 00:00:00", 5.0, "C001", "UK"),
-    ("INV002", "A001", 3, "2021-02-15 00:00:00", 2.5, "C001", "UK"),
-    ("INV003", "A003", 8, "2021-03-01 00:00:00", 3.0, "C002", "Germany"),
-    ("INV003", "A001", 2, "2021-03-01 00:00:00", 2.5, "C002", "Germany"),
-    ("INV004", "A002", 6, "2021-04-10 00:00:00", 5.0, "C002", "Germany"),
+    ("R10", "P1", 4, "2022-03-07 09:00:00", 1.5, "C001", "UK"),
+    ("R10", "P2", 2, "2022-03-07 09:00:00", 6.0, "C001", "UK"),
+    ("R11", "P3", 1, "2022-03-17 09:00:00", 10.0, "C001", "UK"),
+    ("R20", "P1", 10, "2022-04-02 12:00:00", 1.5, "C002", "Spain"),
+    ("R20", "P4", 1, "2022-04-02 12:00:00", 3.0, "C002", "Spain"),
+    ("R21", "P2", 2, "2022-04-06 12:00:00", 6.0, "C002", "Spain"),
 ]
 
 
@@ -64,26 +64,26 @@ def test_six_line_features(spark):
     views = compute_feature_views(clean_rows(spark, SIX_LINES))
     got = {r["customer_id"]: r.asDict() for r in views.features.collect()}
     c1, c2 = got["C001"], got["C002"]
-    assert views.snapshot_ts == ts("2021-04-10 00:00:00")
+    assert views.snapshot_ts == ts("2022-04-06 12:00:00")
     expected_c1 = dict(
-        recency_days=54, frequency=2, monetary=57.5, avg_order_value=28.75,
-        std_order_value=10.1, max_order_value=25.0, purchase_span_days=45,
+        recency_days=20, frequency=2, monetary=28.0, avg_order_value=14.0,
+        std_order_value=3.06, max_order_value=12.0, purchase_span_days=10,
         r_score=1, f_score=1, m_score=1, rfm_score=3, segment="Lost",
-        total_items=18, unique_products=2, avg_unit_price=3.33, unique_countries=1,
-        avg_basket_size=9.0, weekend_purchase_rate=0.0,
+        total_items=7, unique_products=3, avg_unit_price=5.83, unique_countries=1,
+        avg_basket_size=3.5, weekend_purchase_rate=0.0,
     )
     expected_c2 = dict(
-        recency_days=0, frequency=2, monetary=59.0, avg_order_value=29.5,
-        std_order_value=13.05, max_order_value=30.0, purchase_span_days=40,
+        recency_days=0, frequency=2, monetary=30.0, avg_order_value=15.0,
+        std_order_value=6.24, max_order_value=15.0, purchase_span_days=4,
         r_score=5, f_score=5, m_score=5, rfm_score=15, segment="Champions",
-        total_items=16, unique_products=3, avg_unit_price=3.5, unique_countries=1,
-        avg_basket_size=8.0, weekend_purchase_rate=0.5,
+        total_items=13, unique_products=3, avg_unit_price=3.5, unique_countries=1,
+        avg_basket_size=6.5, weekend_purchase_rate=1.0,
     )
     for key, value in expected_c1.items():
         assert c1[key] == value, key
     for key, value in expected_c2.items():
         assert c2[key] == value, key
-    assert c1["snapshot_date"] == dt.date(2021, 4, 10)
+    assert c1["snapshot_date"] == dt.date(2022, 4, 6)
     assert len(views.features.columns) == 20
     assert len(views.rfm.columns) == 14 and len(views.stats.columns) == 8
 
