@@ -1,10 +1,11 @@
 """Run one job over a table folder and write its result as Parquet (or print it).
 
-    python -m rfmstore JOB TABLES_DIR [OUTPUT]
+    python -m rfmstore JOB TABLES_DIR [OUTPUT] [--store STORE]
 
 JOB is any job of ``rfmstore.jobs`` (see ``python -m rfmstore --help``); the
 session comes from ``spark-submit`` or the environment, and must name a shared
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``.  STORE is the folder of the feature store that builds
+write to and top-N requests are answered from.
 """
 
 from __future__ import annotations
@@ -36,9 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="Parquet folder to write; prints rows if omitted")
+    parser.add_argument("--store", help="feature store folder to build into or to serve from")
     args = parser.parse_args(argv)
+    options = {"store_path": args.store} if args.store else {}
+    if options and "store_path" not in inspect.signature(getattr(jobs, args.job)).parameters:
+        parser.error(f"{args.job} uses no store")
     spark = SparkSession.builder.appName(f"rfmstore-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = getattr(jobs, args.job)(spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

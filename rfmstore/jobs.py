@@ -135,6 +135,11 @@ def customer_product_features(spark: SparkSession, tables_dir: str) -> DataFrame
     return aggregates.customer_product_features(clean_lines(spark, tables_dir))
 
 
+def customer_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each customer's most-bought products by units."""
+    return aggregates.customer_top_products(clean_lines(spark, tables_dir), k)
+
+
 def customer_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of cancelled invoices per customer, from raw lines."""
     return aggregates.customer_return_rate(invoice_lines(spark, tables_dir))
@@ -156,17 +161,19 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency quintile score per customer (5 = most recent)."""
-    return _scored(spark, tables_dir).select("customer_id", "recency_days", "r_score")
+    return scoring.recency_score(aggregates.customer_rfm(clean_lines(spark, tables_dir)))
 
 
 def frequency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency quintile score per customer, by ordinal rank."""
-    return _scored(spark, tables_dir).select("customer_id", "frequency", "f_score")
+    rfm = aggregates.customer_rfm(clean_lines(spark, tables_dir))
+    return scoring.ordinal_score(rfm, "frequency", "f_score")
 
 
 def monetary_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monetary quintile score per customer, by ordinal rank."""
-    return _scored(spark, tables_dir).select("customer_id", "monetary", "m_score")
+    rfm = aggregates.customer_rfm(clean_lines(spark, tables_dir))
+    return scoring.ordinal_score(rfm, "monetary", "m_score")
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +182,7 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored RFM view from sampled rank boundaries."""
+    """Scored RFM view from approximate rank boundaries."""
     # customer_rfm saves its aggregate once, so the sampling passes reread it cheaply.
     rfm = aggregates.customer_rfm(clean_lines(spark, tables_dir))
     return scoring.scored_view(scoring.approx_rfm_segments(rfm))
@@ -281,10 +288,14 @@ def top_by_rfm_score(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     return retrieval.top_customers(_latest(spark, tables_dir), "rfm_score", n)
 
 
-def top_customers_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every top-N request of the request table, validated and answered."""
+def top_customers_by_request(
+    spark: SparkSession, tables_dir: str, store_path: str | None = None
+) -> DataFrame:
+    """Every top-N request of the request table, answered from a store or the snapshot table."""
     requests = read_table(spark, tables_dir, "top_requests")
-    return retrieval.top_customers_by_request(requests, _latest(spark, tables_dir))
+    if store_path is None:
+        return retrieval.top_customers_by_request(requests, _latest(spark, tables_dir))
+    return retrieval.top_customers_by_request(requests, store.FeatureStore(spark, store_path).latest())
 
 
 def store_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,12 +346,35 @@ def snapshot_write_undated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_store.history("customer_features")
 
 
-def build_feature_snapshot(spark: SparkSession, tables_dir: str, snapshot=None) -> DataFrame:
-    """Full build into a fresh store; returns the joined feature view."""
-    feature_store = store.FeatureStore(spark, scratch_path(spark, "feature-store"))
+def build_feature_snapshot(
+    spark: SparkSession, tables_dir: str, snapshot=None, store_path: str | None = None
+) -> DataFrame:
+    """Full build into the named store, or a fresh one; returns the joined feature view."""
+    feature_store = store.FeatureStore(spark, store_path or scratch_path(spark, "feature-store"))
     return build.build_feature_snapshot(invoice_lines(spark, tables_dir), feature_store, snapshot)
 
 
+def build_from_exports(
+    spark: SparkSession, tables_dir: str, store_path: str | None = None
+) -> DataFrame:
+    """Full build from the raw CSV exports of all shops, whatever order their columns have.
+
+    Unusable lines go to a quarantine table beside the typed lines.
+    """
+    lines = read_table(spark, tables_dir, "export_files").unionByName(
+        read_table(spark, tables_dir, "shop_exports"))
+    typed, _ = csv_exports.ingest_exports(lines, scratch_path(spark, "export-ingest"), more_columns=True)
+    feature_store = store.FeatureStore(spark, store_path or scratch_path(spark, "feature-store"))
+    return build.build_feature_snapshot(csv_exports.as_invoice_lines(typed), feature_store)
+
+
+def build_and_serve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build into a store of its own, then answer the top-N requests from that store."""
+    store_path = scratch_path(spark, "served-store")
+    build_feature_snapshot(spark, tables_dir, store_path=store_path)
+    return top_customers_by_request(spark, tables_dir, store_path)
+
+
 def build_snapshot_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One build per row of the build request table, stored under each date."""
     root = scratch_path(spark, "snapshot-series")

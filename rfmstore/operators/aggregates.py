@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmstore.functions import (
@@ -154,6 +154,11 @@ def stats_columns() -> list[Column]:
     ]
 
 
+RFM_BASE_COLUMNS = [
+    "customer_id", "invoices", "lines", "revenue_total", "revenue_sq_total", "revenue_max", "first_ts", "last_ts",
+]
+
+
 def customer_rfm(clean: DataFrame, snapshot=None) -> DataFrame:
     """Per-customer RFM view; the snapshot defaults to the latest purchase.
 
@@ -163,8 +168,9 @@ def customer_rfm(clean: DataFrame, snapshot=None) -> DataFrame:
     ts = to_snapshot_ts(snapshot)
     if ts is None:
         # The snapshot depends on every customer, so the aggregate is saved once
-        # and read twice instead of scanning the lines twice.
-        base = cut_lineage(base)
+        # and read twice instead of scanning the lines twice.  Only what the view
+        # needs is computed: no distinct products and countries.
+        base = cut_lineage(base.select(*RFM_BASE_COLUMNS))
         ts = latest_purchase(base)
     return rfm_view(base, ts)
 
@@ -198,6 +204,19 @@ def customer_product_features(clean: DataFrame) -> DataFrame:
     )
 
 
+def customer_top_products(clean: DataFrame, k: int = 10) -> DataFrame:
+    """Each customer's ``k`` most-bought products by units; ties go to the smaller stock code.
+
+    Every task keeps only its own first ``k`` products of a customer before the
+    rows are shuffled by customer, so a wholesale customer fills no task.
+    """
+    order = Window.partitionBy("customer_id").orderBy(F.desc("units"), "stock_code")
+    products = customer_product_features(clean).select("customer_id", "stock_code", "units", "revenue")
+    return products.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "customer_id", F.col("rank").cast("long").alias("rank"), "stock_code", "units", "revenue"
+    )
+
+
 def customer_return_rate(raw: DataFrame) -> DataFrame:
     """Share of a customer's invoices that were cancellations, from raw lines.
 
@@ -355,3 +374,11 @@ SELECT customer_id,
 FROM ({CLEAN_LINES_SQL}) clean
 GROUP BY customer_id
 """
+
+CUSTOMER_TOP_PRODUCTS_SQL = f"""
+SELECT * FROM (
+  SELECT customer_id,
+         row_number() OVER (PARTITION BY customer_id ORDER BY units DESC, stock_code) AS rank,
+         stock_code, units, revenue
+  FROM ({CUSTOMER_PRODUCT_FEATURES_SQL})) WHERE rank <= 10
+"""

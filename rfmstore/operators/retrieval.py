@@ -1,9 +1,9 @@
 """Read queries over stored snapshots: lookups, top-N, distributions and history.
 
 Lookups compare keys exactly (no trimming, case folding or number parsing).
-Batch lookups are one join of the request table with the latest snapshot; a
-hot key repeated across many requests is a skewed join key, which adaptive
-execution splits (skew join) instead of sending it to one task.
+Batch lookups are one join of the request table with the latest snapshot.  The
+requests for a key that holds more than a partition's share of them are dealt to
+all partitions, each with a copy of that customer's features.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from pyspark.sql import types as T
 from rfmstore.functions import round_half_even
 from rfmstore.operators.ranking import ordinal_rank
 from rfmstore.schemas import FEATURE_COLUMNS, TOP_METRICS
+from rfmstore.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
-# Up to this many rows a top-N uses Spark's bounded per-partition selection
-# (TakeOrderedAndProject); beyond it the whole table is ranked in a distributed way.
-TOP_N_SELECTION_LIMIT = 100_000
+# A top-N merges up to n rows of every partition in one task.  Beyond this many in
+# all, the whole table is ranked in a distributed way; both give the same rows.
+SELECTION_ROWS = 1_000_000
 
-# Request tables are broadcast to the ranked rows only up to this many requests.
-REQUEST_BROADCAST_LIMIT = 100_000
+# Ranked rows meet top-N requests by blocks of so many ranks.
+RANKS_PER_BLOCK = 100
 
 DEFAULT_TOP_N = 10
 DEFAULT_TOP_METRIC = "monetary"
@@ -41,6 +42,25 @@ def feature_lookup(latest: DataFrame, key: str) -> DataFrame:
     return unique_customers(latest.where(F.col("customer_id") == F.lit(key)))
 
 
+def join_hot_keys(requests: DataFrame, hits: DataFrame, spread_by: list[str]) -> DataFrame:
+    """Left join on customer_id that deals the requests for a hot key to all partitions.
+
+    A key is hot if it holds more than one partition's share of all requests, so
+    there are fewer hot keys than partitions and their list is broadcast.
+    """
+    parts = shuffle_partitions(requests.sparkSession)
+    share = max(1.0, requests.count() / parts)
+    hot = F.broadcast(
+        requests.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_asked"))
+        .where(F.col("_asked") > share).select("customer_id", F.lit(parts).alias("_copies"))
+    )
+    dealt = F.when(F.col("_copies").isNotNull(), F.pmod(F.xxhash64(*spread_by), F.lit(parts))).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_copies", F.lit(1)).cast("long") - 1))
+    left = requests.join(hot, "customer_id", "left").withColumn("_copy", dealt.cast("long")).drop("_copies")
+    right = hits.join(hot, "customer_id", "left").select(*hits.columns, copies.alias("_copy"))
+    return left.join(right, ["customer_id", "_copy"], "left").drop("_copy")
+
+
 def feature_lookup_batch(requests: DataFrame, latest: DataFrame) -> DataFrame:
     """Each request row, in request and position order, with ``found`` and the
     customer's features or nulls."""
@@ -48,7 +68,7 @@ def feature_lookup_batch(requests: DataFrame, latest: DataFrame) -> DataFrame:
         "_hit", F.lit(True)
     )
     feature_cols = [c for c in FEATURE_COLUMNS if c != "customer_id"]
-    joined = requests.join(hits, "customer_id", "left")
+    joined = join_hot_keys(requests, hits, ["request_id", "position"])
     return joined.select(
         "request_id",
         "position",
@@ -66,12 +86,13 @@ def lookup_coverage(requests: DataFrame, latest: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_hit", F.lit(True))
     )
-    joined = requests.select("request_id", "customer_id").join(keys, "customer_id", "left")
-    found = F.coalesce(F.col("_hit"), F.lit(False))
+    asked = requests.groupBy("request_id", "customer_id").agg(F.count(F.lit(1)).alias("_times"))
+    joined = join_hot_keys(asked, keys, ["request_id"])
+    hit = F.col("_hit").isNotNull()
     return joined.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(found).alias("found"),
-        F.count_if(~found).alias("not_found"),
+        F.sum("_times").alias("total"),
+        F.sum(F.when(hit, F.col("_times")).otherwise(0)).alias("found"),
+        F.sum(F.when(hit, 0).otherwise(F.col("_times"))).alias("not_found"),
     )
 
 
@@ -115,7 +136,7 @@ def top_n(df: DataFrame, order: list[Column], n: int | None, rank_col: str = "ra
         n = DEFAULT_TOP_N
     if n <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("long"))
-    if n <= TOP_N_SELECTION_LIMIT:
+    if n * shuffle_partitions(df.sparkSession) <= SELECTION_ROWS:
         top = df.orderBy(*order).limit(n)
         # At most n rows remain, so numbering them in one window partition is bounded.
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
@@ -163,20 +184,21 @@ def top_customers_by_request(requests: DataFrame, latest: DataFrame) -> DataFram
     """Answer every top-N request; requests with a metric not allowed give no rows.
 
     Each allowed metric is ranked once, up to the largest ``n`` asked for it,
-    and the ranked rows are matched to that metric's requests by ``rank <= n``
-    against the broadcast (size-checked) request list.
+    and each request meets the blocks of ranks that it reaches into.
     """
     spark = latest.sparkSession
     reqs = normalized_top_requests(requests)
-    rejected = rejected_top_requests(requests).select("request_id", "metric").collect()
+    rejected = rejected_top_requests(requests).select("request_id", "metric").limit(20).collect()
     if rejected:
         log.warning(
-            "rejected top-N requests (metric not allowed): %s",
+            "rejected top-N requests (metric not allowed), the first up to 20: %s",
             ", ".join(f"{r['request_id']}:{r['metric']!r}" for r in rejected),
         )
     valid = reqs.where(F.col("metric").isin(*TOP_METRICS) & (F.col("n") > 0))
     widest = {r["metric"]: r["max_n"] for r in valid.groupBy("metric").agg(F.max("n").alias("max_n")).collect()}
     customers = unique_customers(latest)
+    everyone = F.lit(customers.count())
+    block = lambda rank: F.call_function("div", rank - 1, F.lit(RANKS_PER_BLOCK))
     parts = []
     for metric in TOP_METRICS:
         if metric not in widest:
@@ -189,11 +211,11 @@ def top_customers_by_request(requests: DataFrame, latest: DataFrame) -> DataFram
             "monetary",
         )
         asks = valid.where(F.col("metric") == F.lit(metric)).select(
-            F.col("request_id"), F.col("n").alias("_n")
+            "request_id",
+            F.col("n").alias("_n"),
+            F.explode(F.sequence(F.lit(0).cast("long"), block(F.least("n", everyone)))).alias("_block"),
         )
-        if asks.count() <= REQUEST_BROADCAST_LIMIT:
-            asks = F.broadcast(asks)
-        matched = ranked.join(asks, F.col("rank") <= F.col("_n"), "inner")
+        matched = ranked.withColumn("_block", block(F.col("rank"))).join(asks, "_block").where("rank <= _n")
         parts.append(matched.select(*TOP_REQUEST_SCHEMA.fieldNames()))
     if not parts:
         return spark.createDataFrame([], TOP_REQUEST_SCHEMA)

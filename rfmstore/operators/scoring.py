@@ -8,22 +8,25 @@ Scores follow interpolated quantile edges (see ``quintile_bin``):
   in code-point order), so tied customers may split across scores.
 
 Exact scoring ranks globally with ``ordinal_rank`` / ``tie_rank``; approximate
-scoring compares each customer with four sampled boundary keys and needs no
-global sort at all.
+scoring compares each customer with four boundary keys, proposed by a sample and
+counted over all customers, and needs no global sort at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmstore.functions import quintile_bin, segment_label
 from rfmstore.operators.ranking import ordinal_rank, tie_rank
 from rfmstore.schemas import SCORED_RFM_COLUMNS
 
-# Sample size behind approximate ranks: the sampled quantile position then has a
-# standard error of about 0.1% of the customers, far inside a 1% tolerance.
-APPROX_SAMPLE_SIZE = 200_000
+# About so many customers propose the keys that may end a bin; all customers are
+# then counted against the proposals, which lie about 0.2% of the customers apart.
+PROPOSING_CUSTOMERS = 20_000
+PROPOSALS_PER_SIDE = 8
 
 
 def frequency_order() -> list[Column]:
@@ -70,6 +73,20 @@ def rfm_segments(rfm: DataFrame) -> DataFrame:
     )
 
 
+def recency_score(rfm: DataFrame) -> DataFrame:
+    """customer_id, recency_days and r_score alone; no global sort."""
+    ranked = tie_rank(rfm.select("customer_id", "recency_days"), "recency_days", "_rank", "_n")
+    score = (F.lit(6) - quintile_bin("_rank", "_n")).cast("long")
+    return ranked.select("customer_id", "recency_days", score.alias("r_score"))
+
+
+def ordinal_score(rfm: DataFrame, metric: str, score: str) -> DataFrame:
+    """customer_id, a metric and its quintile score by ordinal rank, from narrow rows."""
+    order = [F.col(metric).asc(), F.col("customer_id").asc()]
+    ranked = ordinal_rank(rfm.select("customer_id", metric), order, "_rank", "_n")
+    return ranked.select("customer_id", metric, quintile_bin("_rank", "_n").cast("long").alias(score))
+
+
 def scored_view(scored: DataFrame) -> DataFrame:
     return scored.select(*SCORED_RFM_COLUMNS)
 
@@ -82,50 +99,30 @@ def _boundary_ranks(n: int, bins: int = 5) -> list[int]:
     return [1 + (k * (n - 1)) // bins for k in range(1, bins)]
 
 
-def sampled_boundaries(
-    df: DataFrame, order_cols: list[str], n: int, sample_size: int = APPROX_SAMPLE_SIZE, seed: int = 17
+def counted_boundaries(
+    df: DataFrame, order_cols: list[str], n: int, proposing: int = PROPOSING_CUSTOMERS, seed: int = 17
 ) -> list[tuple]:
-    """Approximate boundary keys of the bins from a uniform sample of the rows.
+    """The (value, key) tuples nearest to the last rank of bins 1 to 4.
 
-    Returns, for k = 1..4, the (value, key) tuple whose rank is about the last
-    rank of bin k.  When the table is no larger than the sample size the whole
-    table is used and the boundaries are exact.
+    A sample only proposes tuples around each boundary.  One aggregation over
+    all ``n`` rows gives every proposal its exact rank, and the nearest one wins.
     """
     if n <= 1:
         return []
-    fraction = min(1.0, sample_size / n)
-    sample = df.select(*order_cols)
-    if fraction < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=fraction, seed=seed)
-    # The sample has a bounded size, so numbering it in one window partition is fine.
-    whole = Window.partitionBy()
-    numbered = sample.select(
-        *order_cols,
-        F.row_number().over(Window.orderBy(*[F.col(c).asc() for c in order_cols])).alias("_pos"),
-        F.count(F.lit(1)).over(whole).alias("_m"),
-    )
-    ranks = _boundary_ranks(n)
-
-    def position(r: int) -> Column:
-        if fraction >= 1.0:
-            return F.lit(r)
-        scaled = F.call_function("div", F.lit(r) * F.col("_m"), F.lit(n))
-        return F.greatest(F.lit(1), F.least(F.col("_m"), scaled))
-
-    wanted = [F.col("_pos") == position(r) for r in ranks]
-    hit = wanted[0]
-    for w in wanted[1:]:
-        hit = hit | w
-    rows = numbered.where(hit).collect()
-    if not rows:
-        return []
-    m = rows[0]["_m"]
-    by_pos = {row["_pos"]: tuple(row[c] for c in order_cols) for row in rows}
-    result = []
-    for r in ranks:
-        pos = r if fraction >= 1.0 else max(1, min(m, (r * m) // n))
-        result.append(by_pos[pos])
-    return result
+    sample = df.select(*order_cols).sample(fraction=min(1.0, proposing / n), seed=seed)
+    keys = sorted(tuple(row) for row in sample.collect())
+    # The proposals reach five standard errors of a sample quantile to either side.
+    apart = math.ceil(2.5 * math.sqrt(len(keys)) / PROPOSALS_PER_SIDE)
+    ends = _boundary_ranks(n)
+    places = {
+        round(end * len(keys) / n) - 1 + step * apart
+        for end in ends
+        for step in range(-PROPOSALS_PER_SIDE, PROPOSALS_PER_SIDE + 1)
+    }
+    proposals = [keys[place] for place in sorted(places) if 0 <= place < len(keys)]
+    up_to = [F.count_if(~_after(order_cols, key)).alias(f"p{i}") for i, key in enumerate(proposals)]
+    ranks = df.agg(*up_to).first()
+    return [min(zip(proposals, ranks), key=lambda x: abs(x[1] - end))[0] for end in ends]
 
 
 def _after(order_cols: list[str], boundary: tuple) -> Column:
@@ -146,8 +143,8 @@ def approx_bin(order_cols: list[str], boundaries: list[tuple], n_col: Column) ->
     return total.cast("long")
 
 
-def approx_rfm_segments(rfm: DataFrame, sample_size: int = APPROX_SAMPLE_SIZE) -> DataFrame:
-    """RFM scores from sampled boundary keys: no global sort, no checkpoint of ranks.
+def approx_rfm_segments(rfm: DataFrame, sample_size: int = PROPOSING_CUSTOMERS) -> DataFrame:
+    """RFM scores from counted boundary keys: no global sort, no checkpoint of ranks.
 
     Recency keeps its exact score, from the small histogram of whole days.
     Frequency and monetary scores may differ from the exact ones only for
@@ -155,8 +152,8 @@ def approx_rfm_segments(rfm: DataFrame, sample_size: int = APPROX_SAMPLE_SIZE) -
     customers for the default sample size).
     """
     n = rfm.count()
-    f_bounds = sampled_boundaries(rfm, ["frequency", "customer_id"], n, sample_size)
-    m_bounds = sampled_boundaries(rfm, ["monetary", "customer_id"], n, sample_size)
+    f_bounds = counted_boundaries(rfm, ["frequency", "customer_id"], n, sample_size)
+    m_bounds = counted_boundaries(rfm, ["monetary", "customer_id"], n, sample_size)
     ranked = tie_rank(rfm, "recency_days", "_r_rank", "_r_n")
     n_col = F.lit(n)
     return ranked.select(
