@@ -9,20 +9,23 @@ and hits are confirmed by the words themselves.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rfmstore.llm.near_duplicates import pieces
-from rfmstore.llm.units import PLAIN_WORDS, gram_codes, word_units
+from rfmstore.llm.units import PLAIN_WORDS, Units, gram_codes, word_units
 
 PART_WORDS = 64
 BLOCK_WORDS = PART_WORDS  # a passage is two blocks, so every part lies whole in some passage
 LIGHT_SHARE = 0.3
 ITEMS_PER_INDEX = 1000
+INDEXES_PER_PASS = 16
 SHINGLE = 5
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -119,9 +122,8 @@ class ItemIndex:
             start = int(bounds[owner] + (i - first_block[owner]) * BLOCK_WORDS)
             yield owner, start, min(start + 2 * BLOCK_WORDS, int(bounds[owner + 1])), part
 
-    def search(self, texts: pa.Array, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
-        """(text, item, score, question and answer overlap) of every item found in a text."""
-        units = word_units(texts, PLAIN_WORDS)
+    def search(self, units: Units, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
+        """(text, item id, score, question and answer overlap) of every item found in a text."""
         place = np.minimum(np.searchsorted(self.words, units.codes), len(self.words) - 1)
         numbers = np.where(self.words[place] == units.codes, place, len(self.words))
         best: dict[tuple[int, int], float] = {}
@@ -137,7 +139,7 @@ class ItemIndex:
                 size = min(SHINGLE, len(codes)) if len(side) > 1 else None
                 shares.append(self._share(side, codes, item, size))
             if min(shares) >= overlap:
-                yield text_number, item, min(1.0, score), *shares
+                yield text_number, self.item_ids[item], min(1.0, score), *shares
 
     def _share(self, side: np.ndarray, codes: np.ndarray, item: int, size: int | None) -> float:
         """How much of one side of an item a text holds."""
@@ -147,6 +149,26 @@ class ItemIndex:
         return max(float(np.isin(side, gram_codes(codes, n)).mean()) for n in sizes)
 
 
+def item_indexes(benchmark: DataFrame) -> Iterator[list[ItemIndex]]:
+    """Indexes of all items that have words, INDEXES_PER_PASS at a time."""
+    items = benchmark.where(r"text rlike '[^\\s\\p{Punct}]'").select(F.col("item_id").cast("long"), "text").distinct()
+    count = -(-items.count() // (ITEMS_PER_INDEX // 2))
+    dealt = items.withColumn("number", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, count))))
+    for first in range(0, count, INDEXES_PER_PASS):
+        shares = defaultdict(list)
+        for item_id, text, number in dealt.where(F.col("number").between(first, first + INDEXES_PER_PASS - 1)).collect():
+            shares[number].append((item_id, text))
+        yield [ItemIndex.build(share) for share in shares.values()]
+
+
+def hits_in(
+    batch: pa.RecordBatch, indexes: list[ItemIndex], threshold: float, overlap: float
+) -> list[tuple[int, int, float, float, float]]:
+    """What all indexes find in a batch's texts; the words are split once."""
+    units = word_units(batch["text"], PLAIN_WORDS)
+    return [hit for index in indexes for hit in index.search(units, threshold, overlap)]
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6
 ) -> DataFrame:
@@ -155,41 +177,46 @@ def find_benchmark_items(
     Returns doc_id, item_id, score (the best passage's BM25 score as a share of the item's own)
     and the shares of the question's and the answer's shingles found in the document. Words are
     compared without case and ASCII punctuation. Null texts hold and are nothing; items without
-    words are passed over; rows that share an id are judged each on its own. The items are
-    indexed ITEMS_PER_INDEX at a time, with one pass over the documents for each index.
+    words are passed over; rows that share an id are judged each on its own. One pass over the
+    documents searches INDEXES_PER_PASS indexes of up to ITEMS_PER_INDEX items.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    items = benchmark.where(r"text rlike '[^\\s\\p{Punct}]'").select(F.col("item_id").cast("long"), "text").distinct()
-    indexes = max(1, -(-items.count() // (ITEMS_PER_INDEX // 2)))
-    found = None
-    for number in range(indexes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == number)
-        part = search_index(docs, [tuple(r) for r in share.collect()], threshold, overlap)
-        found = part if found is None else found.unionByName(part)
-    return found
-
-
-def search_index(docs: DataFrame, items: list[tuple[int, str]], threshold: float, overlap: float) -> DataFrame:
-    """One pass over the documents with an index of the given items."""
-    if not items:
-        return docs.sparkSession.createDataFrame([], FOUND)
-    index = ItemIndex.build(items)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pieces(batch):
-                hits = list(index.search(part["text"], threshold, overlap))
-                columns = list(zip(*hits)) or [()] * 5
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(columns[0], pa.int64())),
-                     pa.array([index.item_ids[i] for i in columns[1]], pa.int64()),
-                     *(pa.array(x, pa.float64()) for x in columns[2:])],
-                    ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
-
-    return docs.mapInArrow(search, FOUND)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("found_id"), "left_anti")
+
+    def search_pass(indexes: list[ItemIndex]) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in pieces(batch):
+                    columns = list(zip(*hits_in(part, indexes, threshold, overlap))) or [()] * 5
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"].take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int64()),
+                         *(pa.array(x, pa.float64()) for x in columns[2:])],
+                        ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+
+        return docs.mapInArrow(search, FOUND)
+
+    nothing = docs.sparkSession.createDataFrame([], FOUND)
+    return reduce(DataFrame.unionByName, map(search_pass, item_indexes(benchmark)), nothing)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6
+) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Rows are judged one by one in a single pass without a shuffle, so a null or repeated doc_id
+    makes no difference; null texts stay.
+    """
+
+    def without(indexes: list[ItemIndex]):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in pieces(batch):
+                    clean = np.ones(part.num_rows, bool)
+                    clean[[hit[0] for hit in hits_in(part, indexes, threshold, overlap)]] = False
+                    yield part.filter(pa.array(clean))
+
+        return keep
+
+    for indexes in item_indexes(benchmark):
+        docs = docs.mapInArrow(without(indexes), docs.schema)
+    return docs

@@ -31,6 +31,7 @@ TEMPLATES = {
 }
 CUE = re.compile(r"licen[cs]e|permission is hereby|redistribut|public domain|all rights reserved", re.I)
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+LONGEST_LINE = 2000  # longer ones are judged by the sentence
 FINDING = "struct<start: long, stop: long, licence: string, saved: double, missing: array<string>, extra: array<string>>"
 
 
@@ -93,9 +94,10 @@ class LicenceMatcher:
         for cue in CUE.finditer(text or ""):
             if cue.start() < done:
                 continue
-            start = max(text.rfind("\n", 0, cue.start()) + 1, done)
-            stop = text.find("\n", cue.end())
-            stop = len(text) if stop < 0 else stop
+            near, far = max(0, cue.start() - LONGEST_LINE), min(len(text), cue.end() + LONGEST_LINE)
+            start = max(text.rfind("\n", near, cue.start()) + 1, near, done)
+            stop = text.find("\n", cue.end(), far)
+            stop = far if stop < 0 else stop
             for block in blocks_around(text, start, stop, cue.start()):
                 if match := self.identify(text[slice(*block)]):
                     name, saved, missing, extra = match
@@ -108,7 +110,7 @@ class LicenceMatcher:
 
 def blocks_around(text: str, start: int, stop: int, cue: int) -> Iterator[tuple[int, int]]:
     """The line around a cue if it is short, then the sentence around it."""
-    if stop - start <= 2000:
+    if stop - start <= LONGEST_LINE:
         yield start, stop
     first = max(start, cue - 1000)
     ends = [m.end() for m in re.finditer(r"[.!?](?=\s)", text[first:cue])]

@@ -9,7 +9,8 @@ from rfmstore.llm.contamination import drop_contaminated, find_benchmark_items
 
 
 def test_finds_planted_items_and_nothing_else(spark, monkeypatch):
-    monkeypatch.setattr(contamination, "ITEMS_PER_INDEX", 60)
+    monkeypatch.setattr(contamination, "ITEMS_PER_INDEX", 20)
+    monkeypatch.setattr(contamination, "INDEXES_PER_PASS", 3)
     draw = random.Random(4)
     words = [f"{a}{b}" for a in "ka lo mi ne pu ra so ti".split() for b in "ba do gu fe ji nu xa zo".split()]
     prose = lambda n: " ".join(draw.choice(words) for _ in range(n))
@@ -30,7 +31,7 @@ def test_finds_planted_items_and_nothing_else(spark, monkeypatch):
     found = {(r.doc_id, r.item_id) for r in find_benchmark_items(frame, benchmark).collect()}
     assert found == expected
     kept = drop_contaminated(frame, benchmark)
-    assert kept.columns == frame.columns and kept.count() == len(docs) - len(expected) + 1
+    assert kept.columns == frame.columns and kept.count() == len(docs) - len({i for i, _ in expected})
 
 
 def test_empty_tables(spark):
