@@ -7,9 +7,10 @@ Scores follow interpolated quantile edges (see ``quintile_bin``):
 * frequency and monetary are binned by an ordinal rank (value, then the text key
   in code-point order), so tied customers may split across scores.
 
-Exact scoring ranks globally with ``ordinal_rank`` / ``tie_rank``; approximate
-scoring compares each customer with four boundary keys, proposed by a sample and
-counted over all customers, and needs no global sort at all.
+Frequency and monetary scores compare each customer with the four keys that end
+a bin. Exact scoring finds them by ranking narrow (value, key) rows; approximate
+scoring lets a sample propose them, counts all customers against the proposals,
+and needs no global sort at all.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from rfmstore.functions import quintile_bin, segment_label
 from rfmstore.operators.ranking import ordinal_rank, tie_rank
 from rfmstore.schemas import SCORED_RFM_COLUMNS
+from rfmstore.session import cut_lineage
 
 # About so many customers propose the keys that may end a bin; all customers are
 # then counted against the proposals, which lie about 0.2% of the customers apart.
@@ -33,10 +35,6 @@ def frequency_order() -> list[Column]:
     return [F.col("frequency").asc(), F.col("customer_id").asc()]
 
 
-def monetary_order() -> list[Column]:
-    return [F.col("monetary").asc(), F.col("customer_id").asc()]
-
-
 def score_columns(r_bin: Column, f_bin: Column, m_bin: Column) -> list[Column]:
     r_score = (F.lit(6) - r_bin).cast("long")
     total = r_score + f_bin + m_bin
@@ -49,27 +47,32 @@ def score_columns(r_bin: Column, f_bin: Column, m_bin: Column) -> list[Column]:
     ]
 
 
-def with_rank_columns(rfm: DataFrame) -> DataFrame:
-    """Append exact frequency, monetary and recency ranks with their populations."""
-    ranked = ordinal_rank(rfm, frequency_order(), "_f_rank", "_f_n")
-    ranked = ordinal_rank(ranked, monetary_order(), "_m_rank", "_m_n")
-    return tie_rank(ranked, "recency_days", "_r_rank", "_r_n")
+def bin_ends(rfm: DataFrame, metric: str) -> list[tuple]:
+    """The last (value, key) of each quintile by exact ordinal rank; at most four tuples.
+
+    Only the metric and the key are ranked. A tuple that ends several bins, as happens with
+    fewer than six customers, stands in the list once for each.
+    """
+    narrow = rfm.select(metric, "customer_id")
+    ranked = ordinal_rank(narrow, [F.col(metric).asc(), F.col("customer_id").asc()], "_rank", "_n")
+    ended = quintile_bin(F.col("_rank") + 1, "_n") - quintile_bin("_rank", "_n")
+    ends = ranked.where(F.col("_rank") < F.col("_n")).withColumn("_ended", ended).where("_ended > 0")
+    return [(row[metric], row["customer_id"]) for row in ends.collect() for _ in range(int(row["_ended"]))]
 
 
 def rfm_segments(rfm: DataFrame) -> DataFrame:
     """Append r/f/m scores, their sum and the segment to an RFM view (any extra columns kept).
 
     Null recency gives null r_score, rfm_score and segment.  Empty input gives
-    no rows; one customer scores 5, 1, 1.
+    no rows; one customer scores 5, 1, 1.  The view is saved once, because the
+    ranks and the scores both read it.
     """
-    ranked = with_rank_columns(rfm)
-    return ranked.select(
-        *rfm.columns,
-        *score_columns(
-            quintile_bin("_r_rank", "_r_n"),
-            quintile_bin("_f_rank", "_f_n"),
-            quintile_bin("_m_rank", "_m_n"),
-        ),
+    saved = cut_lineage(rfm)
+    frequency, monetary = (
+        bin_by_ends(saved, metric, bin_ends(saved, metric)) for metric in ("frequency", "monetary")
+    )
+    return tie_rank(saved, "recency_days", "_r_rank", "_r_n").select(
+        *rfm.columns, *score_columns(quintile_bin("_r_rank", "_r_n"), frequency, monetary)
     )
 
 
@@ -120,27 +123,23 @@ def counted_boundaries(
         for step in range(-PROPOSALS_PER_SIDE, PROPOSALS_PER_SIDE + 1)
     }
     proposals = [keys[place] for place in sorted(places) if 0 <= place < len(keys)]
-    up_to = [F.count_if(~_after(order_cols, key)).alias(f"p{i}") for i, key in enumerate(proposals)]
+    up_to = [F.count_if(~_after(df, order_cols, key)).alias(f"p{i}") for i, key in enumerate(proposals)]
     ranks = df.agg(*up_to).first()
     return [min(zip(proposals, ranks), key=lambda x: abs(x[1] - end))[0] for end in ends]
 
 
-def _after(order_cols: list[str], boundary: tuple) -> Column:
-    """True when the row's (value, key) tuple sorts strictly after ``boundary``."""
-    value_col, key_col = order_cols
-    value, key = boundary
-    v, k = F.col(value_col), F.col(key_col)
-    return (v > F.lit(value)) | ((v == F.lit(value)) & (k > F.lit(key)))
+def _after(df: DataFrame, order_cols: list[str], boundary: tuple) -> Column:
+    """True when the row's (value, key) tuple sorts strictly after ``boundary``, nulls first."""
+    limit = [F.lit(x).cast(df.schema[c].dataType).alias(c) for c, x in zip(order_cols, boundary)]
+    return F.struct(*order_cols) > F.struct(*limit)
 
 
-def approx_bin(order_cols: list[str], boundaries: list[tuple], n_col: Column) -> Column:
-    """1 + number of boundary keys strictly below the row's (value, key) tuple."""
-    if not boundaries:
-        return F.when(n_col.isNotNull(), F.lit(1).cast("long"))
-    total = F.lit(1)
-    for b in boundaries:
-        total = total + F.when(_after(order_cols, b), 1).otherwise(0)
-    return total.cast("long")
+def bin_by_ends(df: DataFrame, metric: str, ends: list[tuple]) -> Column:
+    """1 + number of bin ends strictly below the row's (metric, customer_id) tuple."""
+    total = F.lit(1).cast("long")
+    for end in ends:
+        total = total + _after(df, [metric, "customer_id"], end).cast("long")
+    return total
 
 
 def approx_rfm_segments(rfm: DataFrame, sample_size: int = PROPOSING_CUSTOMERS) -> DataFrame:
@@ -155,12 +154,11 @@ def approx_rfm_segments(rfm: DataFrame, sample_size: int = PROPOSING_CUSTOMERS)
     f_bounds = counted_boundaries(rfm, ["frequency", "customer_id"], n, sample_size)
     m_bounds = counted_boundaries(rfm, ["monetary", "customer_id"], n, sample_size)
     ranked = tie_rank(rfm, "recency_days", "_r_rank", "_r_n")
-    n_col = F.lit(n)
     return ranked.select(
         *rfm.columns,
         *score_columns(
             quintile_bin("_r_rank", "_r_n"),
-            approx_bin(["frequency", "customer_id"], f_bounds, n_col),
-            approx_bin(["monetary", "customer_id"], m_bounds, n_col),
+            bin_by_ends(rfm, "frequency", f_bounds),
+            bin_by_ends(rfm, "monetary", m_bounds),
         ),
     )

@@ -5,12 +5,12 @@ split into parts that merge without the raw lines:
 
 * algebraic parts (line counts, exact decimal sums and sums of squares,
   minima and maxima), merged by summing / min / max per customer;
-* the distinct invoice, product and country keys per customer, kept as an
-  append-only table of (customer, kind, value) pairs, one partition per batch,
-  from which the distinct counts of the customers a batch touches are recounted.
+* the distinct invoice, product and country keys per customer, as
+  (customer, kind, value) rows that are counted when the state is read.
 
-Each applied batch writes a new version of the customer table: untouched
-customers are carried over, touched ones replaced (an upsert by customer_id).
+Each batch appends its own parts and keys, so what it writes follows its size and
+not the number of customers.  Every ``MERGE_EVERY`` batches both tables are summed
+up, which bounds what a read has to merge.
 Scores rank the whole customer base, so after a merge every customer is
 rescored with ``features_from_base``; the result equals a full rebuild.
 """
@@ -24,30 +24,25 @@ from pyspark.sql import types as T
 from rfmstore.functions import exact_money, exact_money_squared, is_weekend
 from rfmstore.operators.aggregates import BASE_COLUMNS, latest_purchase, rfm_view
 from rfmstore.operators.features import FeatureViews, features_from_base
-from rfmstore.sources.batch_tables import (
-    read_batches,
-    read_version,
-    write_batch_partition,
-    write_version,
-)
+from rfmstore.session import cut_lineage
+from rfmstore.sources.batch_tables import read_merged, write_batch_partition, write_version
 
 MONEY = T.DecimalType(38, 0)
 
-BASE_SCHEMA = T.StructType(
+MERGE_EVERY = 20
+
+PART_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
         T.StructField("lines", T.LongType()),
-        T.StructField("invoices", T.LongType()),
         T.StructField("revenue_total", MONEY),
         T.StructField("revenue_sq_total", MONEY),
         T.StructField("revenue_max", T.DoubleType()),
         T.StructField("first_ts", T.TimestampNTZType()),
         T.StructField("last_ts", T.TimestampNTZType()),
         T.StructField("total_items", T.LongType()),
-        T.StructField("unique_products", T.LongType()),
         T.StructField("price_total", MONEY),
         T.StructField("price_lines", T.LongType()),
-        T.StructField("unique_countries", T.LongType()),
         T.StructField("weekend_lines", T.LongType()),
     ]
 )
@@ -109,76 +104,42 @@ def distinct_pairs(clean: DataFrame) -> DataFrame:
     )
 
 
-ALGEBRAIC_COLUMNS = [
-    "lines",
-    "revenue_total",
-    "revenue_sq_total",
-    "revenue_max",
-    "first_ts",
-    "last_ts",
-    "total_items",
-    "price_total",
-    "price_lines",
-    "weekend_lines",
-]
-
-
 class CustomerState:
-    """Versioned per-customer base aggregate plus its distinct-key pairs, under one root."""
+    """Per-customer parts and distinct keys of all batches, under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.pairs_path = f"{self.root}/pairs"
-        self.state_path = f"{self.root}/customers"
+        self.parts_path = f"{root.rstrip('/')}/parts"
+        self.pairs_path = f"{root.rstrip('/')}/pairs"
+
+    def parts(self, before: int | None = None) -> DataFrame:
+        return merge_algebraic(read_merged(self.spark, self.parts_path, PART_SCHEMA, before))
+
+    def pairs(self, before: int | None = None) -> DataFrame:
+        return read_merged(self.spark, self.pairs_path, PAIR_SCHEMA, before).distinct()
 
-    def base(self, before: int | None = None) -> DataFrame | None:
-        df = read_version(self.spark, self.state_path, BASE_SCHEMA, before)
-        return None if df is None else df.select(*BASE_COLUMNS)
+    def base(self) -> DataFrame:
+        """The base aggregate over all batches; no rows before the first one."""
+        kinds = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in DISTINCT_KINDS.items()]
+        counts = self.pairs().groupBy("customer_id").agg(*kinds)
+        joined = self.parts().join(counts, "customer_id", "left")
+        return joined.fillna(0, list(DISTINCT_KINDS.values())).select(*BASE_COLUMNS)
 
     def apply(self, clean: DataFrame, batch_id: int) -> None:
-        """Merge one batch of clean lines; replaying the same batch id gives the same state."""
+        """Add one batch of clean lines; replaying the same batch id gives the same state."""
+        clean = clean.persist()
         write_batch_partition(distinct_pairs(clean), self.pairs_path, batch_id)
-        previous = self.base(before=batch_id)
-        fresh = algebraic_parts(clean)
-        touched = fresh.select("customer_id")
-        parts = fresh
-        if previous is not None:
-            carried = previous.join(touched, "customer_id", "left_semi")
-            parts = carried.select("customer_id", *ALGEBRAIC_COLUMNS).unionByName(fresh)
-        merged = merge_algebraic(parts)
-
-        pairs = read_batches(self.spark, self.pairs_path, PAIR_SCHEMA, upto=batch_id)
-        pairs = pairs.join(touched, "customer_id", "left_semi")
-        counts = pairs.groupBy("customer_id").agg(
-            *[
-                F.countDistinct(F.when(F.col("kind") == F.lit(kind), F.col("value"))).alias(name)
-                for kind, name in DISTINCT_KINDS.items()
-            ]
-        )
-        updated = merged.join(counts, "customer_id", "left").select(
-            *[
-                F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                if c in DISTINCT_KINDS.values()
-                else F.col(c)
-                for c in BASE_COLUMNS
-            ]
-        )
-        if previous is not None:
-            kept = previous.join(touched, "customer_id", "left_anti")
-            updated = kept.select(*BASE_COLUMNS).unionByName(updated)
-        write_version(updated, self.state_path, batch_id)
+        write_batch_partition(algebraic_parts(clean), self.parts_path, batch_id)
+        clean.unpersist()
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            write_version(self.pairs(batch_id), f"{self.pairs_path}-merged", batch_id)
+            write_version(self.parts(batch_id), f"{self.parts_path}-merged", batch_id)
 
     def features(self) -> FeatureViews:
         """All customers rescored from the current state."""
-        base = self.base()
-        if base is None:
-            raise FileNotFoundError(f"no customer state under {self.root}")
-        return features_from_base(base)
+        return features_from_base(self.base())
 
     def rfm(self) -> DataFrame:
         """The RFM view of the current state at the latest purchase seen."""
-        base = self.base()
-        if base is None:
-            raise FileNotFoundError(f"no customer state under {self.root}")
+        base = cut_lineage(self.base())
         return rfm_view(base, latest_purchase(base))

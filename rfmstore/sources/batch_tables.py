@@ -8,6 +8,8 @@
   the same version from the same predecessor.  A version counts once its number
   stands in the table ``<path>-complete``, which is written last, so a version
   that a crash left half written is never read.
+* Merged tables (``read_merged``): batch partitions that are summed up in a version
+  now and then, so each batch writes only its own rows and reads stay short.
 """
 
 from __future__ import annotations
@@ -62,6 +64,23 @@ def read_version(
     return spark.read.schema(schema).parquet(f"{path}/version={candidates[-1]}")
 
 
+def read_merged(
+    spark: SparkSession, path: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """A batch table as its newest merge (below ``before``) and the batches after that.
+
+    Merges are versions of ``<path>-merged``, each holding all batches up to its
+    number; ``before`` itself is the last batch read.
+    """
+    names = schema.fieldNames()
+    batches = read_batches(spark, path, schema, upto=before)
+    done = [v for v in versions(spark, f"{path}-merged") if before is None or v < before]
+    if not done:
+        return batches.select(*names)
+    merged = spark.read.schema(schema).parquet(f"{path}-merged/version={done[-1]}")
+    return merged.unionByName(batches.where(F.col("batch_id") > F.lit(done[-1])).select(*names))
+
+
 def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/version={version}")
     done = df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version"))

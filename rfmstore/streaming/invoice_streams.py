@@ -11,7 +11,7 @@ checkpoint location, so a stopped job restarts where it left off:
   touched recounted.  Late lines simply update their own day; nothing is
   dropped for lateness, so no watermark bounds the state: it lives in tables,
   not in executor memory.
-* ``start_customer_state``: per micro-batch, merges the lines into the
+* ``start_customer_state``: per micro-batch, adds the lines to the
   per-customer state (``CustomerState``) and, when asked, rescores every
   customer and writes a new version of the feature table.
 

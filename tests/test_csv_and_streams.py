@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rfmstore.operators import aggregates, cleaning, features
+from rfmstore.plans import incremental
 from rfmstore.sources import csv_exports
 from rfmstore.sources.tables import read_table
 from rfmstore.streaming import export_stream, invoice_streams
@@ -183,6 +184,20 @@ def test_customer_state_stream_equals_full_build(spark, tmp_path, small_tables):
     assert_same_rows(sink.rfm(), want_rfm.columns, [tuple(r) for r in want_rfm.collect()])
 
 
+def test_customer_state_survives_merges_and_replays(spark, tmp_path, small_tables, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_EVERY", 2)
+    clean = cleaning.clean_transactions(read_table(spark, small_tables, "invoice_lines"))
+    batch = lambda n: clean.where(F.pmod(F.xxhash64("invoice", "stock_code"), F.lit(5)) == n)
+    state = incremental.CustomerState(spark, str(tmp_path / "state"))
+    assert state.rfm().count() == 0
+    for number in [0, 1, 1, 2, 3, 3, 4]:  # batches 1 and 3 end in a merge and arrive twice
+        state.apply(batch(number), number)
+    own = spark.read.parquet(str(tmp_path / "state" / "parts")).where("batch_id = 4")
+    assert own.count() == batch(4).select("customer_id").distinct().count()
+    want = aggregates.customer_base(clean).select(*aggregates.BASE_COLUMNS)
+    assert_same_rows(state.base(), want.columns, [tuple(r) for r in want.collect()])
+
+
 def test_ingest_writes_typed_and_quarantined_lines(spark, tmp_path):
     lines = export_lines(spark)
     typed, quarantine = csv_exports.ingest_exports(lines, str(tmp_path / "ingest"))
