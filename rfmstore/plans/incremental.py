@@ -127,7 +127,7 @@ class CustomerState:
 
     def apply(self, clean: DataFrame, batch_id: int) -> None:
         """Add one batch of clean lines; replaying the same batch id gives the same state."""
-        clean = clean.persist()
+        clean = clean.select("customer_id", *DISTINCT_KINDS, "invoice_ts", "quantity", "price", "revenue").persist()
         write_batch_partition(distinct_pairs(clean), self.pairs_path, batch_id)
         write_batch_partition(algebraic_parts(clean), self.parts_path, batch_id)
         clean.unpersist()
