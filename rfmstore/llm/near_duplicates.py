@@ -1,9 +1,11 @@
 """Near-duplicate documents by a similarity join over recursively chosen shingles.
 
-Each document is a set of word shingles. In several independent trees a document follows the
-shingle with the smallest hash at every level, so two documents stay in one node with a chance
-that grows with their similarity. Small nodes are compared exhaustively; large ones compare all
-members with two of their documents and branch again. Every link is confirmed on the full sets.
+Each document is a set of word shingles. In several independent trees a document goes to the node
+of the shingle with the smallest hash, so two documents meet with a chance that grows with their
+similarity. Small nodes are compared exhaustively. Large ones compare all members with two of
+their documents and branch once more, each member into several nodes. Where such a node is still
+large and its members are not yet one group, they are compared exhaustively in pairs of blocks.
+Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ from rfmstore.llm.units import LOWER_CASE, MULTIPLIERS, gram_codes, mix, word_un
 from rfmstore.session import cut_lineage
 
 TREES = 16
-LEVELS = 4
+BRANCHES = 3
+HASHES = 1 + BRANCHES  # of a tree: for its first nodes, and for every branch
 SMALL_NODE = 48
+BLOCK_DOCS = 2048
 PIECE_BYTES = 1 << 20
 LIKELY = 0.7
 POSSIBLE = 0.55  # five standard errors below a similarity of 0.8
@@ -43,8 +47,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def sketch_batches(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Set size, a 128-bit code of the whole set, and the smallest hash of every tree level."""
-    seeds = mix(np.arange(1, TREES * LEVELS + 1, dtype=np.uint64) * MULTIPLIERS[2]) | np.uint64(1)
+    """Set size, a 128-bit code of the whole set, and the smallest hashes of every tree."""
+    seeds = mix(np.arange(1, TREES * HASHES + 1, dtype=np.uint64) * MULTIPLIERS[2]) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,18 +83,20 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, stop - start)
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that some tree brings together.
+def candidate_pairs(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b), a < b, that some tree brings together, and the nodes left to compare.
 
     A node's first document meets all its members; in small nodes all members meet. In larger
-    ones they meet one drawn at random for each node, and branch on by their next shingle.
+    ones they also meet one drawn at random for each node, and branch. Members of branches that
+    are still large are returned as (place, node, doc_id); place numbers the branches of all trees.
     """
-    node = lambda tree, level: F.xxhash64(F.lit(tree), F.slice("minima", tree * LEVELS + 1, level))
-    paths = F.array(*[F.array(*[node(t, n) for n in range(1, LEVELS + 1)]) for t in range(TREES)])
-    rows = sketches.select("doc_id", F.explode(paths).alias("path"))
+    trees = F.array(*[
+        F.struct(F.lit(t).alias("place"), F.xxhash64(F.lit(t), F.col("minima")[t * HASHES]).alias("node"),
+                 F.slice("minima", t * HASHES + 2, BRANCHES).alias("branches"))
+        for t in range(TREES)])
+    rows = sketches.select("doc_id", F.inline(trees))
     pairs = []
-    for level in range(LEVELS):
-        rows = rows.select("doc_id", "path", F.col("path")[level].alias("node"))
+    for level in range(2):
         nodes = rows.groupBy("node").agg(
             F.count("*").alias("size"), F.min("doc_id").alias("first"),
             F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("any"))
@@ -104,7 +110,11 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             "a", F.explode("members").alias("b"))
         pairs.append(all_pairs.where("a < b"))
         rows = rows.where(F.col("size") > SMALL_NODE)
-    return reduce(DataFrame.unionByName, pairs).distinct()
+        if level == 0:
+            rows = rows.select("doc_id", "place", "node", F.posexplode("branches").alias("n", "minimum")).select(
+                "doc_id", (F.col("place") * BRANCHES + F.col("n")).alias("place"),
+                F.xxhash64("node", "n", "minimum").alias("node"))
+    return reduce(DataFrame.unionByName, pairs).distinct(), rows.select("place", "node", "doc_id")
 
 
 def shared_minima(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -113,7 +123,7 @@ def shared_minima(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     equal = F.aggregate(
         F.zip_with("minima_a", "minima_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     return pairs.join(side("b"), "b").join(side("a"), "a").select(
-        "a", "b", (equal / F.lit(float(TREES * LEVELS))).alias("estimate"))
+        "a", "b", (equal / F.lit(float(TREES * HASHES))).alias("estimate"))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -138,6 +148,75 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
+def links_between(table: pa.Table, words: int, percent: int) -> pa.Table:
+    """Links that join the groups of two blocks of one node, or of one block with itself.
+
+    Documents that already are in one group are not compared, nor are those that an earlier
+    branch has brought together.
+    """
+    place, left, right = (table[x][0].as_py() for x in ("place", "left", "right"))
+    ids, groups, block = (table[x].to_numpy().copy() for x in ("doc_id", "group", "block"))
+    minima = table["minima"].combine_chunks().flatten().to_numpy().reshape(-1, TREES * HASHES).T.copy()
+    sets = shingle_sets(table["text"].combine_chunks(), words)
+    sizes = np.array([len(x) for x in sets])
+    _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum(sizes)[:-1])
+    marked = np.zeros(sum(sizes), np.int64)
+    rows, others = np.flatnonzero((block == left) & (sizes > 0)), np.flatnonzero((block == right) & (sizes > 0))
+    links = []
+    for start in range(0, len(rows), 128):
+        some = rows[start : start + 128]
+        equal = np.zeros((len(some), len(others)), np.uint8)
+        met = np.zeros(equal.shape, bool)
+        for tree in range(TREES):
+            same = [minima[tree * HASHES + n][some][:, None] == minima[tree * HASHES + n][others] for n in range(HASHES)]
+            for n, x in enumerate(same):
+                equal += x
+                if n and tree * BRANCHES + n - 1 < place:
+                    met |= same[0] & x
+        near = (equal >= POSSIBLE * TREES * HASHES) & ~met
+        for row, possible in zip(some.tolist(), near):
+            partners = others[possible & (groups[others] != groups[row])]
+            partners = partners[partners > row] if left == right else partners
+            if not len(partners):
+                continue
+            marked[numbers[row]] = 1
+            parts = [numbers[x] for x in partners.tolist()]
+            starts = np.cumsum(sizes[partners]) - sizes[partners]
+            both = np.add.reduceat(marked[np.concatenate(parts)], starts)
+            marked[numbers[row]] = 0
+            for other in partners[100 * both >= percent * (sizes[row] + sizes[partners] - both)].tolist():
+                if groups[other] != groups[row]:
+                    links.append((int(ids[row]), int(ids[other])))
+                    groups[groups == groups[other]] = groups[row]
+    return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+def links_in_large_nodes(
+    nodes: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """The links (a, b) still missing between members of large nodes (place, node, doc_id).
+
+    Nodes whose members all are in one group (a, label) are complete. The others are dealt into
+    blocks of about BLOCK_DOCS, and every pair of blocks is compared on its own.
+    """
+    members = nodes.join(groups.select(F.col("a").alias("doc_id"), "label"), "doc_id", "left").select(
+        "place", "node", "doc_id", F.coalesce("label", "doc_id").alias("group"))
+    parted = members.groupBy("node").agg(
+        F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"),
+        F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    dealt = cut_lineage(members.join(parted.select("node", "blocks"), "node").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", "node"), "blocks").cast("int")))
+    every = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "place", "node", "doc_id", "group", "block",
+        F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    wanted = dealt.select("doc_id").distinct()
+    contents = sketches.join(wanted, "doc_id", "left_semi").select("doc_id", "minima").join(
+        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "doc_id")
+    compare = lambda table: links_between(table, words, percent)
+    return every.join(contents, "doc_id").groupBy("node", "left", "right").applyInArrow(compare, "a long, b long")
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For every id in the links (a, b): the smallest id it is connected with."""
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -165,23 +244,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     document). A null id is linked with nothing and kept; rows that share an id are one
     document. Other columns are ignored.
 
-    A pair of similarity 0.8 is missed by all trees with a chance below 1e-10 while its nodes
-    are small. In larger groups it also meets over others that resemble both.
+    A pair of similarity 0.8 is missed by all trees with a chance below 1e-10, however many
+    documents resemble it.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = cut_lineage(docs.where("doc_id is not null").mapInArrow(sketch_batches(words), SKETCH))
     sets = sketches.groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("a"))
     copies = sketches.join(sets, ["low", "high", "n_shingles"]).select("a", F.col("doc_id").alias("b"))
     single = sketches.select("doc_id", "minima").join(sets.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    pairs = cut_lineage(shared_minima(candidate_pairs(single), single).where(F.col("estimate") >= POSSIBLE))
+    candidates, large = candidate_pairs(single)
+    pairs = cut_lineage(shared_minima(candidates, single).where(F.col("estimate") >= POSSIBLE))
     first = pairs.where(F.col("estimate") >= LIKELY).groupBy("b").agg(F.min("a").alias("a"))
     links = cut_lineage(confirm(first, docs, words, percent))
     groups = smallest_reachable(links)
     group_of = lambda name: groups.select(F.col("a").alias(name), F.col("label").alias(f"group_{name}"))
     apart = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(
         ~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)))
-    more = confirm(apart, docs, words, percent)
-    groups = smallest_reachable(links.unionByName(more).unionByName(copies.where("a < b")))
+    links = cut_lineage(links.unionByName(confirm(apart, docs, words, percent)).unionByName(copies.where("a < b")))
+    groups = smallest_reachable(links)
+    more = cut_lineage(links_in_large_nodes(large, groups, single, docs, words, percent))
+    if not more.isEmpty():
+        groups = smallest_reachable(links.unionByName(more))
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return (
         docs.select("doc_id").join(sizes, "doc_id", "left")

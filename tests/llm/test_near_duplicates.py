@@ -53,5 +53,22 @@ def test_matches_all_pairs(spark, words):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found if r.doc_id is not None)
 
 
+def test_a_text_meets_all_its_copies(spark):
+    """Made-up copies that are near to one text with a large id, but not to each other."""
+    draw = random.Random(5)
+    base = [f"b{i}" for i in range(304)]
+    rows = [(5000, " ".join(base))]
+    for number in range(999):
+        copy = list(base)
+        for at in draw.sample(range(2, 300, 6), 5):
+            copy[at] = f"c{number}"
+        rows.append((number, " ".join(copy)))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(300)} for _, t in rows[:3]]
+    share = lambda a, b: len(a & b) / len(a | b)
+    assert share(sets[0], sets[1]) > 0.8 > share(sets[1], sets[2])
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string, a int, b int")).count() == 0
