@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, extended by a skip-chain conditional random field.
 
 E-mail and IP addresses, card and phone numbers that match a pattern are always reported. Other
-number-like or disguised mentions of the same document join them if the random field says so:
+number-like or disguised mentions of any document join them if the random field says so:
 its nodes are the mentions in text order, neighbours and distant look-alikes share potentials,
 and loopy message passing makes labels agree across the document.
 """
@@ -29,6 +29,7 @@ HINT = re.compile("[0-9@]")
 
 NUMBER = re.compile(r"\(?[0-9][0-9 ().-]{5,24}[0-9](?![0-9])")
 DISGUISED = re.compile(r"([\w.%+-]{1,64}) ?[(\[]at[)\]] ?([\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+)", re.I)
+DISGUISE = re.compile(r"[(\[]at[)\]]", re.I)
 
 SAME_TAIL = 7
 SKIP_WEIGHT = 8.0
@@ -92,7 +93,8 @@ def mentions_of(text: str, base: list[tuple[int, int, int]]) -> list[Mention]:
     """Pattern matches and other candidates that don't overlap them, in text order."""
     taken = sorted((start, stop) for _, start, stop in base)
     found = [Mention(a, b, kind, True, *describe(text[a:b])) for kind, a, b in base]
-    others = sorted(m.span() for pattern in (NUMBER, DISGUISED) for m in pattern.finditer(text))
+    patterns = [NUMBER, DISGUISED] if DISGUISE.search(text) else [NUMBER]
+    others = sorted(m.span() for pattern in patterns for m in pattern.finditer(text))
     at = 0
     for start, stop in others:
         while at < len(taken) and taken[at][1] <= start:
@@ -152,13 +154,12 @@ class MentionField:
         """(kind, start, stop, from a pattern) of all personal data, by kind and start."""
         base = pattern_spans(text or "")
         found = [(*span, True) for span in base]
-        if base:
-            mentions = mentions_of(text, base)
-            if len(mentions) > len(base):
-                for mention, chance in zip(mentions, self.beliefs(mentions)):
-                    label = int(chance.argmax())
-                    if not mention.known and label != OTHER and chance[label] >= 0.9:
-                        found.append((label, mention.start, mention.stop, False))
+        mentions = mentions_of(text or "", base)
+        if len(mentions) > len(base):
+            for mention, chance in zip(mentions, self.beliefs(mentions)):
+                label = int(chance.argmax())
+                if not mention.known and label != OTHER and chance[label] >= 0.9:
+                    found.append((label, mention.start, mention.stop, False))
         return sorted(found)
 
 
@@ -176,9 +177,7 @@ def train_field(docs: DataFrame, most_rows: int = 20_000) -> MentionField:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"].to_pylist():
-                base = pattern_spans(text)
-                if HINT.search(text):
-                    seen.update((m.look, m.label) for m in mentions_of(text, base))
+                seen.update((m.look, m.label) for m in mentions_of(text, pattern_spans(text)))
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int32()),
              pa.array(list(seen.values()), pa.int64())], ["look", "label", "times"])

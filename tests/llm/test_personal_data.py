@@ -44,6 +44,15 @@ def test_lookalikes_share_a_label(spark):
     assert redact(text, field) == "Call <phone> now. Later: <phone>, or room 200-300-4000-12."
 
 
+def test_mentions_without_a_pattern_match_in_their_text():
+    """Made-up numbers and addresses; the shapes' potentials alone decide."""
+    sure = lambda kind: tuple(0.0 if k == kind else -9.0 for k in range(5))
+    field = MentionField({"999-9999": sure(3), "letters": sure(0)})
+    assert redact("Call (778) 555-8933 now.", field) == "Call <phone> now."
+    assert redact("Write to joe [at] example [dot] com now.", field) == "Write to <email> now."
+    assert redact("Call (778) 555-8933 now.", MentionField({})) == "Call (778) 555-8933 now."
+
+
 def test_redaction_keeps_columns(spark):
     schema = "start int, text string, doc_id long, spans string"
     docs = spark.createDataFrame([(1, "at a@b.cd", 1, "x"), (None, None, None, None)], schema)
