@@ -2,8 +2,8 @@
 
 E-mail and IP addresses, card and phone numbers that match a pattern are always reported. Other
 number-like or disguised mentions of any document join them if the random field says so:
-its nodes are the mentions in text order, neighbours and distant look-alikes share potentials,
-and loopy message passing makes labels agree across the document.
+its nodes are the mentions in text order and one for each set of look-alikes, which carries their
+evidence once. Loopy message passing makes labels agree across the document.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SAME_TAIL = 7
 SKIP_WEIGHT = 8.0
 CHAIN_WEIGHT = 0.3
 UNSEEN_WEIGHT = 4.0  # how much evidence a mention without a pattern needs
-MOST_SWEEPS = 20
+MOST_SWEEPS = 1000  # messages settle long before, unless they swing for ever
 SPAN = "struct<kind: string, start: long, stop: long, base: boolean>"
 
 
@@ -111,23 +111,29 @@ class MentionField:
     potentials: dict[str, tuple[float, ...]]
 
     def beliefs(self, mentions: list[Mention]) -> np.ndarray:
-        """The chance of every label for every mention, by sum-product message passing."""
+        """The chance of every label for every mention, by sum-product message passing.
+
+        Rows after those of the mentions belong to sets of look-alikes.
+        """
         size = OTHER + 1
-        nodes = np.zeros((len(mentions), size))
-        latest: dict[str, int] = {}
+        times = Counter(m.key for m in mentions)
+        shared = {key: len(mentions) + i for i, key in enumerate(k for k, n in times.items() if n > 1)}
+        unseen = Counter(m.key for m in mentions if not m.known)
+        nodes = np.zeros((len(mentions) + len(shared), size))
         edges = []
         for i, mention in enumerate(mentions):
             if mention.known:
                 nodes[i] = -20.0
                 nodes[i, mention.label] = 0.0
-            else:
-                nodes[i] = self.potentials.get(mention.look, (0.0,) * size)
-                nodes[i, OTHER] += UNSEEN_WEIGHT
+            else:  # look-alikes are one piece of evidence, however many there are
+                evidence = np.array(self.potentials.get(mention.look, (0.0,) * size))
+                evidence[OTHER] += UNSEEN_WEIGHT
+                nodes[shared.get(mention.key, i)] += evidence / unseen[mention.key]
             if i:
-                edges.append((i - 1, i, CHAIN_WEIGHT))
-            if mention.key in latest:  # look-alikes form a chain of their own
-                edges.append((latest[mention.key], i, SKIP_WEIGHT))
-            latest[mention.key] = i
+                most = max(times[mention.key], times[mentions[i - 1].key])
+                edges.append((i - 1, i, CHAIN_WEIGHT / most))
+            if mention.key in shared:
+                edges.append((shared[mention.key], i, SKIP_WEIGHT))
         if not edges:
             return np.exp(nodes - np.logaddexp.reduce(nodes, axis=1)[:, None])
         source = np.array([e[0] for e in edges] + [e[1] for e in edges])
@@ -167,7 +173,8 @@ def train_field(docs: DataFrame, most_rows: int = 20_000) -> MentionField:
     """Learn which shapes go with which kind, from the pattern matches of a sample.
 
     About ``most_rows`` documents are picked by hash. Shapes leave out how a number begins, so
-    that they describe it with and without the mark by which its pattern knows it.
+    that they describe it with and without the mark by which its pattern knows it. Look-alikes
+    count once for each document, as what a pattern says of any of them.
     """
     texts = docs.where("text is not null").select("doc_id", "text")
     share = min(1.0, most_rows / max(1, docs.count()))
@@ -177,7 +184,10 @@ def train_field(docs: DataFrame, most_rows: int = 20_000) -> MentionField:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"].to_pylist():
-                seen.update((m.look, m.label) for m in mentions_of(text, pattern_spans(text)))
+                mentions = mentions_of(text, pattern_spans(text))
+                known = {m.key: m.label for m in mentions if m.known}
+                looks = {(m.key, m.look) for m in mentions}
+                seen.update((look, known.get(key, OTHER)) for key, look in looks)
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int32()),
              pa.array(list(seen.values()), pa.int64())], ["look", "label", "times"])

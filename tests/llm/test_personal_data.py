@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pytest
+
 from rfmstore.llm.personal_data import (
     MentionField, find_personal_data, luhn, pattern_spans, redact, redact_personal_data, train_field)
 
@@ -44,6 +47,17 @@ def test_lookalikes_share_a_label(spark):
     assert redact(text, field) == "Call <phone> now. Later: <phone>, or room 200-300-4000-12."
 
 
+@pytest.mark.parametrize("times", [1, 3, 30, 300])
+def test_every_repeat_of_a_known_number_is_found(spark, times):
+    """A made-up number, repeated without its mark and among other numbers."""
+    text = "Call +1 (778) 555-8933." + " Or (778) 555-8933, room 200-300-4000-12." * times
+    expected = "Call <phone>." + " Or <phone>, room 200-300-4000-12." * times
+    ten_to_one = MentionField({"999-9999": tuple(np.log([1 / 14, 1 / 14, 1 / 14, 10 / 14, 1 / 14]))})
+    assert redact(text, ten_to_one) == expected
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert redact(text, train_field(docs)) == expected
+
+
 def test_mentions_without_a_pattern_match_in_their_text():
     """Made-up numbers and addresses; the shapes' potentials alone decide."""
     sure = lambda kind: tuple(0.0 if k == kind else -9.0 for k in range(5))
