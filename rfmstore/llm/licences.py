@@ -10,26 +10,93 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-# Notices of common licences, by SPDX identifier.
+WARRANTY = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS ")
+REDISTRIBUTION = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. ")
+DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+    "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE. ")
+
+
+def gnu_notice(kind: str, version: str, work: str = "program") -> str:
+    """The notice that the GNU licences ask for, and a short one."""
+    name = f"GNU {kind}General Public License"
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
+        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version. "
+        f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        f"warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You should have "
+        f"received a copy of the {name} along with this {work}. If not, see <https://www.gnu.org/licenses/>. "
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the {name}, version "
+        f"{version}. This work is licensed under the {name}, version {version}.")
+
+
+def commons_notice(kind: str, short: str) -> str:
+    return (f"This work is licensed under a Creative Commons {kind} 4.0 International License. "
+            f"Licensed under CC {short} 4.0.")
+
+
+# Texts of the short licences and notices of the long ones, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0. You may not use this file except in "
-    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met. Released under the BSD 3-Clause License.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License. Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. "
-    "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. "
-    "Licensed under CC BY-SA 4.0.",
-    "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License, version 2. This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License, version 3. This work is licensed under the GNU General Public License, version 3.",
+    "AGPL-3.0": gnu_notice("Affero ", "3"),
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+    "an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
+    "specific language governing permissions and limitations under the License. "
+    "Licensed under the Apache License, Version 2.0. You may not use this file except in compliance with the License.",
+    "BSD-2-Clause": REDISTRIBUTION + DISCLAIMER + "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause": REDISTRIBUTION + "3. Neither the name of the copyright holder nor the names of its contributors may be "
+    "used to endorse or promote products derived from this software without specific prior written permission. "
+    + DISCLAIMER + "Released under the BSD 3-Clause License.",
+    "CC-BY-4.0": commons_notice("Attribution", "BY"),
+    "CC-BY-NC-4.0": commons_notice("Attribution-NonCommercial", "BY-NC"),
+    "CC-BY-NC-ND-4.0": commons_notice("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
+    "CC-BY-NC-SA-4.0": commons_notice("Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+    "CC-BY-ND-4.0": commons_notice("Attribution-NoDerivatives", "BY-ND"),
+    "CC-BY-SA-4.0": commons_notice("Attribution-ShareAlike", "BY-SA"),
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+    "this work. This work is licensed under the Creative Commons CC0 1.0 Universal License. Licensed under CC0 1.0.",
+    "GPL-2.0": gnu_notice("", "2"),
+    "GPL-3.0": gnu_notice("", "3"),
+    "ISC": "Released under the ISC License. Permission to use, copy, modify, and/or distribute this software for any purpose "
+    "with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in "
+    "all copies.",
+    "LGPL-2.1": gnu_notice("Lesser ", "2.1", "library"),
+    "LGPL-3.0": gnu_notice("Lesser ", "3"),
     "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of "
-    "this software and associated documentation files (the \"Software\"), to deal in the Software without restriction.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+    "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+    "conditions: The above copyright notice and this permission notice shall be included in all copies or substantial "
+    "portions of the Software. " + WARRANTY + "OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
+    "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
+    "OR OTHER DEALINGS IN THE SOFTWARE.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+    "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+    "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+    "purpose, commercial or non-commercial, and by any means. Released under the Unlicense.",
 }
-CUE = re.compile(r"licen[cs]e|permission is hereby|redistribut|public domain|all rights reserved", re.I)
+CUE = re.compile(
+    r"licen[cs]e|permission is hereby|permission to use|redistribut|public domain|all rights reserved|waived all", re.I)
+# Words that tell licences apart: one that only the notice or only the wording has rules the licence out.
+DECISIVE = frozenset(
+    "affero apache bsd isc lesser mit mozilla nc nd noncommercial noderivatives sa sharealike".split())
+VERSION = re.compile(r"v?([0-9]{1,2}(?:\.[0-9]+)*?)(?:\.0)?")
+BSD = {"BSD-2-Clause", "BSD-3-Clause"}  # alike but for this clause:
+NAME_CLAUSE = re.compile(r"neither\s+the\s+names?\s+of", re.I)
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 LONGEST_LINE = 2000  # longer ones are judged by the sentence
 FINDING = "struct<start: long, stop: long, licence: string, saved: double, missing: array<string>, extra: array<string>>"
@@ -65,6 +132,8 @@ class LicenceMatcher:
             if saved[name] < self.least_saved:
                 break
             missing, extra = self.differences(name, block)
+            if contradict(missing, extra):
+                continue
             if len(missing) + len(extra) <= self.most_different * len(WORD.findall(block)):
                 best.append((len(missing) + len(extra), -saved[name], name, missing, extra))
         if not best:
@@ -79,11 +148,12 @@ class LicenceMatcher:
         if not same:
             return wording, words
         longest = max(same, key=lambda m: m.size)
-        start = max(0, longest.a - longest.b)
-        stretch = wording[start : start + len(words)]
+        start, spare = longest.a - longest.b, len(words) // 5
+        stretch = wording[max(0, start - spare) : start + len(words) + spare]
         missing, extra = [], []
         for kind, a, b, c, d in SequenceMatcher(None, stretch, words, autojunk=False).get_opcodes():
-            if kind != "equal":
+            around = kind == "delete" and c in (0, len(words))  # wording before or after the block
+            if kind != "equal" and not around:
                 missing += stretch[a:b]
                 extra += words[c:d]
         return missing, extra
@@ -101,6 +171,9 @@ class LicenceMatcher:
             for block in blocks_around(text, start, stop, cue.start()):
                 if match := self.identify(text[slice(*block)]):
                     name, saved, missing, extra = match
+                    if name in BSD and BSD <= self.words.keys() and "clause" not in text[slice(*block)].lower():
+                        named = NAME_CLAUSE.search(text, block[0], block[1] + LONGEST_LINE)
+                        name = "BSD-3-Clause" if named else "BSD-2-Clause"
                     found.append({"start": block[0], "stop": block[1], "licence": name, "saved": saved,
                                   "missing": missing, "extra": extra})
                     done = block[1]
@@ -108,6 +181,13 @@ class LicenceMatcher:
         return found
 
 
+def contradict(missing: list[str], extra: list[str]) -> bool:
+    """Whether differing words mean another licence, or another version of it."""
+    versions = lambda words: {m[1] for m in map(VERSION.fullmatch, words) if m}
+    ours, theirs = versions(missing), versions(extra)
+    return not DECISIVE.isdisjoint(missing + extra) or bool(ours and theirs and ours != theirs)
+
+
 def blocks_around(text: str, start: int, stop: int, cue: int) -> Iterator[tuple[int, int]]:
     """The line around a cue if it is short, then the sentence around it."""
     if stop - start <= LONGEST_LINE:

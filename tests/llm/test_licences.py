@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rfmstore.llm.licences import find_licences
+from rfmstore.llm.licences import TEMPLATES, LicenceMatcher, find_licences
 
 
 def test_finds_notices_and_their_differences(spark):
@@ -23,5 +23,35 @@ def test_finds_notices_and_their_differences(spark):
     assert not found[1][0].missing and not found[1][0].extra
 
 
+def test_standard_wordings_and_their_relatives():
+    """Licences' own wording, on one line as in many file headers."""
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+           "option) any later version.")
+    redistribution = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+                      "provided that the following conditions are met:")
+    expected = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following conditions:": "MIT",
+        gnu.format("", 3): "GPL-3.0", gnu.format("", 2): "GPL-2.0",
+        gnu.format("Lesser ", 3): "LGPL-3.0", gnu.format("Affero ", 3): "AGPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC0 1.0.": "CC0-1.0",
+        redistribution: "BSD-2-Clause",
+        redistribution + "\nNeither the name of the author may be used.": "BSD-3-Clause",
+    }
+    matcher = LicenceMatcher(TEMPLATES)
+    assert {text: [x["licence"] for x in matcher.find(text)] for text in expected} == {
+        text: [name] for text, name in expected.items()}
+    assert matcher.find("This work is licensed under the GNU General Public License, version 7.") == []
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
