@@ -125,7 +125,8 @@ def score_pair(row: dict, k: int) -> pa.RecordBatch:
     rest = [np.linalg.norm(matrix[i:].astype(float), axis=0) for i in steps]
     found = []
     for query_id, query in zip(query_ids.tolist(), queries):
-        near, scores = best_in_block(query, matrix, ids, rest, k + 1)
+        own = np.count_nonzero(ids == query_id)  # an id may have several vectors
+        near, scores = best_in_block(query, matrix, ids, rest, k + own)
         other = np.flatnonzero(near != query_id)[:k]
         found.append((np.full(len(other), query_id), near[other], scores[other].astype(np.int64)))
     columns = [np.concatenate(x) if found else np.zeros(0, np.int64) for x in zip(*found)]

@@ -34,3 +34,10 @@ def test_matches_full_comparison(spark, monkeypatch):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, block int")
     assert nearest_vectors(whole_number_vectors(empty), "true").count() == 0
+
+
+def test_other_vectors_of_the_same_id_take_no_place(spark):
+    rows = [(1, [9, 0]), (1, [8, 0]), (1, [7, 0])] + [(i, [1, i]) for i in range(2, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = nearest_vectors(vectors, "vec_id = 1 and vector[0] = 9", 5).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6)]
