@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from rfmstore.llm.near_duplicates import pieces
 from rfmstore.llm.units import PLAIN_WORDS, Units, gram_codes, word_units
+from rfmstore.session import cut_lineage
 
 PART_WORDS = 64
 BLOCK_WORDS = PART_WORDS  # a passage is two blocks, so every part lies whole in some passage
@@ -51,6 +52,41 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(gram_codes(codes, min(SHINGLE, len(codes)))) if len(codes) else codes
 
 
+def item_parts(texts: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(item, distinct words, how often each occurs) of all parts of the items."""
+    units = word_units(texts, PLAIN_WORDS)
+    parts = []
+    for item, (start, stop) in enumerate(zip(units.bounds[:-1], units.bounds[1:])):
+        for at in range(start, stop, PART_WORDS):
+            begin = max(start, min(at, stop - PART_WORDS))
+            codes = units.codes[begin : min(stop, begin + PART_WORDS)]
+            parts.append((item, *np.unique(codes, return_counts=True)))
+    return parts
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many parts each word occurs; the row without a word counts parts and their words."""
+    for batch in batches:
+        parts = item_parts(batch["text"])
+        if parts:
+            words, spread = np.unique(np.concatenate([p[1] for p in parts]), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *words.view(np.int64).tolist()], pa.int64()),
+                 pa.array([len(parts), *spread.tolist()], pa.int64()),
+                 pa.array([int(sum(p[2].sum() for p in parts)), *[0] * len(words)], pa.int64())],
+                ["word", "parts", "length"])
+
+
+@dataclass
+class WordCounts:
+    """Counts over the whole benchmark: its parts, their mean length, and the parts with each word."""
+
+    parts: int
+    mean: float
+    words: np.ndarray
+    spread: np.ndarray
+
+
 @dataclass
 class ItemIndex:
     """Up to ITEMS_PER_INDEX items: their words, postings, and what confirms a hit.
@@ -69,23 +105,17 @@ class ItemIndex:
     sides: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+    def build(cls, items: list[tuple[int, str]], counts: WordCounts, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
         """BM25 weights of every word in every part of an item, as shares of the part's total."""
-        units = word_units(pa.array([text for _, text in items], pa.string()), PLAIN_WORDS)
-        parts = []
-        for item, (start, stop) in enumerate(zip(units.bounds[:-1], units.bounds[1:])):
-            for at in range(start, stop, PART_WORDS):
-                begin = max(start, min(at, stop - PART_WORDS))
-                codes = units.codes[begin : min(stop, begin + PART_WORDS)]
-                parts.append((item, *np.unique(codes, return_counts=True)))
-        words, spread = np.unique(np.concatenate([p[1] for p in parts]), return_counts=True)
-        rarity = np.log(1 + (len(parts) - spread + 0.5) / (spread + 0.5))
-        mean = np.mean([p[2].sum() for p in parts])
+        parts = item_parts(pa.array([text for _, text in items], pa.string()))
+        words = np.unique(np.concatenate([p[1] for p in parts]))
+        spread = counts.spread[np.searchsorted(counts.words, words)]
+        rarity = np.log(1 + (counts.parts - spread + 0.5) / (spread + 0.5))
         weighed, heavy = [], []
         light = np.zeros(len(parts))
         for number, (item, codes, times) in enumerate(parts):
             at = np.searchsorted(words, codes)
-            weight = rarity[at] * times * (k1 + 1) / (times + k1 * (1 - b + b * times.sum() / mean))
+            weight = rarity[at] * times * (k1 + 1) / (times + k1 * (1 - b + b * times.sum() / counts.mean))
             share = weight / weight.sum()
             order = np.argsort(share, kind="stable")
             few = np.cumsum(share[order]) <= LIGHT_SHARE
@@ -150,15 +180,28 @@ class ItemIndex:
 
 
 def item_indexes(benchmark: DataFrame) -> Iterator[list[ItemIndex]]:
-    """Indexes of all items that have words, INDEXES_PER_PASS at a time."""
+    """Indexes of all items that have words, INDEXES_PER_PASS at a time.
+
+    Words are counted over all items, so that scores don't depend on how items are dealt.
+    """
     items = benchmark.where(r"text rlike '[^\\s\\p{Punct}]'").select(F.col("item_id").cast("long"), "text").distinct()
     count = -(-items.count() // (ITEMS_PER_INDEX // 2))
     dealt = items.withColumn("number", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, count))))
+    if not count:
+        return
+    count_in = lambda rows: rows.select("text").mapInArrow(count_words, "word long, parts long, length long")
+    spread = cut_lineage(count_in(items).groupBy("word").agg(F.sum("parts").alias("parts"), F.sum("length").alias("length")))
+    total = spread.where("word is null").first()
     for first in range(0, count, INDEXES_PER_PASS):
+        wanted = dealt.where(F.col("number").between(first, first + INDEXES_PER_PASS - 1))
         shares = defaultdict(list)
-        for item_id, text, number in dealt.where(F.col("number").between(first, first + INDEXES_PER_PASS - 1)).collect():
+        for item_id, text, number in wanted.collect():
             shares[number].append((item_id, text))
-        yield [ItemIndex.build(share) for share in shares.values()]
+        known = spread.join(count_in(wanted).select("word").distinct(), "word", "left_semi").select("word", "parts").toArrow()
+        words = known["word"].to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        counts = WordCounts(total.parts, total.length / total.parts, words[order], known["parts"].to_numpy()[order])
+        yield [ItemIndex.build(share, counts) for share in shares.values()]
 
 
 def hits_in(

@@ -34,6 +34,19 @@ def test_finds_planted_items_and_nothing_else(spark, monkeypatch):
     assert kept.columns == frame.columns and kept.count() == len(docs) - len({i for i, _ in expected})
 
 
+def test_scores_do_not_depend_on_how_items_are_dealt(spark, monkeypatch):
+    draw = random.Random(3)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.5)) % 500}" for _ in range(draw.randint(20, 90))) for _ in range(40)]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(t.split()[3:])) for i, t in enumerate(texts)], "doc_id long, text string")
+    scores = []
+    for size in (1000, 10):
+        monkeypatch.setattr(contamination, "ITEMS_PER_INDEX", size)
+        found = find_benchmark_items(docs, benchmark, 0.5, 0.3).collect()
+        scores.append({(r.doc_id, r.item_id): round(r.score, 9) for r in found})
+    assert scores[0] and scores[0] == scores[1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
