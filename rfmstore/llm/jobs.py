@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rfmstore.llm.contamination import find_benchmark_items
+from rfmstore.llm.lexical_search import search
 from rfmstore.llm.licences import find_licences
 from rfmstore.llm.mixing import mix_sources
 from rfmstore.llm.near_duplicates import near_duplicates
 from rfmstore.llm.passages import drop_repeated_passages
 from rfmstore.llm.personal_data import KINDS, find_personal_data, train_field
 from rfmstore.llm.substrings import drop_repeated_substrings
+from rfmstore.llm.token_counts import count_tokens
 from rfmstore.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from rfmstore.llm.vectors import nearest_vectors, whole_number_vectors
 from rfmstore.llm.warc import base32, page_records, read_warc, write_warc
@@ -108,3 +112,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices of every document."""
     return find_licences(read_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = count_tokens(read_table(spark, tables_dir, "documents"), model_path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for every benchmark item."""
+    return search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)
