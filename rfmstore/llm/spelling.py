@@ -23,7 +23,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DIMENSIONS = 64  # letters that are a multiple of it apart share a count
 CELL_WORDS = 8192
 LEAF_WORDS = 16
-SAMPLE_WORDS = 50_000  # the upper trees are fitted on so many words; all words are searched
+SAMPLE_WORDS = 50_000  # the upper trees are fitted on one to two times so many; all words are searched
 COMPARED = 1 << 22  # letters compared at a time
 
 # A tree is a leaf's number or (dimension, greatest count on the left, left, right).
@@ -182,7 +182,8 @@ def near_in_cell(table: pa.Table) -> pa.Table:
 def near_words(words: DataFrame) -> DataFrame:
     """Every two of the distinct words (word, n) that are one edit apart: word, near, and n of near."""
     total = words.count()
-    sample = [row.word for row in words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).collect()]
+    drawn = F.pmod(F.xxhash64("word"), F.lit(max(1, total // SAMPLE_WORDS))) == 0
+    sample = [row.word for row in words.where(drawn).select("word").collect()]
     cells = Cells(sample, max(1, CELL_WORDS * len(sample) // max(total, 1)))
     routed = words.select("word", F.col("n").cast("long")).mapInArrow(
         cells.route, "length long, cell long, role long, word string, n long")
