@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmstore.operators import aggregates, cleaning, features, reports, retrieval, scoring
+from rfmstore.operators import aggregates, baskets, cleaning, features, reports, retrieval, returns, scoring
 from rfmstore.operators.ranking import ordinal_rank
 from rfmstore.plans import build
 from rfmstore.schemas import CLEAN_LINE_COLUMNS, FEATURE_SCHEMA
@@ -140,6 +140,16 @@ def customer_top_products(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return aggregates.customer_top_products(clean_lines(spark, tables_dir), k)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each product, the products most often bought on the same invoice."""
+    return baskets.products_bought_together(clean_lines(spark, tables_dir), k)
+
+
+def net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale less the goods returned from it."""
+    return returns.net_sales(invoice_lines(spark, tables_dir), clean_lines(spark, tables_dir))
+
+
 def customer_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of cancelled invoices per customer, from raw lines."""
     return aggregates.customer_return_rate(invoice_lines(spark, tables_dir))
