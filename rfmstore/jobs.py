@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmstore.operators import aggregates, baskets, cleaning, features, reports, retrieval, returns, scoring
+from rfmstore.operators import (
+    aggregates, baskets, cleaning, drift, features, outcomes, reports, repurchase, retrieval, returns, scoring,
+)
 from rfmstore.operators.ranking import ordinal_rank
 from rfmstore.plans import build
 from rfmstore.schemas import CLEAN_LINE_COLUMNS, FEATURE_SCHEMA
@@ -22,6 +24,9 @@ from rfmstore.streaming import export_stream, invoice_streams
 # Snapshot used by the "features at a given time" jobs when none is passed.
 DEFAULT_AS_OF = "2024-06-30 00:00:00"
 
+# Time from which purchases are predicted when none is passed.
+DEFAULT_SCORED_AT = "2024-09-01 00:00:00"
+
 
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_lines")
@@ -480,3 +485,18 @@ def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last purchase month and active months per customer."""
     return aggregates.customer_lifecycle(clean_lines(spark, tables_dir))
+
+
+def segment_outcomes(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """What the customers of each stored segment bought after the snapshot."""
+    return outcomes.segment_outcomes(_history(spark, tables_dir), clean_lines(spark, tables_dir), days)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each stored feature's distribution moved from snapshot to snapshot."""
+    return drift.feature_drift(_history(spark, tables_dir))
+
+
+def repurchase_scores(spark: SparkSession, tables_dir: str, at=DEFAULT_SCORED_AT) -> DataFrame:
+    """The chance that each customer buys again within 90 days."""
+    return repurchase.repurchase_scores(clean_lines(spark, tables_dir), at)
