@@ -14,11 +14,12 @@ from rfmstore.operators import (
     aggregates, baskets, cleaning, drift, features, outcomes, reports, repurchase, retrieval, returns, scoring,
 )
 from rfmstore.operators.ranking import ordinal_rank
-from rfmstore.plans import build
+from rfmstore.plans import backfill, build
 from rfmstore.schemas import CLEAN_LINE_COLUMNS, FEATURE_SCHEMA
 from rfmstore.session import scratch_path
 from rfmstore.sources import csv_exports, store
 from rfmstore.sources.tables import read_table
+from rfmstore.sources.text_lines import read_numbered_lines
 from rfmstore.streaming import export_stream, invoice_streams
 
 # Snapshot used by the "features at a given time" jobs when none is passed.
@@ -369,6 +370,13 @@ def build_feature_snapshot(
     return build.build_feature_snapshot(invoice_lines(spark, tables_dir), feature_store, snapshot)
 
 
+def _build_from_lines(spark: SparkSession, lines: DataFrame, store_path: str | None) -> tuple[DataFrame, DataFrame]:
+    """Build from export lines of any column order; returns the feature view and the lines set aside."""
+    typed, quarantine = csv_exports.ingest_exports(lines, scratch_path(spark, "export-ingest"), more_columns=True)
+    feature_store = store.FeatureStore(spark, store_path or scratch_path(spark, "feature-store"))
+    return build.build_feature_snapshot(csv_exports.as_invoice_lines(typed), feature_store), quarantine
+
+
 def build_from_exports(
     spark: SparkSession, tables_dir: str, store_path: str | None = None
 ) -> DataFrame:
@@ -378,9 +386,23 @@ def build_from_exports(
     """
     lines = read_table(spark, tables_dir, "export_files").unionByName(
         read_table(spark, tables_dir, "shop_exports"))
-    typed, _ = csv_exports.ingest_exports(lines, scratch_path(spark, "export-ingest"), more_columns=True)
-    feature_store = store.FeatureStore(spark, store_path or scratch_path(spark, "feature-store"))
-    return build.build_feature_snapshot(csv_exports.as_invoice_lines(typed), feature_store)
+    return _build_from_lines(spark, lines, store_path)[0]
+
+
+def build_from_csv_files(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Full build from all CSV files under a folder; returns the lines that had to be set aside.
+
+    The files are in ISO-8859-1 and start with a header line; see ``build_from_exports``.
+    """
+    _, quarantine = _build_from_lines(spark, read_numbered_lines(spark, folder), store_path)
+    return quarantine.select("file_name", "line_no", "line")
+
+
+def backfill_older_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adopt snapshots stored without basket statistics and compute these as of their dates."""
+    feature_store = seeded_store(spark, tables_dir, "backfilled-store")
+    backfill.adopt_snapshots(feature_store, read_table(spark, tables_dir, "older_snapshots", FEATURE_SCHEMA))
+    return backfill.backfill_statistics(feature_store, clean_lines(spark, tables_dir))
 
 
 def build_and_serve(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ TABLES = (
     "invoice_lines",
     "export_files",
     "feature_snapshots",
+    "older_snapshots",
     "lookup_requests",
     "top_requests",
     "build_requests",
