@@ -8,6 +8,8 @@ the session's checkpoint directory and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rfmstore.operators import (
@@ -22,6 +24,8 @@ from rfmstore.sources.tables import read_table
 from rfmstore.sources.text_lines import read_numbered_lines
 from rfmstore.streaming import export_stream, invoice_streams
 
+log = logging.getLogger(__name__)
+
 # Snapshot used by the "features at a given time" jobs when none is passed.
 DEFAULT_AS_OF = "2024-06-30 00:00:00"
 
@@ -307,13 +311,28 @@ def top_by_rfm_score(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
 def top_customers_by_request(
     spark: SparkSession, tables_dir: str, store_path: str | None = None
 ) -> DataFrame:
-    """Every top-N request of the request table, answered from a store or the snapshot table."""
+    """Every top-N request of the request table, answered from a store or the snapshot table.
+
+    Requests that are not allowed are stored as a table, whose path is logged.
+    """
     requests = read_table(spark, tables_dir, "top_requests")
+    store_rejected_requests(requests)
     if store_path is None:
         return retrieval.top_customers_by_request(requests, _latest(spark, tables_dir))
     return retrieval.top_customers_by_request(requests, store.FeatureStore(spark, store_path).latest())
 
 
+def store_rejected_requests(requests: DataFrame) -> str | None:
+    """Store all top-N requests that are not allowed, with the reason; returns the table's path, if any."""
+    rejected = retrieval.rejected_top_requests(requests)
+    if rejected.isEmpty():
+        return None
+    path = scratch_path(requests.sparkSession, "rejected-top-requests")
+    rejected.write.parquet(path)
+    log.warning("some top-N requests were rejected; they are listed in %s", path)
+    return path
+
+
 def store_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, feature count and date of the latest snapshot."""
     return retrieval.store_summary(_latest(spark, tables_dir))

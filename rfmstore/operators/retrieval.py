@@ -1,15 +1,14 @@
 """Read queries over stored snapshots: lookups, top-N, distributions and history.
 
 Lookups compare keys exactly (no trimming, case folding or number parsing).
-Batch lookups are one join of the request table with the latest snapshot.  The
-requests for a key that holds more than a partition's share of them are dealt to
-all partitions, each with a copy of that customer's features.
+Batch lookups first reduce the latest snapshot to the requested customers, in place,
+and then join only these with the requests.  The requests for a key that holds more
+than a partition's share of them are dealt to all partitions, each with a copy of that
+customer's features.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +18,6 @@ from rfmstore.operators.ranking import ordinal_rank
 from rfmstore.schemas import FEATURE_COLUMNS, TOP_METRICS
 from rfmstore.session import shuffle_partitions
 
-log = logging.getLogger(__name__)
-
 # A top-N merges up to n rows of every partition in one task.  Beyond this many in
 # all, the whole table is ranked in a distributed way; both give the same rows.
 SELECTION_ROWS = 1_000_000
@@ -28,6 +25,9 @@ SELECTION_ROWS = 1_000_000
 # Ranked rows meet top-N requests by blocks of so many ranks.
 RANKS_PER_BLOCK = 100
 
+# Requested keys of up to so many bytes are sent to all executors.
+BROADCAST_KEY_BYTES = 64 << 20
+
 DEFAULT_TOP_N = 10
 DEFAULT_TOP_METRIC = "monetary"
 
@@ -42,6 +42,19 @@ def feature_lookup(latest: DataFrame, key: str) -> DataFrame:
     return unique_customers(latest.where(F.col("customer_id") == F.lit(key)))
 
 
+def requested_customers(requests: DataFrame, latest: DataFrame) -> DataFrame:
+    """The snapshot's rows of requested customers.
+
+    The keys go to where the snapshot lies, if their measured size allows it; otherwise the whole
+    snapshot is returned and meets the requests in a shuffled join.  The empty key matches nobody.
+    """
+    keys = requests.select("customer_id").where(F.col("customer_id") != F.lit("")).distinct()
+    size = keys.agg(F.sum(F.octet_length("customer_id") + 16)).first()[0] or 0
+    if size > BROADCAST_KEY_BYTES:
+        return latest.where(F.col("customer_id") != F.lit(""))
+    return latest.join(F.broadcast(keys), "customer_id", "left_semi")
+
+
 def join_hot_keys(requests: DataFrame, hits: DataFrame, spread_by: list[str]) -> DataFrame:
     """Left join on customer_id that deals the requests for a hot key to all partitions.
 
@@ -64,9 +77,7 @@ def join_hot_keys(requests: DataFrame, hits: DataFrame, spread_by: list[str]) ->
 def feature_lookup_batch(requests: DataFrame, latest: DataFrame) -> DataFrame:
     """Each request row, in request and position order, with ``found`` and the
     customer's features or nulls."""
-    hits = unique_customers(latest.where(F.col("customer_id") != F.lit(""))).withColumn(
-        "_hit", F.lit(True)
-    )
+    hits = unique_customers(requested_customers(requests, latest)).withColumn("_hit", F.lit(True))
     feature_cols = [c for c in FEATURE_COLUMNS if c != "customer_id"]
     joined = join_hot_keys(requests, hits, ["request_id", "position"])
     return joined.select(
@@ -80,12 +91,7 @@ def feature_lookup_batch(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
 def lookup_coverage(requests: DataFrame, latest: DataFrame) -> DataFrame:
     """Per request: keys asked (repeats count), found and not found."""
-    keys = (
-        latest.where(F.col("customer_id") != F.lit(""))
-        .select("customer_id")
-        .distinct()
-        .withColumn("_hit", F.lit(True))
-    )
+    keys = requested_customers(requests, latest.select("customer_id")).distinct().withColumn("_hit", F.lit(True))
     asked = requests.groupBy("request_id", "customer_id").agg(F.count(F.lit(1)).alias("_times"))
     joined = join_hot_keys(asked, keys, ["request_id"])
     hit = F.col("_hit").isNotNull()
@@ -145,9 +151,11 @@ def top_n(df: DataFrame, order: list[Column], n: int | None, rank_col: str = "ra
 
 
 def top_customers(latest: DataFrame, metric: str, n: int | None = DEFAULT_TOP_N) -> DataFrame:
-    """Top-N customers by one allowed metric: rank, key, metric, segment and spend."""
-    order = metric_order(metric)
-    ranked = top_n(unique_customers(latest), order, n)
+    """Top-N customers by one allowed metric: rank, key, metric, segment and spend.
+
+    A snapshot holds each customer once, so the selection runs where the rows lie.
+    """
+    ranked = top_n(latest, metric_order(metric), n)
     extra = [] if metric == "monetary" else ["monetary"]
     return ranked.select("rank", "customer_id", metric, "segment", *extra).orderBy("rank")
 
@@ -181,29 +189,23 @@ TOP_REQUEST_SCHEMA = T.StructType(
 
 
 def top_customers_by_request(requests: DataFrame, latest: DataFrame) -> DataFrame:
-    """Answer every top-N request; requests with a metric not allowed give no rows.
+    """Answer every top-N request; requests with a metric not allowed give no rows
+    (see ``rejected_top_requests``).
 
     Each allowed metric is ranked once, up to the largest ``n`` asked for it,
     and each request meets the blocks of ranks that it reaches into.
     """
     spark = latest.sparkSession
     reqs = normalized_top_requests(requests)
-    rejected = rejected_top_requests(requests).select("request_id", "metric").limit(20).collect()
-    if rejected:
-        log.warning(
-            "rejected top-N requests (metric not allowed), the first up to 20: %s",
-            ", ".join(f"{r['request_id']}:{r['metric']!r}" for r in rejected),
-        )
     valid = reqs.where(F.col("metric").isin(*TOP_METRICS) & (F.col("n") > 0))
     widest = {r["metric"]: r["max_n"] for r in valid.groupBy("metric").agg(F.max("n").alias("max_n")).collect()}
-    customers = unique_customers(latest)
-    everyone = F.lit(customers.count())
+    everyone = F.lit(latest.count())
     block = lambda rank: F.call_function("div", rank - 1, F.lit(RANKS_PER_BLOCK))
     parts = []
     for metric in TOP_METRICS:
         if metric not in widest:
             continue
-        ranked = top_n(customers, metric_order(metric), widest[metric]).select(
+        ranked = top_n(latest, metric_order(metric), widest[metric]).select(
             "rank",
             "customer_id",
             F.col(metric).cast("double").alias("metric_value"),

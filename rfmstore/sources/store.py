@@ -134,7 +134,7 @@ class FeatureStore:
                 .option("basePath", self.path(view))
                 .parquet(self.path(view))
             )
-            if df.inputFiles() == []:
+            if df.isEmpty():
                 raise EmptyStoreError(f"no snapshot stored for {view} under {self.root}")
         except AnalysisException as err:
             if _is_missing_path(err):

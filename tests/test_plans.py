@@ -64,3 +64,24 @@ def test_latest_snapshot_prunes_partitions(spark, tmp_path, capsys):
 def test_rank_offsets_are_broadcast(spark, small_tables, capsys):
     text = plan_text(jobs.ordinal_rank_by_frequency(spark, small_tables), capsys)
     assert "BroadcastHashJoin" in text
+
+
+def test_top_customers_are_chosen_where_they_lie(spark, small_tables, capsys):
+    text = plan_text(jobs.top_by_monetary(spark, small_tables), capsys)
+    assert "TakeOrderedAndProject" in text and "hashpartitioning(customer_id" not in text
+
+
+@pytest.mark.parametrize("job", [jobs.feature_lookup_batch, jobs.lookup_coverage])
+def test_lookups_do_not_move_the_snapshot(spark, small_tables, job):
+    plan = job(spark, small_tables)._jdf.queryExecution().executedPlan().toString().splitlines()
+    start = next(i for i, line in enumerate(plan) if "BroadcastHashJoin" in line and "LeftSemi" in line)
+    scan = next(i for i in range(start, len(plan)) if "FileScan" in plan[i])
+    assert not any("Exchange" in line for line in plan[start:scan])
+
+
+def test_every_rejected_request_is_stored(spark):
+    rows = [(i, 3, "spend") for i in range(40)] + [(99, 3, "monetary"), (100, None, None)]
+    requests = spark.createDataFrame(rows, "request_id long, n long, metric string")
+    stored = spark.read.parquet(jobs.store_rejected_requests(requests))
+    assert sorted(r.request_id for r in stored.collect()) == list(range(40))
+    assert jobs.store_rejected_requests(requests.where("request_id > 98")) is None
