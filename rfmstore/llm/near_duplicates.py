@@ -2,16 +2,15 @@
 
 Each document is a set of word shingles. In several independent trees a document goes to the node
 of the shingle with the smallest hash, so two documents meet with a chance that grows with their
-similarity. Small nodes are compared exhaustively. Large ones compare all members with two of
-their documents and branch once more, each member into several nodes. Where such a node is still
-large and its members are not yet one group, they are compared exhaustively in pairs of blocks.
-Every link is confirmed on the full sets.
+similarity. Small nodes are compared exhaustively; large ones compare all members with two of their
+documents. Only where the members of a large node are not one group by then do they branch once more,
+each into several nodes. What is still large and undecided is compared exhaustively in pairs of
+blocks. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ BRANCHES = 3
 HASHES = 1 + BRANCHES  # of a tree: for its first nodes, and for every branch
 SMALL_NODE = 48
 BLOCK_DOCS = 2048
+BLOCK_SHINGLES = 1 << 22
 PIECE_BYTES = 1 << 20
 LIKELY = 0.7
 POSSIBLE = 0.55  # five standard errors below a similarity of 0.8
@@ -83,38 +83,54 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, stop - start)
 
 
-def candidate_pairs(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs (a, b), a < b, that some tree brings together, and the nodes left to compare.
-
-    A node's first document meets all its members; in small nodes all members meet. In larger
-    ones they also meet one drawn at random for each node, and branch. Members of branches that
-    are still large are returned as (place, node, doc_id); place numbers the branches of all trees.
-    """
+def first_nodes(sketches: DataFrame) -> DataFrame:
+    """Each document in one node of every tree, with the hashes that it would branch by."""
     trees = F.array(*[
         F.struct(F.lit(t).alias("place"), F.xxhash64(F.lit(t), F.col("minima")[t * HASHES]).alias("node"),
                  F.slice("minima", t * HASHES + 2, BRANCHES).alias("branches"))
         for t in range(TREES)])
-    rows = sketches.select("doc_id", F.inline(trees))
-    pairs = []
-    for level in range(2):
-        nodes = rows.groupBy("node").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("first"),
-            F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("any"))
-        rows = cut_lineage(rows.join(nodes.where("size > 1"), "node"))
-        pairs.append(rows.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-        large = rows.where((F.col("size") > SMALL_NODE) & (F.col("doc_id") != F.col("any")))
-        pairs.append(large.select(F.least("any", "doc_id").alias("a"), F.greatest("any", "doc_id").alias("b")))
-        small = rows.where((F.col("size") > 2) & (F.col("size") <= SMALL_NODE))
-        members = small.groupBy("node").agg(F.collect_list("doc_id").alias("members"))
-        all_pairs = members.select("members", F.explode("members").alias("a")).select(
-            "a", F.explode("members").alias("b"))
-        pairs.append(all_pairs.where("a < b"))
-        rows = rows.where(F.col("size") > SMALL_NODE)
-        if level == 0:
-            rows = rows.select("doc_id", "place", "node", F.posexplode("branches").alias("n", "minimum")).select(
-                "doc_id", (F.col("place") * BRANCHES + F.col("n")).alias("place"),
-                F.xxhash64("node", "n", "minimum").alias("node"))
-    return reduce(DataFrame.unionByName, pairs).distinct(), rows.select("place", "node", "doc_id")
+    return sketches.select("doc_id", F.inline(trees))
+
+
+def branched(rows: DataFrame) -> DataFrame:
+    """Each row in BRANCHES nodes further down; place numbers the branches of all trees."""
+    return rows.select("doc_id", "place", "node", F.posexplode("branches").alias("n", "minimum")).select(
+        "doc_id", (F.col("place") * BRANCHES + F.col("n")).alias("place"), F.xxhash64("node", "n", "minimum").alias("node"))
+
+
+def meetings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b), a < b, that some node brings together, and the rows of large nodes.
+
+    A node's first document meets all its members, and in small nodes all members meet. In larger
+    ones they also meet one drawn at random for each node.
+    """
+    nodes = rows.groupBy("node").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("first"),
+        F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("any"))
+    rows = cut_lineage(rows.join(nodes.where("size > 1"), "node"))
+    with_first = rows.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    large = rows.where(F.col("size") > SMALL_NODE)
+    with_any = large.where("doc_id != any").select(F.least("any", "doc_id").alias("a"), F.greatest("any", "doc_id").alias("b"))
+    small = rows.where((F.col("size") > 2) & (F.col("size") <= SMALL_NODE))
+    members = small.groupBy("node").agg(F.collect_list("doc_id").alias("members"))
+    everyone = members.select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
+    pairs = with_first.unionByName(with_any).unionByName(everyone.where("a < b")).distinct()
+    return pairs, large.drop("size", "first", "any")
+
+
+def undecided(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of nodes whose members are in more than one group (a, label), with their group."""
+    members = rows.join(groups.select(F.col("a").alias("doc_id"), "label"), "doc_id", "left").withColumn(
+        "group", F.coalesce("label", "doc_id")).drop("label")
+    parted = members.groupBy("node").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    return cut_lineage(members.join(parted.where("least < most").select("node"), "node"))
+
+
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are not in one group yet."""
+    group_of = lambda name: groups.select(F.col("a").alias(name), F.col("label").alias(f"group_{name}"))
+    return pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(
+        ~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b")
 
 
 def shared_minima(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -193,24 +209,20 @@ def links_between(table: pa.Table, words: int, percent: int) -> pa.Table:
 
 
 def links_in_large_nodes(
-    nodes: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int
+    members: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int
 ) -> DataFrame:
-    """The links (a, b) still missing between members of large nodes (place, node, doc_id).
+    """The links (a, b) still missing between members (place, node, doc_id, group) of large nodes.
 
-    Nodes whose members all are in one group (a, label) are complete. The others are dealt into
-    blocks of about BLOCK_DOCS, and every pair of blocks is compared on its own.
+    The members are dealt into blocks of bounded size, and every pair of blocks is compared on its own.
     """
-    members = nodes.join(groups.select(F.col("a").alias("doc_id"), "label"), "doc_id", "left").select(
-        "place", "node", "doc_id", F.coalesce("label", "doc_id").alias("group"))
-    parted = members.groupBy("node").agg(
-        F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"),
-        F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    dealt = cut_lineage(members.join(parted.select("node", "blocks"), "node").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id", "node"), "blocks").cast("int")))
+    sized = members.join(sketches.select("doc_id", "n_shingles"), "doc_id")
+    share = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    parts = sized.groupBy("node").agg(F.ceil(share).cast("int").alias("blocks"))
+    dealt = members.join(parts, "node").withColumn("block", F.pmod(F.xxhash64("doc_id", "node"), "blocks").cast("int"))
     every = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "place", "node", "doc_id", "group", "block",
         F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-    wanted = dealt.select("doc_id").distinct()
+    wanted = members.select("doc_id").distinct()
     contents = sketches.join(wanted, "doc_id", "left_semi").select("doc_id", "minima").join(
         docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "doc_id")
     compare = lambda table: links_between(table, words, percent)
@@ -234,6 +246,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             return labels
 
 
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (a, label) after more links (a, b)."""
+    links = cut_lineage(links)
+    if links.isEmpty():
+        return groups
+    return smallest_reachable(links.unionByName(groups.select("a", F.col("label").alias("b"))))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are at least ``percent`` % similar.
 
@@ -244,27 +264,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     document). A null id is linked with nothing and kept; rows that share an id are one
     document. Other columns are ignored.
 
-    A pair of similarity 0.8 is missed by all trees with a chance below 1e-10, however many
-    documents resemble it.
+    A pair of similarity 0.8 is missed with a chance of about four in a million, however many
+    documents resemble it: its hashes then suggest a similarity below POSSIBLE.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = cut_lineage(docs.where("doc_id is not null").mapInArrow(sketch_batches(words), SKETCH))
     sets = sketches.groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("a"))
     copies = sketches.join(sets, ["low", "high", "n_shingles"]).select("a", F.col("doc_id").alias("b"))
-    single = sketches.select("doc_id", "minima").join(sets.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    candidates, large = candidate_pairs(single)
-    pairs = cut_lineage(shared_minima(candidates, single).where(F.col("estimate") >= POSSIBLE))
+    single = sketches.select("doc_id", "n_shingles", "minima").join(sets.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
+    met, large = meetings(first_nodes(single))
+    pairs = cut_lineage(shared_minima(met, single).where(F.col("estimate") >= POSSIBLE))
     first = pairs.where(F.col("estimate") >= LIKELY).groupBy("b").agg(F.min("a").alias("a"))
     links = cut_lineage(confirm(first, docs, words, percent))
-    groups = smallest_reachable(links)
-    group_of = lambda name: groups.select(F.col("a").alias(name), F.col("label").alias(f"group_{name}"))
-    apart = pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(
-        ~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)))
-    links = cut_lineage(links.unionByName(confirm(apart, docs, words, percent)).unionByName(copies.where("a < b")))
-    groups = smallest_reachable(links)
-    more = cut_lineage(links_in_large_nodes(large, groups, single, docs, words, percent))
-    if not more.isEmpty():
-        groups = smallest_reachable(links.unionByName(more))
+    rest = confirm(apart(pairs, smallest_reachable(links)), docs, words, percent)
+    groups = smallest_reachable(links.unionByName(rest).unionByName(copies.where("a < b")))
+    # Going on costs nothing for nodes that turned out to be one group.
+    large = undecided(large, groups)
+    if not large.isEmpty():
+        met, large = meetings(branched(large))
+        likely = shared_minima(apart(met, groups), single).where(F.col("estimate") >= POSSIBLE)
+        groups = joined(groups, confirm(likely, docs, words, percent))
+        groups = joined(groups, links_in_large_nodes(undecided(large, groups), single, docs, words, percent))
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return (
         docs.select("doc_id").join(sizes, "doc_id", "left")
