@@ -26,6 +26,7 @@ SMALL_NODE = 48
 BLOCK_DOCS = 2048
 BLOCK_SHINGLES = 1 << 22
 PIECE_BYTES = 1 << 20
+BROADCAST_IDS = 1 << 23  # documents to compare, up to which the others are left where they lie
 LIKELY = 0.7
 POSSIBLE = 0.55  # five standard errors below a similarity of 0.8
 SKETCH = "doc_id long, n_shingles long, low long, high long, minima array<int>"
@@ -142,6 +143,11 @@ def shared_minima(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         "a", "b", (equal / F.lit(float(TREES * HASHES))).alias("estimate"))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these distinct ids; if the ids are too many to broadcast, all documents."""
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= BROADCAST_IDS else docs
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
@@ -159,8 +165,11 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                     keep.append(100 * both >= percent * (len(first) + len(second) - both))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    joined = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a")
+    pairs = cut_lineage(pairs.select("a", "b"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = texts_of(docs, ids)
+    side = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    joined = pairs.join(side("b"), "b").join(side("a"), "a")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
@@ -224,7 +233,7 @@ def links_in_large_nodes(
         F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     wanted = members.select("doc_id").distinct()
     contents = sketches.join(wanted, "doc_id", "left_semi").select("doc_id", "minima").join(
-        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "doc_id")
+        texts_of(docs, wanted), "doc_id")
     compare = lambda table: links_between(table, words, percent)
     return every.join(contents, "doc_id").groupBy("node", "left", "right").applyInArrow(compare, "a long, b long")
 
