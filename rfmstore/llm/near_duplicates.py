@@ -131,7 +131,7 @@ def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs (a, b) that are not in one group yet."""
     group_of = lambda name: groups.select(F.col("a").alias(name), F.col("label").alias(f"group_{name}"))
     return pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(
-        ~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b")
+        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
 def shared_minima(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def shared_minima(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these distinct ids; if the ids are too many to broadcast, all documents."""
+    """The documents with these ids; if the ids are too many to broadcast, all documents."""
     return docs.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= BROADCAST_IDS else docs
 
 
@@ -166,7 +166,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = cut_lineage(pairs.select("a", "b"))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     needed = texts_of(docs, ids)
     side = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     joined = pairs.join(side("b"), "b").join(side("a"), "a")
@@ -244,9 +244,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     edges = cut_lineage(both.distinct())
     labels = cut_lineage(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("label")))
     while True:
-        near = edges.join(labels.select(F.col("a").alias("b"), "label"), "b").groupBy("a").agg(
-            F.min("label").alias("near"))
-        closer = labels.join(near, "a").select("a", F.least("label", "near").alias("label"), F.col("label").alias("old"))
+        near = edges.join(labels.select(F.col("a").alias("b"), "label"), "b").select("a", "label")
+        own = labels.select("a", "label", F.col("label").alias("old"))
+        closer = near.unionByName(own, allowMissingColumns=True).groupBy("a").agg(
+            F.min("label").alias("label"), F.max("old").alias("old"))
         jump = labels.select(F.col("a").alias("label"), F.col("label").alias("beyond"))
         closer = cut_lineage(closer.join(jump, "label", "left").select(
             "a", F.least("label", F.coalesce("beyond", "label")).alias("label"), "old"))
@@ -285,7 +286,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = cut_lineage(shared_minima(met, single).where(F.col("estimate") >= POSSIBLE))
     first = pairs.where(F.col("estimate") >= LIKELY).groupBy("b").agg(F.min("a").alias("a"))
     links = cut_lineage(confirm(first, docs, words, percent))
-    rest = confirm(apart(pairs, smallest_reachable(links)), docs, words, percent)
+    linked = links.select(F.col("b").alias("a"), F.col("a").alias("label"))  # one link for each document
+    rest = confirm(apart(pairs, linked), docs, words, percent)
     groups = smallest_reachable(links.unionByName(rest).unionByName(copies.where("a < b")))
     # Going on costs nothing for nodes that turned out to be one group.
     large = undecided(large, groups)
