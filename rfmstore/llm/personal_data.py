@@ -59,7 +59,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             done = match.end()
             found.append((0, start, done))
     for match in ADDRESS.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((1, *match.span()))
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -178,7 +179,7 @@ def train_field(docs: DataFrame, most_rows: int = 20_000) -> MentionField:
     """
     texts = docs.where("text is not null").select("doc_id", "text")
     share = min(1.0, most_rows / max(1, docs.count()))
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < int(share * (1 << 50))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()

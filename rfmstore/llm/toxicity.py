@@ -163,7 +163,7 @@ def train_toxicity(
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select(
         F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int"))
     share = min(1.0, most_rows / max(1, labels.count()))
-    picked = F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    picked = F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 50)) < int(share * (1 << 50))
     texts = docs.where("text is not null").select("doc_id", "text")
     rows = texts.join(F.broadcast(labels.where(picked)), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
     rows = rows.persist()

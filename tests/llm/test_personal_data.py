@@ -74,3 +74,10 @@ def test_redaction_keeps_columns(spark):
     assert clean.columns == docs.columns
     assert sorted(str(r.text) for r in clean.collect()) == ["None", "at <email>"]
     assert redact_personal_data(spark.createDataFrame([], schema), MentionField({})).count() == 0
+
+
+def test_long_runs_of_zeros():
+    """A made-up address whose first part has more digits than Python turns into a number."""
+    zeros = "0" * 10_000
+    assert pattern_spans(f"{zeros}1.2.3.4")[0] == (1, 0, len(zeros) + 7)
+    assert not [span for span in pattern_spans(f"1{zeros}.2.3.4") if span[0] == 1]
