@@ -87,16 +87,16 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def first_nodes(sketches: DataFrame) -> DataFrame:
     """Each document in one node of every tree, with the hashes that it would branch by."""
     trees = F.array(*[
-        F.struct(F.lit(t).alias("place"), F.xxhash64(F.lit(t), F.col("minima")[t * HASHES]).alias("node"),
+        F.struct(F.xxhash64(F.lit(t), F.col("minima")[t * HASHES]).alias("node"),
                  F.slice("minima", t * HASHES + 2, BRANCHES).alias("branches"))
         for t in range(TREES)])
     return sketches.select("doc_id", F.inline(trees))
 
 
 def branched(rows: DataFrame) -> DataFrame:
-    """Each row in BRANCHES nodes further down; place numbers the branches of all trees."""
-    return rows.select("doc_id", "place", "node", F.posexplode("branches").alias("n", "minimum")).select(
-        "doc_id", (F.col("place") * BRANCHES + F.col("n")).alias("place"), F.xxhash64("node", "n", "minimum").alias("node"))
+    """Each row in BRANCHES nodes further down."""
+    return rows.select("doc_id", "node", F.posexplode("branches").alias("n", "minimum")).select(
+        "doc_id", F.xxhash64("node", "n", "minimum").alias("node"))
 
 
 def meetings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -174,12 +174,11 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
 
 
 def links_between(table: pa.Table, words: int, percent: int) -> pa.Table:
-    """Links that join the groups of two blocks of one node, or of one block with itself.
+    """Links that join the groups of two blocks, or of one block with itself.
 
-    Documents that already are in one group are not compared, nor are those that an earlier
-    branch has brought together.
+    Documents that already are in one group are not compared.
     """
-    place, left, right = (table[x][0].as_py() for x in ("place", "left", "right"))
+    left, right = (table[x][0].as_py() for x in ("left", "right"))
     ids, groups, block = (table[x].to_numpy().copy() for x in ("doc_id", "group", "block"))
     minima = table["minima"].combine_chunks().flatten().to_numpy().reshape(-1, TREES * HASHES).T.copy()
     sets = shingle_sets(table["text"].combine_chunks(), words)
@@ -192,14 +191,9 @@ def links_between(table: pa.Table, words: int, percent: int) -> pa.Table:
     for start in range(0, len(rows), 128):
         some = rows[start : start + 128]
         equal = np.zeros((len(some), len(others)), np.uint8)
-        met = np.zeros(equal.shape, bool)
-        for tree in range(TREES):
-            same = [minima[tree * HASHES + n][some][:, None] == minima[tree * HASHES + n][others] for n in range(HASHES)]
-            for n, x in enumerate(same):
-                equal += x
-                if n and tree * BRANCHES + n - 1 < place:
-                    met |= same[0] & x
-        near = (equal >= POSSIBLE * TREES * HASHES) & ~met
+        for hashes in minima:
+            equal += hashes[some][:, None] == hashes[others]
+        near = equal >= POSSIBLE * TREES * HASHES
         for row, possible in zip(some.tolist(), near):
             partners = others[possible & (groups[others] != groups[row])]
             partners = partners[partners > row] if left == right else partners
@@ -220,22 +214,32 @@ def links_between(table: pa.Table, words: int, percent: int) -> pa.Table:
 def links_in_large_nodes(
     members: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int
 ) -> DataFrame:
-    """The links (a, b) still missing between members (place, node, doc_id, group) of large nodes.
+    """The links (a, b) still missing between members (node, doc_id, group) of large nodes.
 
-    The members are dealt into blocks of bounded size, and every pair of blocks is compared on its own.
+    Nodes with the same largest group are taken together, so its members are not copied for each.
+    They are dealt into blocks of bounded size, the other documents into blocks of their own, which
+    meet all blocks; the largest group's blocks need not meet each other.
     """
-    sized = members.join(sketches.select("doc_id", "n_shingles"), "doc_id")
-    share = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    parts = sized.groupBy("node").agg(F.ceil(share).cast("int").alias("blocks"))
-    dealt = members.join(parts, "node").withColumn("block", F.pmod(F.xxhash64("doc_id", "node"), "blocks").cast("int"))
-    every = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "place", "node", "doc_id", "group", "block",
+    largest = members.groupBy("node", "group").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.max(F.struct("n", "group")).alias("most")).select("node", F.col("most.group").alias("host"))
+    gathered = cut_lineage(members.join(largest, "node").select("host", "doc_id", "group").distinct())
+    at_home = F.col("group") == F.col("host")
+    sized = gathered.join(sketches.select("doc_id", "n_shingles"), "doc_id")
+    share = lambda which: F.ceil(F.greatest(
+        F.count_if(which) / BLOCK_DOCS, F.sum(F.when(which, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+    parts = sized.groupBy("host").agg(share(~at_home).alias("guests"), share(at_home).alias("homes"))
+    dealt = lambda blocks: F.pmod(F.xxhash64("doc_id", "host"), blocks).cast("int")
+    placed = gathered.join(parts, "host").withColumn(
+        "block", F.when(at_home, F.col("guests") + dealt("homes")).otherwise(dealt("guests")))
+    last = F.when(at_home, F.col("guests") - 1).otherwise(F.col("guests") + F.col("homes") - 1)
+    every = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
+        "host", "doc_id", "group", "block",
         F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-    wanted = members.select("doc_id").distinct()
+    wanted = gathered.select("doc_id").distinct()
     contents = sketches.join(wanted, "doc_id", "left_semi").select("doc_id", "minima").join(
         texts_of(docs, wanted), "doc_id")
     compare = lambda table: links_between(table, words, percent)
-    return every.join(contents, "doc_id").groupBy("node", "left", "right").applyInArrow(compare, "a long, b long")
+    return every.join(contents, "doc_id").groupBy("host", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
