@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from array import array
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -56,10 +60,10 @@ TEMPLATES = {
     "an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
     "specific language governing permissions and limitations under the License. "
     "Licensed under the Apache License, Version 2.0. You may not use this file except in compliance with the License.",
-    "BSD-2-Clause": REDISTRIBUTION + DISCLAIMER + "Released under the BSD 2-Clause License.",
-    "BSD-3-Clause": REDISTRIBUTION + "3. Neither the name of the copyright holder nor the names of its contributors may be "
+    "BSD-2-Clause": "Released under the BSD 2-Clause License. " + REDISTRIBUTION + DISCLAIMER,
+    "BSD-3-Clause": "Released under the BSD 3-Clause License. " + REDISTRIBUTION + "3. Neither the name of the copyright holder nor the names of its contributors may be "
     "used to endorse or promote products derived from this software without specific prior written permission. "
-    + DISCLAIMER + "Released under the BSD 3-Clause License.",
+    + DISCLAIMER,
     "CC-BY-4.0": commons_notice("Attribution", "BY"),
     "CC-BY-NC-4.0": commons_notice("Attribution-NonCommercial", "BY-NC"),
     "CC-BY-NC-ND-4.0": commons_notice("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
@@ -97,9 +101,24 @@ DECISIVE = frozenset(
 VERSION = re.compile(r"v?([0-9]{1,2}(?:\.[0-9]+)*?)(?:\.0)?")
 BSD = {"BSD-2-Clause", "BSD-3-Clause"}  # alike but for this clause:
 NAME_CLAUSE = re.compile(r"neither\s+the\s+names?\s+of", re.I)
+CLAUSE_REACH = 2000  # characters after a notice in which that clause is looked for
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
-LONGEST_LINE = 2000  # longer ones are judged by the sentence
-FINDING = "struct<start: long, stop: long, licence: string, saved: double, missing: array<string>, extra: array<string>>"
+PIECE_END = re.compile(r"\n|[.!?;:](?=\s)")
+LONGEST_PIECE = 300  # characters; more without a line break or punctuation is cut between words
+OWNER = re.compile(r"copyright|\(c\)|©|all rights reserved", re.I)  # lines that may stand within a notice
+OWNER_PIECES = 12  # so many pieces in a row may be blank or name an owner
+FINDING = ("struct<start: long, stop: long, licence: string, alternatives: array<string>, saved: double, "
+           "missing: array<string>, extra: array<string>>")
+
+
+class Match(NamedTuple):
+    """A recognised block: its licence, others that fit as well, and how block and wording differ."""
+
+    licence: str
+    alternatives: list[str]
+    saved: float
+    missing: list[str]
+    extra: list[str]
 
 
 class LicenceMatcher:
@@ -110,46 +129,50 @@ class LicenceMatcher:
         self.alone = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.given = {}
         self.words = {name: WORD.findall(text.lower()) for name, text in templates.items()}
+        self.triples = {name: set(triples(words)) for name, words in self.words.items()}
+        self.longest = 2 * max(map(len, templates.values()), default=0)  # no longer block can match
         for name, text in templates.items():
             wording = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.given[name] = zstandard.ZstdCompressor(level=3, dict_data=wording, write_content_size=False, write_dict_id=False)
-        self.seen: dict[str, tuple | None] = {}
+        self.seen: dict[str, Match | None] = {}
 
-    def identify(self, block: str) -> tuple[str, float, list[str], list[str]] | None:
-        """Licence, share of bytes saved, and the block's missing and extra words, or None."""
+    def identify(self, block: str) -> Match | None:
+        """The licence whose wording the block is, or None."""
         if block not in self.seen:
             if len(self.seen) > 10_000:
                 self.seen.clear()
             self.seen[block] = self._identify(block)
         return self.seen[block]
 
-    def _identify(self, block: str) -> tuple[str, float, list[str], list[str]] | None:
-        data = block.encode()
+    def _identify(self, block: str) -> Match | None:
+        data = block.encode(errors="replace")
         size = len(self.alone.compress(data))
         saved = {name: 1 - len(packer.compress(data)) / size for name, packer in self.given.items()}
+        words = WORD.findall(block.lower())
         best = []
         for name in sorted(saved, key=lambda n: (-saved[n], n)):
             if saved[name] < self.least_saved:
                 break
-            missing, extra = self.differences(name, block)
-            if contradict(missing, extra):
+            missing, extra = self.differences(name, words)
+            if contradict(set(missing) - set(words), set(extra) - set(self.words[name])):
                 continue
-            if len(missing) + len(extra) <= self.most_different * len(WORD.findall(block)):
+            if len(missing) + len(extra) <= self.most_different * len(words):
                 best.append((len(missing) + len(extra), -saved[name], name, missing, extra))
         if not best:
             return None
-        _, less, name, missing, extra = min(best)
-        return name, -less, missing, extra
+        different, less, name, missing, extra = min(best)
+        alternatives = sorted(other[2] for other in best if other[0] == different and other[2] != name)
+        return Match(name, alternatives, -less, missing, extra)
 
-    def differences(self, name: str, block: str) -> tuple[list[str], list[str]]:
+    def differences(self, name: str, words: list[str]) -> tuple[list[str], list[str]]:
         """Words that the matched stretch of the template has and the block lacks, and the reverse."""
-        wording, words = self.words[name], WORD.findall(block.lower())
+        wording = self.words[name]
         same = [m for m in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if m.size]
         if not same:
             return wording, words
         longest = max(same, key=lambda m: m.size)
         start, spare = longest.a - longest.b, len(words) // 5
-        stretch = wording[max(0, start - spare) : start + len(words) + spare]
+        stretch = wording[max(0, start - spare) : max(0, start + len(words) + spare)]
         missing, extra = [], []
         for kind, a, b, c, d in SequenceMatcher(None, stretch, words, autojunk=False).get_opcodes():
             around = kind == "delete" and c in (0, len(words))  # wording before or after the block
@@ -158,54 +181,109 @@ class LicenceMatcher:
                 extra += words[c:d]
         return missing, extra
 
+    def blocks_around(self, text: str, ends: Sequence[int], at: int, floor: int) -> list[tuple[int, int]]:
+        """Stretches of text that may be one notice, longest first.
+
+        Beside the piece ``at`` and its line, these are the neighbouring pieces, across line breaks,
+        that continue a template's wording, up to the template's length.
+        """
+        start_of = lambda piece: max(floor, ends[piece - 1] if piece else 0)
+        words: dict[int, list[str]] = {}
+
+        def words_of(piece: int) -> list[str]:
+            if piece not in words:
+                words[piece] = WORD.findall(text[start_of(piece) : ends[piece]].lower())
+            return words[piece]
+
+        def reach(template: str, step: int) -> int:
+            known, room = self.triples[template], 1.25 * len(self.words[template])
+            edge, beside, piece = at, words_of(at), at + step
+            while 0 <= piece < len(ends) and ends[piece] > floor and abs(piece - edge) <= OWNER_PIECES and room > 0:
+                here = words_of(piece)
+                joined = beside[-2:] + here if step > 0 else here + beside[:2]
+                if here and explained(joined, known):
+                    edge, beside, room = piece, joined, room - len(here)
+                elif here and not names_owner(text, start_of(piece), ends[piece]):
+                    break
+                piece += step
+            return edge
+
+        line = max(floor, text.rfind("\n", 0, ends[at] - 1) + 1), text.find("\n", ends[at] - 1)
+        spans = {(start_of(at), ends[at]), (line[0], line[1] if line[1] >= 0 else len(text))}
+        for template, known in self.triples.items():
+            if len(words_of(at)) < 3 or explained(words_of(at), known):
+                spans.add((start_of(reach(template, -1)), ends[reach(template, 1)]))
+        trimmed = {trim(text, *span) for span in spans if span[1] - span[0] <= self.longest}
+        return sorted(trimmed, key=lambda span: (span[0] - span[1], span))
+
     def find(self, text: str | None) -> list[dict]:
-        """Every notice of a text: sentences around a cue that a licence's wording explains."""
-        found, done = [], 0
+        """Every notice of a text: stretches around a cue that a licence's wording explains."""
+        found, done, ends = [], 0, None
         for cue in CUE.finditer(text or ""):
             if cue.start() < done:
                 continue
-            near, far = max(0, cue.start() - LONGEST_LINE), min(len(text), cue.end() + LONGEST_LINE)
-            start = max(text.rfind("\n", near, cue.start()) + 1, near, done)
-            stop = text.find("\n", cue.end(), far)
-            stop = far if stop < 0 else stop
-            for block in blocks_around(text, start, stop, cue.start()):
-                if match := self.identify(text[slice(*block)]):
-                    name, saved, missing, extra = match
-                    if name in BSD and BSD <= self.words.keys() and "clause" not in text[slice(*block)].lower():
-                        named = NAME_CLAUSE.search(text, block[0], block[1] + LONGEST_LINE)
-                        name = "BSD-3-Clause" if named else "BSD-2-Clause"
-                    found.append({"start": block[0], "stop": block[1], "licence": name, "saved": saved,
-                                  "missing": missing, "extra": extra})
-                    done = block[1]
+            ends = piece_ends(text) if ends is None else ends
+            at = bisect_right(ends, cue.start())
+            floor = found[-1]["stop"] if found else 0
+            done = ends[at]
+            for start, stop in self.blocks_around(text, ends, at, floor):
+                if match := self.identify(text[start:stop]):
+                    if match.licence in BSD and BSD <= self.words.keys() and "clause" not in text[start:stop].lower():
+                        named = NAME_CLAUSE.search(text, start, stop + CLAUSE_REACH)
+                        match = match._replace(licence="BSD-3-Clause" if named else "BSD-2-Clause", alternatives=[])
+                    found.append({"start": start, "stop": stop} | match._asdict())
+                    done = stop
                     break
         return found
 
 
-def contradict(missing: list[str], extra: list[str]) -> bool:
+def triples(words: list[str]) -> Iterator[tuple[str, str, str]]:
+    return zip(words, words[1:], words[2:])
+
+
+def explained(words: list[str], known: set[tuple[str, str, str]]) -> bool:
+    """Whether most three-word sequences are known."""
+    return len(words) > 2 and sum(t in known for t in triples(words)) >= 0.6 * (len(words) - 2)
+
+
+def contradict(missing: set[str], extra: set[str]) -> bool:
     """Whether differing words mean another licence, or another version of it."""
     versions = lambda words: {m[1] for m in map(VERSION.fullmatch, words) if m}
     ours, theirs = versions(missing), versions(extra)
-    return not DECISIVE.isdisjoint(missing + extra) or bool(ours and theirs and ours != theirs)
+    return not DECISIVE.isdisjoint(missing | extra) or bool(ours and theirs and ours != theirs)
+
+
+def names_owner(text: str, start: int, stop: int) -> bool:
+    """Whether a piece, or its line before it, names who owns the work."""
+    nearest = max(0, start - LONGEST_PIECE)
+    line = text.rfind("\n", nearest, start) + 1
+    return OWNER.search(text, line or nearest, stop) is not None
+
+
+def piece_ends(text: str) -> array:
+    """Where each piece of a text ends: at line breaks and punctuation, else between words."""
+    ends, last = array("q"), 0
+    for stop in chain((m.end() for m in PIECE_END.finditer(text)), [len(text)]):
+        while stop - last > LONGEST_PIECE and (cut := text.find(" ", last + LONGEST_PIECE, stop)) >= 0:
+            ends.append(cut)
+            last = cut
+        if stop > last:
+            ends.append(stop)
+            last = stop
+    return ends
 
 
-def blocks_around(text: str, start: int, stop: int, cue: int) -> Iterator[tuple[int, int]]:
-    """The line around a cue if it is short, then the sentence around it."""
-    if stop - start <= LONGEST_LINE:
-        yield start, stop
-    first = max(start, cue - 1000)
-    ends = [m.end() for m in re.finditer(r"[.!?](?=\s)", text[first:cue])]
-    begin = first + ends[-1] if ends else first
-    while begin < cue and text[begin].isspace():
-        begin += 1
-    after = re.compile(r"[.!?](?=\s|$)").search(text, cue, min(stop, cue + 1000))
-    yield begin, after.end() if after else min(stop, cue + 1000)
+def trim(text: str, start: int, stop: int) -> tuple[int, int]:
+    block = text[start:stop]
+    return start + len(block) - len(block.lstrip()), stop - len(block) + len(block.rstrip())
 
 
 def find_licences(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
     """Licence notices of every document: doc_id and licences, a list that is often empty.
 
-    Each finding has its place in characters, the licence, the share of compressed bytes that
-    the licence's wording saves, and the words by which notice and wording differ. Null texts
+    Each finding has its place in characters, the licence, others that the notice's words fit as
+    well (such as other versions, if it names none), the share of compressed bytes that the
+    licence's wording saves, and the words by which notice and wording differ. Null texts
     have none; other columns are ignored.
     """
     templates = dict(templates)
@@ -213,8 +291,8 @@ def find_licences(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) ->
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = LicenceMatcher(templates)
         kind = pa.list_(pa.struct([
-            ("start", pa.int64()), ("stop", pa.int64()), ("licence", pa.string()), ("saved", pa.float64()),
-            ("missing", pa.list_(pa.string())), ("extra", pa.list_(pa.string()))]))
+            ("start", pa.int64()), ("stop", pa.int64()), ("licence", pa.string()),
+            ("alternatives", pa.list_(pa.string())), ("saved", pa.float64()), ("missing", pa.list_(pa.string())), ("extra", pa.list_(pa.string()))]))
         for batch in batches:
             rows = [matcher.find(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, kind)], ["doc_id", "licences"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from rfmstore.llm.licences import TEMPLATES, LicenceMatcher, find_licences
 
 
@@ -53,5 +55,65 @@ def test_standard_wordings_and_their_relatives():
     assert matcher.find("This work is licensed under the GNU General Public License, version 7.") == []
 
 
+GNU_HEADER = """\
+    This {work} is free software: you can redistribute it and/or modify
+    it under the terms of the GNU {kind}General Public License as published by
+    the Free Software Foundation, either version {version} of the License, or
+    (at your option) any later version.
+
+    This {work} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {kind}General Public License for more details.
+
+    You should have received a copy of the GNU {kind}General Public License
+    along with this {work}.  If not, see <https://www.gnu.org/licenses/>.
+"""
+APACHE_HEADER = """\
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
+
+def test_notices_with_line_breaks_are_one_finding():
+    """Whole notices as they stand in file headers, between made-up lines of code."""
+    headers = {
+        GNU_HEADER.format(work="program", kind="", version=3): "GPL-3.0",
+        GNU_HEADER.format(work="program", kind="", version=2): "GPL-2.0",
+        GNU_HEADER.format(work="program", kind="Affero ", version=3): "AGPL-3.0",
+        GNU_HEADER.format(work="program", kind="Lesser ", version=3): "LGPL-3.0",
+        GNU_HEADER.format(work="library", kind="Lesser ", version=2.1): "LGPL-2.1",
+        APACHE_HEADER: "Apache-2.0",
+    }
+    for name, heading in {"MIT": "MIT License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}.items():
+        body = TEMPLATES[name].split("License. ", 1)[1]
+        headers[f"{heading}\n\nCopyright (c) 2024, A. Nobody\nAll rights reserved.\n\n{textwrap.fill(body, 72)}\n"] = name
+    matcher = LicenceMatcher(TEMPLATES)
+    for header, name in headers.items():
+        comment = "".join(f"# {line}".rstrip() + "\n" for line in header.splitlines())
+        for text in (header, f"import os\n{comment}\nprint(os.name)\n", f"One thing first. {' '.join(header.split())} And on it goes."):
+            found = matcher.find(text)
+            assert [x["licence"] for x in found] == [name], (name, text, found)
+            assert found[0]["stop"] - found[0]["start"] > 0.9 * len(" ".join(header.split()))
+
+
+def test_neighbouring_and_unclear_notices():
+    matcher = LicenceMatcher(TEMPLATES)
+    names = lambda text: [x["licence"] for x in matcher.find(text)]
+    assert names("Released under the MIT License.\nReleased under the BSD 3-Clause License.") == ["MIT", "BSD-3-Clause"]
+    assert names("Licensed under CC BY-NC 4.0.\n" * 50) == ["CC-BY-NC-4.0"] * 50
+    unclear = matcher.find("This work is licensed under the GNU General Public License.")
+    assert {unclear[0]["licence"], *unclear[0]["alternatives"]} == {"GPL-2.0", "GPL-3.0"}
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
