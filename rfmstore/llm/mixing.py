@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 LARGEST_MEAN = 8.0  # larger means are split into draws whose distribution fits the table below
 TABLE_SIZE = 56  # a draw of mean 8 exceeds it with a chance below 2 ** -60
 
+BROADCAST_BYTES = 32 * 2**20  # larger tables of sources are joined by a shuffle
+
 
 def poisson_table(mean: Column) -> Column:
     """P(count <= k) for k = 0, 1, ... as an array."""
@@ -27,7 +29,10 @@ def poisson_table(mean: Column) -> Column:
 def repeat_rates(
     docs: DataFrame, by: str, weights: Mapping[str, float] | None, exponent: float
 ) -> DataFrame:
-    """One row per source: how often each of its documents should appear on average."""
+    """One row per source: how often each of its documents should appear on average.
+
+    Marked for broadcast if the sources' names and tables are measured to be small.
+    """
     sizes = docs.groupBy(F.col(by).alias("origin")).agg(F.count("*").alias("size"))
     if weights is None:
         weight = F.pow(F.col("size").cast("double"), F.lit(exponent))
@@ -35,9 +40,13 @@ def repeat_rates(
         pairs = [F.lit(x) for pair in weights.items() for x in pair]
         weight = F.coalesce(F.create_map(*pairs)[F.col("origin")], F.lit(0.0)) if pairs else F.lit(0.0)
     sizes = sizes.withColumn("weight", weight.cast("double"))
-    totals = sizes.agg(F.sum("size").alias("all"), F.sum("weight").alias("weights")).first()
+    name_bytes = F.coalesce(F.octet_length(F.col("origin").cast("string")), F.lit(0))
+    totals = sizes.agg(
+        F.sum("size").alias("all"), F.sum("weight").alias("weights"),
+        F.sum(name_bytes + 8 * (TABLE_SIZE + 8)).alias("bytes")).first()
     share = F.col("weight") / F.lit(totals["weights"] or 1.0)
-    return sizes.select("origin", (share * F.lit(totals["all"] or 0) / F.col("size")).alias("rate"))
+    rates = sizes.select("origin", (share * F.lit(totals["all"] or 0) / F.col("size")).alias("rate"))
+    return rates.hint("broadcast") if (totals["bytes"] or 0) <= BROADCAST_BYTES else rates
 
 
 def mix_sources(

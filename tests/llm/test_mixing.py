@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rfmstore.llm import mixing
 from rfmstore.llm.mixing import mix_sources
 
 
@@ -39,6 +40,23 @@ def test_same_result_for_any_partitioning(spark):
     assert rows(docs) == rows(docs.repartition(13)) != rows(docs.withColumn("text", F.lit("other")))
 
 
+def test_documents_are_shuffled_once(spark, monkeypatch):
+    docs = corpus(spark)
+    text_shuffles = lambda frame: sum(
+        "Exchange hashpartitioning" in line and "place" in line or "SortMergeJoin" in line
+        for line in frame._jdf.queryExecution().executedPlan().toString().splitlines())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        small = mix_sources(docs)
+        assert text_shuffles(small) == 1
+        monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+        large = mix_sources(docs)
+        assert text_shuffles(large) == 2
+        assert sorted(r.doc_id for r in small.collect()) == sorted(r.doc_id for r in large.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_empty_and_null_rows(spark):
     schema = "doc_id long, text string, source string"
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
