@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rfmstore.operators import (
-    aggregates, baskets, cleaning, drift, features, outcomes, reports, repurchase, retrieval, returns, scoring,
+    aggregates, baskets, cleaning, cohorts, drift, features, outcomes, reports, repurchase, retrieval, returns, scoring,
+    training,
 )
 from rfmstore.operators.ranking import ordinal_rank
 from rfmstore.plans import backfill, build
@@ -155,6 +156,11 @@ def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 10)
     return baskets.products_bought_together(clean_lines(spark, tables_dir), k)
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For each customer, products not bought yet that sell with those bought."""
+    return baskets.product_recommendations(clean_lines(spark, tables_dir), n)
+
+
 def net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sale less the goods returned from it."""
     return returns.net_sales(invoice_lines(spark, tables_dir), clean_lines(spark, tables_dir))
@@ -528,6 +534,16 @@ def customer_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.customer_lifecycle(clean_lines(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and revenue of each first-purchase month in every later month."""
+    return cohorts.cohort_retention(clean_lines(spark, tables_dir))
+
+
+def training_examples(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Each customer's purchase days with the features stored before and whether another purchase followed."""
+    return training.training_examples(_history(spark, tables_dir), clean_lines(spark, tables_dir), days)
+
+
 def segment_outcomes(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """What the customers of each stored segment bought after the snapshot."""
     return outcomes.segment_outcomes(_history(spark, tables_dir), clean_lines(spark, tables_dir), days)

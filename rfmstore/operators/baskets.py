@@ -72,6 +72,26 @@ def products_bought_together(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def product_recommendations(clean: DataFrame, n: int = 10) -> DataFrame:
+    """Per customer the ``n`` products not bought yet that sell most often with those bought.
+
+    A product's score is the number of baskets it shares with the customer's products, over the
+    listings of ``products_bought_together``.  Postage, fees and other codes that don't start with
+    five digits are never recommended.  Ties go to the smaller stock code.
+    """
+    bought = clean.select("customer_id", "stock_code").distinct()
+    partners = products_bought_together(clean).where(F.col("other_code").rlike("^[0-9]{5}"))
+    offers = bought.join(partners.select("stock_code", "other_code", "baskets"), "stock_code").select(
+        "customer_id", F.col("other_code").alias("stock_code"), "baskets")
+    # Bought products join the offers without a score, so that one grouping both sums and excludes.
+    scored = offers.unionByName(bought.withColumn("baskets", F.lit(None).cast("long"))).groupBy(
+        "customer_id", "stock_code").agg(
+        F.sum("baskets").alias("score"), F.max(F.col("baskets").isNull()).alias("held")).where(~F.col("held"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
+    return scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= n).select(
+        "customer_id", "rank", "stock_code", "score")
+
+
 # Expected-result SQL (DuckDB), over a view named invoice_lines.
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
 WITH items AS (SELECT DISTINCT invoice, stock_code FROM ({CLEAN_LINES_SQL}) clean WHERE invoice IS NOT NULL),
@@ -87,3 +107,15 @@ SELECT r.stock_code, r.rank, r.other_code, r.baskets, r.baskets / h.n AS share,
 FROM ranked r JOIN held h USING (stock_code) JOIN held o ON o.stock_code = r.other_code
 WHERE r.rank <= 10
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH bought AS (SELECT DISTINCT customer_id, stock_code FROM ({CLEAN_LINES_SQL}) clean),
+offers AS (
+  SELECT b.customer_id, t.other_code AS stock_code, CAST(sum(t.baskets) AS BIGINT) AS score
+  FROM bought b JOIN ({PRODUCTS_BOUGHT_TOGETHER_SQL}) t ON t.stock_code = b.stock_code
+  WHERE regexp_matches(t.other_code, '^[0-9]{{5}}') GROUP BY b.customer_id, t.other_code)
+SELECT * FROM (
+  SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code) AS rank, stock_code, score
+  FROM offers o WHERE NOT EXISTS (
+    SELECT 1 FROM bought b WHERE b.customer_id = o.customer_id AND b.stock_code = o.stock_code)) WHERE rank <= 10
+"""
