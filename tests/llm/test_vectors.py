@@ -41,3 +41,11 @@ def test_other_vectors_of_the_same_id_take_no_place(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     found = nearest_vectors(vectors, "vec_id = 1 and vector[0] = 9", 5).collect()
     assert sorted((r.rank, r.vec_id) for r in found) == [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6)]
+
+
+def test_vectors_are_not_sent_through_the_driver(spark):
+    rows = [(i, [i % 7, i % 11, 1]) for i in range(200)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = nearest_vectors(frame, "vec_id % 50 = 0", 5)
+    assert len(found.collect()) == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
