@@ -95,28 +95,46 @@ def first_nodes(sketches: DataFrame) -> DataFrame:
 
 def branched(rows: DataFrame) -> DataFrame:
     """Each row in BRANCHES nodes further down."""
-    return rows.select("doc_id", "node", F.posexplode("branches").alias("n", "minimum")).select(
-        "doc_id", F.xxhash64("node", "n", "minimum").alias("node"))
+    return rows.select("doc_id", "group", "node", F.posexplode("branches").alias("n", "minimum")).select(
+        "doc_id", "group", F.xxhash64("node", "n", "minimum").alias("node"))
+
+
+def leaders(rows: DataFrame) -> DataFrame:
+    """One pair (a, b) for each document b that is not the first of all its nodes.
+
+    Of the first documents of its nodes, a is the one that leads most of them, so the copies in a
+    large group nearly all meet the same document.
+    """
+    nodes = rows.groupBy("node").agg(F.min("doc_id").alias("a"), F.count("*").alias("size")).where("size > 1")
+    led = rows.select("node", F.col("doc_id").alias("b")).join(nodes, "node").where("b > a")
+    return led.groupBy("b", "a").agg(F.count("*").alias("n")).groupBy("b").agg(
+        F.max(F.struct("n", (-F.col("a")).alias("last"), "a")).alias("most")).select("most.a", "b")
 
 
 def meetings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs (a, b), a < b, that some node brings together, and the rows of large nodes.
 
     A node's first document meets all its members, and in small nodes all members meet. In larger
-    ones they also meet one drawn at random for each node.
+    ones they also meet one drawn at random for each node. Members of one group need not meet: a
+    row's group is the document itself or one that it is linked with.
     """
+    member = F.struct("doc_id", "group")
     nodes = rows.groupBy("node").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("first"),
-        F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("any"))
+        F.count("*").alias("size"), F.min(member).alias("first"),
+        F.min_by(member, F.xxhash64("doc_id", "node")).alias("any"))
     rows = cut_lineage(rows.join(nodes.where("size > 1"), "node"))
-    with_first = rows.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     large = rows.where(F.col("size") > SMALL_NODE)
-    with_any = large.where("doc_id != any").select(F.least("any", "doc_id").alias("a"), F.greatest("any", "doc_id").alias("b"))
     small = rows.where((F.col("size") > 2) & (F.col("size") <= SMALL_NODE))
-    members = small.groupBy("node").agg(F.collect_list("doc_id").alias("members"))
-    everyone = members.select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
-    pairs = with_first.unionByName(with_any).unionByName(everyone.where("a < b")).distinct()
-    return pairs, large.drop("size", "first", "any")
+    members = small.groupBy("node").agg(F.collect_list(member).alias("members"))
+    met = (
+        rows.select(F.col("first").alias("x"), member.alias("y"))
+        .unionByName(large.select(F.col("any").alias("x"), member.alias("y")))
+        .unionByName(members.select("members", F.explode("members").alias("x")).select("x", F.explode("members").alias("y"))
+                     .where("x.doc_id < y.doc_id"))
+    )
+    strangers = met.where("x.group != y.group and x.group != y.doc_id and x.doc_id != y.group and x.doc_id != y.doc_id")
+    pairs = strangers.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    return pairs.distinct(), large.drop("size", "first", "any", "group")
 
 
 def undecided(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -127,13 +145,6 @@ def undecided(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return cut_lineage(members.join(parted.where("least < most").select("node"), "node"))
 
 
-def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are not in one group yet."""
-    group_of = lambda name: groups.select(F.col("a").alias(name), F.col("label").alias(f"group_{name}"))
-    return pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(
-        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-
-
 def shared_minima(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Add the share of equal minima, an estimate of the similarity."""
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("minima").alias(f"minima_{name}"))
@@ -286,18 +297,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = sketches.groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("a"))
     copies = sketches.join(sets, ["low", "high", "n_shingles"]).select("a", F.col("doc_id").alias("b"))
     single = sketches.select("doc_id", "n_shingles", "minima").join(sets.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    met, large = meetings(first_nodes(single))
-    pairs = cut_lineage(shared_minima(met, single).where(F.col("estimate") >= POSSIBLE))
-    first = pairs.where(F.col("estimate") >= LIKELY).groupBy("b").agg(F.min("a").alias("a"))
-    links = cut_lineage(confirm(first, docs, words, percent))
-    linked = links.select(F.col("b").alias("a"), F.col("a").alias("label"))  # one link for each document
-    rest = confirm(apart(pairs, linked), docs, words, percent)
+    rows = cut_lineage(first_nodes(single))
+    likely = shared_minima(leaders(rows), single).where(F.col("estimate") >= LIKELY)
+    links = cut_lineage(confirm(likely, docs, words, percent))
+    linked = links.select(F.col("b").alias("doc_id"), F.col("a").alias("group"))  # one link for each document
+    met, large = meetings(rows.join(linked, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")))
+    rest = confirm(shared_minima(met, single).where(F.col("estimate") >= POSSIBLE), docs, words, percent)
     groups = smallest_reachable(links.unionByName(rest).unionByName(copies.where("a < b")))
     # Going on costs nothing for nodes that turned out to be one group.
     large = undecided(large, groups)
     if not large.isEmpty():
         met, large = meetings(branched(large))
-        likely = shared_minima(apart(met, groups), single).where(F.col("estimate") >= POSSIBLE)
+        likely = shared_minima(met, single).where(F.col("estimate") >= POSSIBLE)
         groups = joined(groups, confirm(likely, docs, words, percent))
         groups = joined(groups, links_in_large_nodes(undecided(large, groups), single, docs, words, percent))
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from rfmstore.llm.near_duplicates import near_duplicates
+from rfmstore.llm.near_duplicates import meetings, near_duplicates
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -72,3 +72,13 @@ def test_a_text_meets_all_its_copies(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string, a int, b int")).count() == 0
+
+
+def test_members_of_one_group_do_not_meet_again(spark):
+    """Two groups in ten large nodes: only strangers meet, not every member in every node."""
+    rows = [(doc, node, 0 if doc < 90 else 90) for node in range(10) for doc in range(100)]
+    pairs, large = meetings(spark.createDataFrame(rows, "doc_id long, node long, group long"))
+    met = [tuple(pair) for pair in pairs.collect()]
+    assert large.count() == 1000
+    assert {b for a, b in met if a == 0} >= set(range(91, 100))
+    assert all(a < 90 <= b for a, b in met)
