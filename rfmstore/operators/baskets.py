@@ -24,21 +24,27 @@ def basket_items(clean: DataFrame) -> DataFrame:
 
 
 def product_blocks(items: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
-    """Baskets as lists of at most about ``block_products`` products: invoice, blocks, block, products."""
-    large = (
-        items.groupBy("invoice").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > block_products)
-        .select("invoice", F.ceil(F.col("size") / block_products).cast("int").alias("blocks"))
-    )
-    dealt = items.join(large, "invoice", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    """Baskets as lists of at most about ``block_products`` products: invoice, blocks, block, products.
+
+    Baskets are measured and listed after one shuffle by invoice.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy("invoice"))
+    dealt = items.withColumn("blocks", F.ceil(size / block_products).cast("int"))
     block = F.pmod(F.xxhash64("stock_code"), F.col("blocks")).cast("int")
-    return dealt.groupBy("invoice", "blocks", block.alias("block")).agg(F.collect_list("stock_code").alias("products"))
+    return dealt.groupBy("invoice", "blocks", block.alias("block")).agg(
+        F.array_sort(F.collect_list("stock_code")).alias("products"))
 
 
 def shared_baskets(items: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
     """Baskets that hold both of two products: a, b (a before b in code-point order), baskets."""
-    blocks = product_blocks(items, block_products)
-    within = blocks.select("products", F.explode("products").alias("a")).select(
-        "a", F.explode("products").alias("b")).where(F.col("a") < F.col("b"))
+    return counted_pairs(product_blocks(items, block_products))
+
+
+def counted_pairs(blocks: DataFrame) -> DataFrame:
+    """The shared baskets of all pairs in ``product_blocks``, which are read three times."""
+    after = F.slice("products", F.col("at") + 2, F.size("products"))
+    within = blocks.select("products", F.posexplode("products").alias("at", "a")).select(
+        "a", F.explode(after).alias("b"))
     parted = blocks.where(F.col("blocks") > 1)
     meetings = parted.where(F.col("block") + 1 < F.col("blocks")).select(
         "invoice", F.col("products").alias("others"),
@@ -56,14 +62,14 @@ def products_bought_together(clean: DataFrame, k: int = 10) -> DataFrame:
     other one too; ``lift`` compares it with the other's part of all baskets (above 1: bought
     together more often than by chance).
     """
-    items = cut_lineage(basket_items(clean))
-    total = items.select("invoice").distinct().count()
-    pairs = cut_lineage(shared_baskets(items))
+    blocks = cut_lineage(product_blocks(basket_items(clean)))
+    total = blocks.select("invoice").distinct().count()
+    pairs = cut_lineage(counted_pairs(blocks))
     both = pairs.select(F.col("a").alias("stock_code"), F.col("b").alias("other_code"), "baskets").unionByName(
         pairs.select(F.col("b").alias("stock_code"), F.col("a").alias("other_code"), "baskets"))
     order = Window.partitionBy("stock_code").orderBy(F.desc("baskets"), "other_code")
     best = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    held = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("held"))
+    held = blocks.select(F.explode("products").alias("stock_code")).groupBy("stock_code").agg(F.count(F.lit(1)).alias("held"))
     other = held.select(F.col("stock_code").alias("other_code"), F.col("held").alias("other_held"))
     share = F.col("baskets") / F.col("held")
     return best.join(held, "stock_code").join(other, "other_code").select(
@@ -81,11 +87,14 @@ def product_recommendations(clean: DataFrame, n: int = 10) -> DataFrame:
     """
     bought = clean.select("customer_id", "stock_code").distinct()
     partners = products_bought_together(clean).where(F.col("other_code").rlike("^[0-9]{5}"))
-    offers = bought.join(partners.select("stock_code", "other_code", "baskets"), "stock_code").select(
-        "customer_id", F.col("other_code").alias("stock_code"), "baskets")
-    # Bought products join the offers without a score, so that one grouping both sums and excludes.
-    scored = offers.unionByName(bought.withColumn("baskets", F.lit(None).cast("long"))).groupBy(
-        "customer_id", "stock_code").agg(
+    listed = partners.groupBy("stock_code").agg(
+        F.collect_list(F.struct(F.col("other_code").alias("stock_code"), "baskets")).alias("offers"))
+    # Products meet at their customer with their offers still in lists, so that these are never
+    # shuffled one by one. Each product joins its own offers without a score, which excludes it.
+    own = F.array(F.struct("stock_code", F.lit(None).cast("long").alias("baskets")))
+    offers = F.concat(own, F.coalesce("offers", F.array().cast(listed.schema["offers"].dataType)))
+    met = bought.join(listed, "stock_code", "left").select("customer_id", offers.alias("offers")).repartition("customer_id")
+    scored = met.select("customer_id", F.inline("offers")).groupBy("customer_id", "stock_code").agg(
         F.sum("baskets").alias("score"), F.max(F.col("baskets").isNull()).alias("held")).where(~F.col("held"))
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= n).select(

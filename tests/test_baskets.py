@@ -34,3 +34,9 @@ def test_a_basket_of_ten_thousand_products_is_dealt_out(spark):
     items = spark.range(10_000).selectExpr("'huge' AS invoice", "CAST(id AS STRING) AS stock_code")
     blocks = [len(row.products) for row in baskets.product_blocks(items).collect()]
     assert sum(blocks) == 10_000 and len(blocks) == 50 and max(blocks) < 2 * baskets.BLOCK_PRODUCTS
+
+
+def test_baskets_are_dealt_out_in_one_shuffle(spark):
+    items = spark.createDataFrame([("a", "p1"), ("a", "p2"), ("b", "p1")], "invoice string, stock_code string")
+    plan = baskets.product_blocks(items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
