@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from rfmstore import jobs
 from rfmstore.operators.aggregates import RFM_BASE_COLUMNS, customer_base
 from rfmstore.operators.cleaning import clean_transactions
+from rfmstore.operators.features import compute_feature_views
+from rfmstore.plans.build import PastLines
 
 
 def plan_of(df) -> str:
@@ -21,3 +25,14 @@ def test_views_without_product_counts_read_the_lines_once(spark, small_tables):
     base = customer_base(clean_transactions(jobs.invoice_lines(spark, small_tables)))
     assert plan_of(base).count("FileScan parquet") == 2
     assert plan_of(base.select(*RFM_BASE_COLUMNS)).count("FileScan parquet") == 1
+
+
+def test_past_views_share_one_pass_over_the_lines(spark, small_tables):
+    clean = clean_transactions(jobs.invoice_lines(spark, small_tables))
+    times = [dt.datetime(2023, 6, 1), None, dt.datetime(2024, 3, 1, 12)]
+    past = PastLines(clean, times)
+    for time in times:
+        found = past.views(time).features
+        assert "FileScan parquet" not in plan_of(found)
+        alone = compute_feature_views(clean, time, point_in_time=True).features
+        assert sorted(found.collect()) == sorted(alone.collect())
