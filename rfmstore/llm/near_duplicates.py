@@ -3,8 +3,8 @@
 Each document is a set of word shingles. In several independent trees a document goes to the node
 of the shingle with the smallest hash, so two documents meet with a chance that grows with their
 similarity. Small nodes are compared exhaustively; large ones compare all members with two of their
-documents. Only where the members of a large node are not one group by then do they branch once more,
-each into several nodes. What is still large and undecided is compared exhaustively in pairs of
+documents. Only where the members of a large node are not mostly one group by then do they branch once
+more, each into several nodes. What is still large and undecided is compared exhaustively in pairs of
 blocks. Every link is confirmed on the full sets.
 """
 
@@ -114,9 +114,9 @@ def leaders(rows: DataFrame) -> DataFrame:
 def meetings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs (a, b), a < b, that some node brings together, and the rows of large nodes.
 
-    A node's first document meets all its members, and in small nodes all members meet. In larger
-    ones they also meet one drawn at random for each node. Members of one group need not meet: a
-    row's group is the document itself or one that it is linked with.
+    In small nodes all members meet. A member of large nodes meets two documents, in however many of
+    them it is: the first of their first ones, and one of those drawn at random for each node. Members
+    of one group need not meet: a row's group is the document itself or one that it is linked with.
     """
     member = F.struct("doc_id", "group")
     nodes = rows.groupBy("node").agg(
@@ -124,25 +124,32 @@ def meetings(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min_by(member, F.xxhash64("doc_id", "node")).alias("any"))
     rows = cut_lineage(rows.join(nodes.where("size > 1"), "node"))
     large = rows.where(F.col("size") > SMALL_NODE)
-    small = rows.where((F.col("size") > 2) & (F.col("size") <= SMALL_NODE))
-    members = small.groupBy("node").agg(F.collect_list(member).alias("members"))
-    met = (
-        rows.select(F.col("first").alias("x"), member.alias("y"))
-        .unionByName(large.select(F.col("any").alias("x"), member.alias("y")))
-        .unionByName(members.select("members", F.explode("members").alias("x")).select("x", F.explode("members").alias("y"))
-                     .where("x.doc_id < y.doc_id"))
-    )
-    strangers = met.where("x.group != y.group and x.group != y.doc_id and x.doc_id != y.group and x.doc_id != y.doc_id")
-    pairs = strangers.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    members = rows.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list(member).alias("members"))
+    strange = "{0}.group != {1}group and {0}.group != {1}doc_id and {0}.doc_id != {1}group and {0}.doc_id != {1}doc_id"
+    first = F.min(F.when(F.expr(strange.format("first", "")), F.col("first.doc_id")))
+    drawn = F.max_by("any.doc_id", F.when(F.expr(strange.format("any", "")), F.xxhash64("doc_id", "any.doc_id")))
+    guided = large.groupBy("doc_id").agg(F.array(first, drawn).alias("guides")).select(
+        F.explode("guides").alias("x"), F.col("doc_id").alias("y")).where("x is not null")
+    met = members.select("members", F.explode("members").alias("x")).select("x", F.explode("members").alias("y")).where(
+        "x.doc_id < y.doc_id and " + strange.format("x", "y.")).select("x.doc_id", "y.doc_id").toDF("x", "y")
+    pairs = met.unionByName(guided).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     return pairs.distinct(), large.drop("size", "first", "any", "group")
 
 
 def undecided(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of nodes whose members are in more than one group (a, label), with their group."""
+    """The rows of nodes whose members are in more than one group (a, label), with their group.
+
+    Each row also has its node's largest group (host), and whether no more members than its own, and
+    than fit in a block, are outside it (settled).
+    """
     members = rows.join(groups.select(F.col("a").alias("doc_id"), "label"), "doc_id", "left").withColumn(
         "group", F.coalesce("label", "doc_id")).drop("label")
-    parted = members.groupBy("node").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-    return cut_lineage(members.join(parted.where("least < most").select("node"), "node"))
+    parted = members.groupBy("node", "group").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("most")).where("size > most.n")
+    guests = F.col("size") - F.col("most.n")
+    return cut_lineage(members.join(parted.select(
+        "node", F.col("most.group").alias("host"),
+        ((guests <= F.col("most.n")) & (guests <= BLOCK_DOCS)).alias("settled")), "node"))
 
 
 def shared_minima(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -177,7 +184,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = cut_lineage(pairs.select("a", "b"))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     needed = texts_of(docs, ids)
     side = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     joined = pairs.join(side("b"), "b").join(side("a"), "a")
@@ -225,15 +232,13 @@ def links_between(table: pa.Table, words: int, percent: int) -> pa.Table:
 def links_in_large_nodes(
     members: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int
 ) -> DataFrame:
-    """The links (a, b) still missing between members (node, doc_id, group) of large nodes.
+    """The links (a, b) still missing between members (doc_id, group, host) of large nodes.
 
-    Nodes with the same largest group are taken together, so its members are not copied for each.
+    Nodes with the same largest group (host) are taken together, so its members are not copied for each.
     They are dealt into blocks of bounded size, the other documents into blocks of their own, which
     meet all blocks; the largest group's blocks need not meet each other.
     """
-    largest = members.groupBy("node", "group").agg(F.count("*").alias("n")).groupBy("node").agg(
-        F.max(F.struct("n", "group")).alias("most")).select("node", F.col("most.group").alias("host"))
-    gathered = cut_lineage(members.join(largest, "node").select("host", "doc_id", "group").distinct())
+    gathered = cut_lineage(members.select("host", "doc_id", "group").distinct())
     at_home = F.col("group") == F.col("host")
     sized = gathered.join(sketches.select("doc_id", "n_shingles"), "doc_id")
     share = lambda which: F.ceil(F.greatest(
@@ -304,13 +309,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     met, large = meetings(rows.join(linked, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")))
     rest = confirm(shared_minima(met, single).where(F.col("estimate") >= POSSIBLE), docs, words, percent)
     groups = smallest_reachable(links.unionByName(rest).unionByName(copies.where("a < b")))
-    # Going on costs nothing for nodes that turned out to be one group.
+    # Going on costs nothing for nodes that turned out to be one group. Where one group prevails, the
+    # others are few enough to be compared with it at once.
     large = undecided(large, groups)
-    if not large.isEmpty():
-        met, large = meetings(branched(large))
+    mixed = large.where("not settled")
+    if not mixed.isEmpty():
+        met, smaller = meetings(cut_lineage(branched(mixed)))
         likely = shared_minima(met, single).where(F.col("estimate") >= POSSIBLE)
         groups = joined(groups, confirm(likely, docs, words, percent))
-        groups = joined(groups, links_in_large_nodes(undecided(large, groups), single, docs, words, percent))
+        large = undecided(large.where("settled").select("node", "doc_id").unionByName(smaller.select("node", "doc_id")), groups)
+    if not large.isEmpty():
+        groups = joined(groups, links_in_large_nodes(large, single, docs, words, percent))
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return (
         docs.select("doc_id").join(sizes, "doc_id", "left")

@@ -82,3 +82,13 @@ def test_members_of_one_group_do_not_meet_again(spark):
     assert large.count() == 1000
     assert {b for a, b in met if a == 0} >= set(range(91, 100))
     assert all(a < 90 <= b for a, b in met)
+
+
+def test_members_of_many_large_nodes_meet_few_documents(spark):
+    """However many large nodes strangers share, each meets two documents at most."""
+    rows = [(doc, node, doc) for node in range(20) for doc in range(100)]
+    pairs, large = meetings(spark.createDataFrame(rows, "doc_id long, node long, group long"))
+    met = [tuple(pair) for pair in pairs.collect()]
+    assert large.count() == 2000
+    assert {b for a, b in met if a == 0} == set(range(1, 100))
+    assert len(met) <= 200
